@@ -9,12 +9,24 @@ includes writing files write them under the session's output folder (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators import profiles
+from blotter.operators import codes as codes_op
+from blotter.operators import concepts, dedup, profiles, search, tokens
+from blotter.session import new_run_folder
 from blotter.sources import incident_lines as lines_src
-from blotter.sources.tables import INCIDENT_LINES, read_table
+from blotter.sources.extract import extract_rows
+from blotter.sources.sinks import write_parquet, write_text_lines
+from blotter.sources.tables import (
+    EXTRACT_LINES,
+    INCIDENT_LINES,
+    OFFENSE_CODES,
+    SEARCH_REQUESTS,
+    WORD_VECTORS,
+    read_table,
+)
+from blotter.sources.word_vectors import word_vectors
 
 
 def incident_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +41,20 @@ def typed(spark: SparkSession, data_dir: str, extra_columns: list[str] | None =
 
 
 def incident_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed incidents from the raw export lines."""
-    return typed(spark, data_dir)
+    """Typed incidents from the raw export lines, written as a table.
+
+    Returns the written table, so later stages start from the files rather
+    than from the parsing lineage.
+    """
+    folder = write_parquet(typed(spark, data_dir), new_run_folder(spark, "incidents"))
+    return spark.read.parquet(folder)
 
 
 def incident_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines the typed ingest rejects, with the reason."""
-    return lines_src.quarantined_lines(incident_lines(spark, data_dir))
+    """Raw lines the typed ingest rejects with the reason, written as a table."""
+    rejected = lines_src.quarantined_lines(incident_lines(spark, data_dir))
+    folder = write_parquet(rejected, new_run_folder(spark, "quarantine"))
+    return spark.read.parquet(folder)
 
 
 def incident_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,16 +71,72 @@ def incident_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> Data
     """The first typed incidents in file order, ranked from 1."""
     first = typed(spark, data_dir).orderBy("line_id").limit(rows)
     return first.select(
-        F.row_number().over(_by_line_id()).cast("int").alias("rank"),
+        F.row_number().over(Window.orderBy("line_id")).cast("int").alias("rank"),
         "line_id", "id", "offense_code", "offense_code_group", "year", "month",
         "day", "hour", "street", "latitude", "longitude",
     )
 
 
-def _by_line_id():
-    from pyspark.sql import Window
+# ---------------------------------------------------------------- dedup and codes
+
+
+def dedup_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed incident per incident number, the first in file order."""
+    return dedup.keep_first(typed(spark, data_dir), ["id"], ["line_id"])
+
+
+def dedup_offense_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One name per offense code, with conflict counts."""
+    return dedup.dedup_offense_codes(read_table(spark, data_dir, OFFENSE_CODES))
+
+
+def incident_code_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated CSV incidents fully outer-joined to deduplicated codes."""
+    scan = lines_src.csv_scan(incident_lines(spark, data_dir))
+    first = dedup.keep_first(scan, ["INCIDENT_NUMBER"], ["line_id"])
+    codes = dedup.keep_first(read_table(spark, data_dir, OFFENSE_CODES), ["code"], ["name"])
+    return codes_op.incident_code_join(first, codes)
+
+
+def unmatched_offense_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes used by incidents but not listed, and listed but never used."""
+    scan = lines_src.csv_scan(incident_lines(spark, data_dir))
+    return codes_op.unmatched_offense_codes(
+        scan.select("OFFENSE_CODE"), read_table(spark, data_dir, OFFENSE_CODES)
+    )
+
+
+MERGED_COLUMNS = [
+    "id", "offense_code", "line_id", "received_at", "offense_code_group",
+    "offense_description", "district", "year", "month", "day", "hour",
+    "day_of_week", "street", "latitude", "longitude", "occurred_on",
+]
+
+
+def incident_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current incidents table keyed by (id, offense_code), written out.
+
+    Each export file replaces the rows of its keys; later files win. The
+    merge of all files is computed in one aggregation, which equals merging
+    them one by one in arrival order because the latest row always wins.
+    """
+    updates = typed(spark, data_dir, extra_columns=["received_at", "file_name", "line_no"])
+    merged = dedup.merge_upsert(None, updates).select(*MERGED_COLUMNS)
+    folder = write_parquet(merged, new_run_folder(spark, "merged_incidents"))
+    return spark.read.parquet(folder)
 
-    return Window.orderBy("line_id")
+
+# ---------------------------------------------------------------- tokens
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of comma-separated tokens over all raw lines."""
+    return tokens.token_counts(incident_lines(spark, data_dir))
+
+
+def token_frequency_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten token counts in token order."""
+    return tokens.first_tokens(token_counts(spark, data_dir))
 
 
 # ---------------------------------------------------------------- profiles
@@ -119,3 +194,113 @@ def approx_distinct_incidents_by_month(spark: SparkSession, data_dir: str) -> Da
 
 def approx_daily_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.approx_daily_count_quantiles(district_daily_counts(spark, data_dir))
+
+
+# ---------------------------------------------------------------- search
+
+# The search behind the search page's default example.
+DEFAULT_REQUEST = search.SearchRequest(ty="Vandalsm", street="", year=2017, month=0, day=0)
+# Phrase of the category scoring report.
+DEFAULT_PHRASE = "Larcny Theft"
+# Lines the quick preview search looks at, header lines included.
+PREVIEW_LINES = 30
+
+
+def extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, EXTRACT_LINES)
+
+
+def extract_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract's rows, header lines skipped."""
+    return extract_rows(extract_lines(spark, data_dir))
+
+
+def fuzzy_score(spark: SparkSession, data_dir: str, phrase: str = DEFAULT_PHRASE) -> DataFrame:
+    """Every extract row's category score against ``phrase``."""
+    return search.fuzzy_scores(extract_scan(spark, data_dir), phrase)
+
+
+def incident_search(spark: SparkSession, data_dir: str,
+                    request: search.SearchRequest = DEFAULT_REQUEST) -> DataFrame:
+    """The ten best extract rows for one request."""
+    return search.search(extract_scan(spark, data_dir), request)
+
+
+def fuzzy_search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best extract rows for every stored request."""
+    return search.search_batch(extract_scan(spark, data_dir), read_table(spark, data_dir, SEARCH_REQUESTS))
+
+
+def preview_search(spark: SparkSession, data_dir: str,
+                   request: search.SearchRequest = DEFAULT_REQUEST) -> DataFrame:
+    """The quick search that only looks at the first lines of the extract."""
+    head = extract_lines(spark, data_dir).orderBy("line_id").limit(PREVIEW_LINES)
+    found = search.search(extract_rows(head), request)
+    return found.select("rank", "row_id", "offense_code_group", "street", "score")
+
+
+def date_filtered_extract(spark: SparkSession, data_dir: str, year: int = 2016,
+                          month: int = 7, day: int = 0) -> DataFrame:
+    """Extract rows on the given date parts (0 means any)."""
+    rows = search.date_filtered(extract_scan(spark, data_dir), year, month, day)
+    return rows.select("row_id", "occurred_on_date")
+
+
+# ---------------------------------------------------------------- concepts
+
+
+def word_vector_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One vector per word of the word-vector file."""
+    return word_vectors(read_table(spark, data_dir, WORD_VECTORS))
+
+
+def concept_vocabulary(spark: SparkSession, data_dir: str, anchor: str = concepts.DEFAULT_ANCHOR) -> DataFrame:
+    """Vectors of the words the extract's category texts use, plus the anchor."""
+    return concepts.concept_vocabulary(
+        word_vector_scan(spark, data_dir), extract_lines(spark, data_dir), anchor
+    )
+
+
+def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of vocabulary words and of vectors read."""
+    vocab = concept_vocabulary(spark, data_dir).agg(F.count(F.lit(1)).alias("n_words"))
+    vectors = word_vector_scan(spark, data_dir).agg(F.count(F.lit(1)).alias("n_vectors"))
+    return vocab.join(vectors)
+
+
+def word_anchor_distance(spark: SparkSession, data_dir: str, anchor: str = concepts.DEFAULT_ANCHOR) -> DataFrame:
+    """Distance of each vocabulary word to the anchor."""
+    return concepts.word_anchor_distance(concept_vocabulary(spark, data_dir, anchor), anchor)
+
+
+def extract_concept_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each extract line's smallest distance to the anchor concept."""
+    scored = concepts.line_concept_distance(
+        extract_lines(spark, data_dir), word_anchor_distance(spark, data_dir)
+    )
+    return scored.select("line_id", "min_distance")
+
+
+def concept_filter_lines(spark: SparkSession, data_dir: str,
+                         threshold: float = concepts.DEFAULT_THRESHOLD) -> DataFrame:
+    return concepts.concept_filter(
+        extract_lines(spark, data_dir), word_anchor_distance(spark, data_dir), threshold
+    )
+
+
+def concept_filter_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract lines near the concept, written unchanged as text in line order.
+
+    Returns the kept lines with their ids; the text folder holds the same
+    lines in ``line_id`` order.
+    """
+    kept = concept_filter_lines(spark, data_dir)
+    write_text_lines(kept, "line", new_run_folder(spark, "concept_filter"), ["line_id"])
+    return kept
+
+
+def concept_search(spark: SparkSession, data_dir: str,
+                   request: search.SearchRequest = DEFAULT_REQUEST) -> DataFrame:
+    """The default search run over the concept filter's lines only."""
+    found = search.search(extract_rows(concept_filter_lines(spark, data_dir)), request)
+    return found.select("rank", "row_id", "offense_code_group", "occurred_on_date", "street", "score")
