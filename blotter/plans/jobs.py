@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import codes as codes_op
-from blotter.operators import concepts, dedup, profiles, search, tokens
+from blotter.operators import clustering, concepts, dedup, profiles, search, tokens
 from blotter.session import new_run_folder
 from blotter.sources import incident_lines as lines_src
 from blotter.sources.extract import extract_rows
 from blotter.sources.sinks import write_parquet, write_text_lines
 from blotter.sources.tables import (
+    CLUSTER_SEEDS,
     EXTRACT_LINES,
     INCIDENT_LINES,
     OFFENSE_CODES,
@@ -304,3 +305,64 @@ def concept_search(spark: SparkSession, data_dir: str,
     """The default search run over the concept filter's lines only."""
     found = search.search(extract_rows(concept_filter_lines(spark, data_dir)), request)
     return found.select("rank", "row_id", "offense_code_group", "occurred_on_date", "street", "score")
+
+
+# ---------------------------------------------------------------- clustering
+
+# Seed set of the location clustering job.
+DEFAULT_SEED_SET = 1
+
+
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.points(typed(spark, data_dir))
+
+
+def _seeds(spark: SparkSession, data_dir: str, seed_set: int = DEFAULT_SEED_SET):
+    return clustering.seed_centroids(read_table(spark, data_dir, CLUSTER_SEEDS), seed_set)
+
+
+def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid location labelled with its nearest seed."""
+    assigned = clustering.assign(_points(spark, data_dir), _seeds(spark, data_dir))
+    return assigned.select("line_id", F.col("cluster_id").cast("int"), "dist2")
+
+
+def kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One k-means round from the seeds."""
+    return clustering.one_step(_points(spark, data_dir), _seeds(spark, data_dir))
+
+
+def _fit_location_clusters(spark: SparkSession, data_dir: str):
+    results = clustering.fit(_points(spark, data_dir), {DEFAULT_SEED_SET: _seeds(spark, data_dir)})
+    return results
+
+
+def location_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means from the ten seeds until stable, with sizes and squared error."""
+    fitted = clustering.results_frame(spark, _fit_location_clusters(spark, data_dir))
+    return fitted.select("cluster_id", "latitude", "longitude", "size", "sse", "rounds")
+
+
+def kmeans_cluster_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean squared distance per final cluster, and whether it is below 0.001."""
+    fitted = location_clustering(spark, data_dir)
+    mse = F.when(F.col("size") > 0, F.col("sse") / F.col("size"))
+    return fitted.select("cluster_id", "size", mse.alias("mse"), (mse < F.lit(0.001)).alias("ok"))
+
+
+def kmeans_multi_seed_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means for every seed set at once over the same points."""
+    seeds = read_table(spark, data_dir, CLUSTER_SEEDS)
+    models = {s: clustering.seed_centroids(seeds, s) for s in clustering.seed_sets(seeds)}
+    return clustering.results_frame(spark, clustering.fit(_points(spark, data_dir), models))
+
+
+def cluster_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offense groups per final location cluster, with their share."""
+    final = clustering.centroids_of(_fit_location_clusters(spark, data_dir), DEFAULT_SEED_SET)
+    assigned = clustering.assign(_points(spark, data_dir), final)
+    counts = assigned.groupBy(F.col("cluster_id").cast("int").alias("cluster_id"), "offense_code_group").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    size = F.sum("n").over(Window.partitionBy("cluster_id"))
+    return counts.withColumn("share", F.col("n") / size)
