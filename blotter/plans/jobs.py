@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import codes as codes_op
-from blotter.operators import clustering, concepts, dedup, profiles, search, tokens
+from blotter.operators import clustering, concepts, dedup, forecasting, profiles, search, smoothing, tokens
+from blotter.operators import holtwinters as hw
+from blotter.functions.dates import week_start
 from blotter.session import new_run_folder
 from blotter.sources import incident_lines as lines_src
 from blotter.sources.extract import extract_rows
-from blotter.sources.sinks import write_parquet, write_text_lines
+from blotter.sources.sinks import write_json, write_parquet, write_text_lines
 from blotter.sources.tables import (
     CLUSTER_SEEDS,
     EXTRACT_LINES,
@@ -366,3 +368,148 @@ def cluster_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     size = F.sum("n").over(Window.partitionBy("cluster_id"))
     return counts.withColumn("share", F.col("n") / size)
+
+
+# ---------------------------------------------------------------- series and forecasts
+
+# Season lengths: a week of days, a year of days, a year of weeks.
+WEEK_DAYS = 7
+YEAR_DAYS = 365
+YEAR_WEEKS = 52
+# Forecast horizons of the district and backtest jobs, in days.
+DISTRICT_HORIZON = 28
+BACKTEST_ORIGINS = 12
+
+
+def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All incidents per day from the first to the last date, zeros filled."""
+    counts = typed(spark, data_dir).groupBy("occurred_on").agg(F.count(F.lit(1)).alias("n"))
+    return smoothing.fill_daily(counts)
+
+
+def weighted_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The (0.25, 0.5, 0.25) kernel slid over the daily series."""
+    return smoothing.weighted_moving_average(daily_series(spark, data_dir))
+
+
+def centered_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centred 7-day and 30-day moving averages of the daily series."""
+    series = daily_series(spark, data_dir)
+    return series.select(
+        "occurred_on", "y",
+        smoothing.centred_moving_average(7).alias("cma_7"),
+        smoothing.centred_moving_average(30).alias("cma_30"),
+    )
+
+
+def _district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.district_daily_counts(typed(spark, data_dir))
+
+
+def hw_initial_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start level, trend and weekly season of every district series."""
+    return forecasting.per_series(
+        _district_counts(spark, data_dir), ["district"], forecasting.INITIAL_STATE_SCHEMA,
+        forecasting.initial_state_task(WEEK_DAYS),
+    )
+
+
+def hw_components_additive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive weekly Holt-Winters components per district at the start parameters."""
+    return forecasting.per_series(
+        _district_counts(spark, data_dir), ["district"], forecasting.COMPONENTS_SCHEMA,
+        forecasting.components_task(WEEK_DAYS),
+    )
+
+
+def hw_components_multiplicative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multiplicative components per district over observed days only."""
+    return forecasting.per_series(
+        _district_counts(spark, data_dir), ["district"], forecasting.COMPONENTS_SCHEMA,
+        forecasting.components_task(WEEK_DAYS, model=hw.MULTIPLICATIVE), fill=False,
+    )
+
+
+def hw_sse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step squared error per district at the start parameters."""
+    return forecasting.per_series(
+        _district_counts(spark, data_dir), ["district"], forecasting.SSE_SCHEMA,
+        forecasting.sse_task(WEEK_DAYS),
+    )
+
+
+def hw_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted additive weekly parameters per district."""
+    return forecasting.per_series(
+        _district_counts(spark, data_dir), ["district"], forecasting.FIT_SCHEMA,
+        forecasting.fit_task(WEEK_DAYS),
+    )
+
+
+def hw_fit_multiplicative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted multiplicative weekly parameters per district, observed days only."""
+    return forecasting.per_series(
+        _district_counts(spark, data_dir), ["district"], forecasting.FIT_SCHEMA,
+        forecasting.fit_task(WEEK_DAYS, hw.MULTIPLICATIVE), fill=False,
+    )
+
+
+def hw_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """28-day forecasts per district at the start parameters."""
+    return forecasting.per_series(
+        _district_counts(spark, data_dir), ["district"], forecasting.FORECAST_SCHEMA,
+        forecasting.forecast_task(WEEK_DAYS, DISTRICT_HORIZON),
+    )
+
+
+def district_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and forecast every district 28 days ahead in one job."""
+    fitted = forecasting.per_series(
+        _district_counts(spark, data_dir), ["district"], forecasting.FIT_FORECAST_SCHEMA,
+        forecasting.fit_forecast_task(WEEK_DAYS, DISTRICT_HORIZON),
+    )
+    return fitted.select("district", "h", "forecast_on", "forecast", "alpha", "beta", "gamma")
+
+
+def daily_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly-season additive forecast of all daily counts, 365 days ahead.
+
+    Forecasts are truncated toward zero to whole incidents and the table is
+    written before it is returned.
+    """
+    counts = typed(spark, data_dir).groupBy("occurred_on").agg(F.count(F.lit(1)).alias("n"))
+    fitted = forecasting.per_series(
+        counts, [], forecasting.FIT_FORECAST_SCHEMA,
+        forecasting.fit_forecast_task(YEAR_DAYS, YEAR_DAYS),
+    )
+    table = fitted.where(F.col("status") == F.lit("ok")).select(
+        "h", "forecast_on", F.col("forecast").cast("int").alias("n"), "alpha", "beta", "gamma", "sse"
+    )
+    folder = write_parquet(table, new_run_folder(spark, "daily_count_forecast"))
+    return spark.read.parquet(folder)
+
+
+def category_weekly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly counts per offense group forecast a year ahead."""
+    counts = typed(spark, data_dir).groupBy(
+        "offense_code_group", week_start(F.col("occurred_on")).alias("week_start")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    fitted = forecasting.per_series(
+        counts, ["offense_code_group"], forecasting.FIT_FORECAST_SCHEMA,
+        forecasting.fit_forecast_task(YEAR_WEEKS, YEAR_WEEKS, step_days=7, short_row=True),
+        date="week_start", step_days=7,
+    )
+    return fitted.select("offense_code_group", "h", "forecast_on", "forecast", "status")
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling-origin backtest of the weekly-season forecast per district.
+
+    At each of the last twelve 28-day cut-offs the parameters are refitted
+    on the days before it and the next 28 days are forecast and compared
+    with the counts that followed.
+    """
+    return forecasting.per_series(
+        _district_counts(spark, data_dir), ["district"], forecasting.BACKTEST_SCHEMA,
+        forecasting.backtest_task(WEEK_DAYS, DISTRICT_HORIZON, BACKTEST_ORIGINS),
+    )
