@@ -27,13 +27,14 @@ from blotter.sources.tables import (
     OFFENSE_CODES,
     SEARCH_REQUESTS,
     WORD_VECTORS,
+    read_lines,
     read_table,
 )
 from blotter.sources.word_vectors import word_vectors
 
 
 def incident_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, INCIDENT_LINES)
+    return read_lines(spark, data_dir, INCIDENT_LINES)
 
 
 def typed(spark: SparkSession, data_dir: str, extra_columns: list[str] | None = None) -> DataFrame:
@@ -210,7 +211,7 @@ PREVIEW_LINES = 30
 
 
 def extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, EXTRACT_LINES)
+    return read_lines(spark, data_dir, EXTRACT_LINES)
 
 
 def extract_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -513,3 +514,40 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         _district_counts(spark, data_dir), ["district"], forecasting.BACKTEST_SCHEMA,
         forecasting.backtest_task(WEEK_DAYS, DISTRICT_HORIZON, BACKTEST_ORIGINS),
     )
+
+
+# ---------------------------------------------------------------- exports
+
+PROFILES = (
+    "count_by_date", "count_by_week", "count_by_month", "count_by_weekday",
+    "count_by_hour", "count_by_category",
+)
+
+
+def profile_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the chart profiles as JSON folders and report their row counts.
+
+    The typed incidents are parsed once and cached for the six profiles.
+    Each run writes into a new folder, one sub-folder per profile; the row
+    counts are read back from the written files.
+    """
+    incidents = typed(spark, data_dir).persist()
+    builders = {
+        "count_by_date": profiles.count_by_date,
+        "count_by_week": profiles.count_by_week,
+        "count_by_month": profiles.count_by_month,
+        "count_by_weekday": profiles.count_by_weekday,
+        "count_by_hour": profiles.count_by_hour,
+        "count_by_category": lambda df: profiles.count_by_category(df).withColumn("rank", F.col("rank").cast("int")),
+    }
+    root = new_run_folder(spark, "profiles")
+    try:
+        written = {}
+        for name in PROFILES:
+            folder = write_json(builders[name](incidents), f"{root}/{name}")
+            written[name] = spark.read.json(folder).count()
+    finally:
+        incidents.unpersist()
+    return spark.createDataFrame(
+        [(name, int(n)) for name, n in written.items()], "profile string, n_rows bigint"
+    )

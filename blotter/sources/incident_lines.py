@@ -45,24 +45,38 @@ TYPED_COLUMNS = [
 ]
 
 
-def _typing(line: Column):
-    """The split pieces, the parsed timestamp and the rejection reason."""
-    pieces = split_dropping_trailing(line, ",")
+def _with_pieces(lines: DataFrame) -> DataFrame:
+    """Adds the split pieces ``_p`` and the parsed date-time ``_ts``.
+
+    The split runs once per line inside a one-element ``explode``. Filters
+    on the typed columns cannot be pushed beneath a generator, so they stay
+    after it and read the pieces instead of splitting the line again for
+    every field they test. The plain split after stripping trailing commas
+    differs from dropping trailing empty pieces only for the empty line and
+    lines of commas alone, which have too few pieces either way.
+    """
+    pieces = F.split(F.regexp_replace(F.col("line"), ",+$", ""), ",")
+    with_pieces = lines.select("*", F.explode(F.array(pieces)).alias("_p"))
+    return with_pieces.withColumn(
+        "_ts", F.try_to_timestamp(piece(F.col("_p"), 7), F.lit(EXPORT_DATETIME_FORMAT))
+    )
+
+
+def _p(i: int) -> Column:
+    return piece(F.col("_p"), i)
 
-    def p(i: int) -> Column:
-        return piece(pieces, i)
 
-    occurred = F.try_to_timestamp(p(7), F.lit(EXPORT_DATETIME_FORMAT))
+def _reason() -> Column:
+    """Why the typed ingest rejects a line, or null when it accepts it."""
     parsable = (
-        is_integer_text(p(1)) & is_integer_text(p(9)) & is_integer_text(p(11))
-        & is_decimal_text(p(14)) & is_decimal_text(p(15)) & occurred.isNotNull()
+        is_integer_text(_p(1)) & is_integer_text(_p(9)) & is_integer_text(_p(11))
+        & is_decimal_text(_p(14)) & is_decimal_text(_p(15)) & F.col("_ts").isNotNull()
     )
-    reason = (
-        F.when(F.size(pieces) != TYPED_PIECES, F.lit(REASON_PIECES))
-        .when(p(14) == F.lit(""), F.lit(REASON_NO_LATITUDE))
+    return (
+        F.when(F.size("_p") != TYPED_PIECES, F.lit(REASON_PIECES))
+        .when(_p(14) == F.lit(""), F.lit(REASON_NO_LATITUDE))
         .when(~parsable, F.lit(REASON_UNPARSABLE))
     )
-    return pieces, occurred, reason
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -71,29 +85,25 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Header lines (line 1 of each file) are left out. ``reason`` is null for
     an accepted line; the typed columns are only meaningful then.
     """
-    pieces, occurred, reason = _typing(F.col("line"))
-
-    def p(i: int) -> Column:
-        return piece(pieces, i)
-
+    occurred = F.col("_ts")
     return (
-        lines.where(F.col("line_no") != F.lit(1))
+        _with_pieces(lines.where(F.col("line_no") != F.lit(1)))
         .select(
             "line_id", "file_name", "line_no", "received_at", "line",
-            reason.alias("reason"),
-            p(0).alias("id"),
-            to_int(p(1)).alias("offense_code"),
-            p(2).alias("offense_code_group"),
-            p(3).alias("offense_description"),
-            F.when(p(4) != F.lit(""), p(4)).alias("district"),
-            to_int(p(8)).alias("year"),
-            to_int(p(9)).alias("month"),
+            _reason().alias("reason"),
+            _p(0).alias("id"),
+            to_int(_p(1)).alias("offense_code"),
+            _p(2).alias("offense_code_group"),
+            _p(3).alias("offense_description"),
+            F.when(_p(4) != F.lit(""), _p(4)).alias("district"),
+            to_int(_p(8)).alias("year"),
+            to_int(_p(9)).alias("month"),
             F.dayofmonth(occurred).alias("day"),
-            to_int(p(11)).alias("hour"),
-            p(10).alias("day_of_week"),
-            p(13).alias("street"),
-            to_double(p(14)).alias("latitude"),
-            to_double(p(15)).alias("longitude"),
+            to_int(_p(11)).alias("hour"),
+            _p(10).alias("day_of_week"),
+            _p(13).alias("street"),
+            to_double(_p(14)).alias("latitude"),
+            to_double(_p(15)).alias("longitude"),
             F.to_date(occurred).alias("occurred_on"),
         )
     )
@@ -202,16 +212,15 @@ def ingest_path_difference(lines: DataFrame) -> DataFrame:
     """
     header = header_names(lines)
     header_text = ",".join(header)
-    _, _, reason = _typing(F.col("line"))
     fields = csv_fields(F.col("line"))
     data = F.col("line_no") != F.lit(1)
     in_csv = (
         data & (F.col("line") != F.lit("")) & (F.col("line") != F.lit(header_text))
         & F.coalesce(F.size(fields) == F.lit(len(header)), F.lit(False))
     )
-    in_typed = data & reason.isNull()
+    in_typed = data & _reason().isNull()
     return (
-        lines.select("line_id", in_csv.alias("in_csv"), in_typed.alias("in_typed"))
+        _with_pieces(lines).select("line_id", in_csv.alias("in_csv"), in_typed.alias("in_typed"))
         .where(F.col("in_csv") != F.col("in_typed"))
         .select(
             "line_id",

@@ -26,3 +26,22 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of the data folder ``folder``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the session runs tasks at once.
+
+    A large Parquet file written as one row group is read by a single task;
+    parsing its text there would leave the rest of the cluster idle. Such a
+    scan is spread by a round-robin shuffle. A scan of many files or row
+    groups already has enough partitions and is returned unchanged.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
+def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A raw-lines table, spread for parsing (see :func:`spread`)."""
+    return spread(read_table(spark, folder, name))
