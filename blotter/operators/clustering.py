@@ -59,16 +59,21 @@ def points(incidents: DataFrame) -> DataFrame:
 
 
 def nearest(centroids: Centroids, x: Column | None = None, y: Column | None = None) -> Column:
-    """struct(dist2, cluster_id) of the nearest centroid; ties to the smaller id."""
+    """struct(dist2, cluster_id) of the nearest centroid; ties to the smaller id.
+
+    The coordinates enter as two constant arrays, which Spark keeps out of
+    the generated code, so every round of a fit reuses the code compiled for
+    the first one.
+    """
     x = F.col("x") if x is None else x
     y = F.col("y") if y is None else y
-    candidates = [
-        F.struct(
-            ((x - F.lit(cx)) * (x - F.lit(cx)) + (y - F.lit(cy)) * (y - F.lit(cy))).alias("dist2"),
-            F.lit(cid).alias("cluster_id"),
-        )
-        for cid, cx, cy in centroids
-    ]
+    xs = F.array(*[F.lit(float(cx)) for _, cx, _ in centroids])
+    ys = F.array(*[F.lit(float(cy)) for _, _, cy in centroids])
+    candidates = []
+    for i, (cid, _, _) in enumerate(centroids):
+        dx = x - F.get(xs, F.lit(i))
+        dy = y - F.get(ys, F.lit(i))
+        candidates.append(F.struct((dx * dx + dy * dy).alias("dist2"), F.lit(cid).alias("cluster_id")))
     return F.array_min(F.array(*candidates))
 
 

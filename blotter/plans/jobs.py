@@ -61,14 +61,19 @@ def incident_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def export_header(spark: SparkSession, data_dir: str) -> list[str]:
+    """Column names from the export files' first lines, read from the raw scan."""
+    return lines_src.header_names(read_table(spark, data_dir, INCIDENT_LINES))
+
+
 def incident_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote-aware CSV reading of the export lines."""
-    return lines_src.csv_scan(incident_lines(spark, data_dir))
+    return lines_src.csv_scan(incident_lines(spark, data_dir), export_header(spark, data_dir))
 
 
 def ingest_path_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines accepted by only one of the two readers."""
-    return lines_src.ingest_path_difference(incident_lines(spark, data_dir))
+    return lines_src.ingest_path_difference(incident_lines(spark, data_dir), export_header(spark, data_dir))
 
 
 def incident_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
@@ -95,16 +100,24 @@ def dedup_offense_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_code_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated CSV incidents fully outer-joined to deduplicated codes."""
-    scan = lines_src.csv_scan(incident_lines(spark, data_dir))
-    first = dedup.keep_first(scan, ["INCIDENT_NUMBER"], ["line_id"])
+    """Deduplicated CSV incidents fully outer-joined to deduplicated codes.
+
+    The join reads the deduplicated incidents twice (matched rows, then the
+    codes no incident uses), so they are written once and read back rather
+    than parsed and shuffled twice.
+    """
+    scan = incident_csv_scan(spark, data_dir).select(
+        "line_id", "INCIDENT_NUMBER", "OFFENSE_CODE", "OFFENSE_CODE_GROUP", "DISTRICT", "Lat", "Long"
+    )
+    deduplicated = dedup.keep_first(scan, ["INCIDENT_NUMBER"], ["line_id"])
+    first = spark.read.parquet(write_parquet(deduplicated, new_run_folder(spark, "incidents_by_number")))
     codes = dedup.keep_first(read_table(spark, data_dir, OFFENSE_CODES), ["code"], ["name"])
     return codes_op.incident_code_join(first, codes)
 
 
 def unmatched_offense_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes used by incidents but not listed, and listed but never used."""
-    scan = lines_src.csv_scan(incident_lines(spark, data_dir))
+    scan = incident_csv_scan(spark, data_dir)
     return codes_op.unmatched_offense_codes(
         scan.select("OFFENSE_CODE"), read_table(spark, data_dir, OFFENSE_CODES)
     )

@@ -131,16 +131,19 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
 
 
 # A quote-aware CSV field: a quoted field with doubled quotes inside, or an
-# unquoted field without commas or quotes.
-_CSV_FIELD = '"[^"]*(?:""[^"]*)*"|[^,"]*'
-_CSV_WELL_FORMED = f"^(?:,(?:{_CSV_FIELD}))*$"
+# unquoted field without commas or quotes. Possessive quantifiers keep the
+# matching linear in the line length.
+_CSV_FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 _CSV_FIELDS = f",({_CSV_FIELD})"
 
 
 def csv_fields(line: Column) -> Column:
     """The quote-aware fields of a CSV line, null when a quote is left open.
 
-    Quoted fields lose their quotes and have doubled quotes made single.
+    Quoted fields lose their quotes and have doubled quotes made single. A
+    line is well formed exactly when its raw fields, joined by commas again,
+    give back the whole line; a stray or open quote makes the field matcher
+    skip characters, so the rejoined text differs.
     """
     prefixed = F.concat(F.lit(","), line)
     raw = F.regexp_extract_all(prefixed, F.lit(_CSV_FIELDS), 1)
@@ -148,10 +151,10 @@ def csv_fields(line: Column) -> Column:
         raw,
         lambda f: F.when(
             f.startswith('"'),
-            F.regexp_replace(F.regexp_extract(f, '^"(.*)"$', 1), '""', '"'),
+            F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - F.lit(2)), '""', '"'),
         ).otherwise(f),
     )
-    return F.when(prefixed.rlike(_CSV_WELL_FORMED), cleaned)
+    return F.when(F.array_join(raw, ",") == line, cleaned)
 
 
 def header_names(lines: DataFrame) -> list[str]:
@@ -186,7 +189,7 @@ def csv_scan_rows(lines: DataFrame, header: list[str]) -> DataFrame:
             & (F.col("line") != F.lit(""))
             & (F.col("line") != F.lit(header_text))
         )
-        .select("line_id", fields.alias("_fields"))
+        .select("line_id", F.explode(F.array(fields)).alias("_fields"))
         .where(F.size("_fields") == F.lit(len(header)))
         .select(
             "line_id",
@@ -198,19 +201,25 @@ def csv_scan_rows(lines: DataFrame, header: list[str]) -> DataFrame:
     )
 
 
-def csv_scan(lines: DataFrame) -> DataFrame:
-    """Headed, quote-aware CSV reading with column names from the header."""
-    return csv_scan_rows(lines, header_names(lines))
+def csv_scan(lines: DataFrame, header: list[str] | None = None) -> DataFrame:
+    """Headed, quote-aware CSV reading with column names from the header.
+
+    The fields are extracted once per line inside a one-element ``explode``,
+    so the 17 column projections and the field-count filter read them
+    instead of extracting them again. ``header`` defaults to the names found
+    in the files' first lines.
+    """
+    return csv_scan_rows(lines, header if header is not None else header_names(lines))
 
 
-def ingest_path_difference(lines: DataFrame) -> DataFrame:
+def ingest_path_difference(lines: DataFrame, header: list[str] | None = None) -> DataFrame:
     """Lines accepted by exactly one of the two readers.
 
     ``side`` is 'csv_only' for lines only the CSV scan accepts and
     'split_only' for lines only the typed ingest accepts. Both readers judge
     each line on its own, so this is one pass over the lines with no join.
     """
-    header = header_names(lines)
+    header = header if header is not None else header_names(lines)
     header_text = ",".join(header)
     fields = csv_fields(F.col("line"))
     data = F.col("line_no") != F.lit(1)
