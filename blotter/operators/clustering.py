@@ -58,23 +58,23 @@ def points(incidents: DataFrame) -> DataFrame:
     ).withColumn("x", F.col("latitude")).withColumn("y", F.col("longitude"))
 
 
-def nearest(centroids: Centroids, x: Column | None = None, y: Column | None = None) -> Column:
+def _double(value: float) -> str:
+    """A SQL double literal that parses back to exactly ``value``."""
+    return f"{float(value)!r}D"
+
+
+def nearest(centroids: Centroids, x: str = "x", y: str = "y") -> Column:
     """struct(dist2, cluster_id) of the nearest centroid; ties to the smaller id.
 
-    The coordinates enter as two constant arrays, which Spark keeps out of
-    the generated code, so every round of a fit reuses the code compiled for
-    the first one.
+    Written as one SQL expression, so building it costs one call into the
+    JVM however many centroids there are; a fit builds it every round.
     """
-    x = F.col("x") if x is None else x
-    y = F.col("y") if y is None else y
-    xs = F.array(*[F.lit(float(cx)) for _, cx, _ in centroids])
-    ys = F.array(*[F.lit(float(cy)) for _, _, cy in centroids])
-    candidates = []
-    for i, (cid, _, _) in enumerate(centroids):
-        dx = x - F.get(xs, F.lit(i))
-        dy = y - F.get(ys, F.lit(i))
-        candidates.append(F.struct((dx * dx + dy * dy).alias("dist2"), F.lit(cid).alias("cluster_id")))
-    return F.array_min(F.array(*candidates))
+    candidates = ", ".join(
+        f"named_struct('dist2', ({x} - {_double(cx)}) * ({x} - {_double(cx)})"
+        f" + ({y} - {_double(cy)}) * ({y} - {_double(cy)}), 'cluster_id', {int(cid)})"
+        for cid, cx, cy in centroids
+    )
+    return F.expr(f"array_min(array({candidates}))")
 
 
 def assign(pts: DataFrame, centroids: Centroids) -> DataFrame:
@@ -85,24 +85,18 @@ def assign(pts: DataFrame, centroids: Centroids) -> DataFrame:
     ).withColumn("dist2", F.col("_best.dist2")).drop("_best")
 
 
-def _round_stats(pts: DataFrame, models: Mapping[int, Centroids]) -> dict[int, dict[int, tuple]]:
-    """Per model and cluster: (size, sum x, sum y, sum dist2) of its points."""
-    per_model = F.array(*[
-        F.struct(F.lit(m).alias("model"), nearest(c).alias("best")) for m, c in models.items()
-    ])
-    exploded = pts.select("x", "y", F.explode(per_model).alias("_a"))
+def _round_stats(pts: DataFrame, centroids: Centroids) -> dict[int, tuple]:
+    """Per cluster: (size, sum x, sum y, sum dist2) of its points."""
     stats = (
-        exploded.groupBy(F.col("_a.model").alias("model"), F.col("_a.best.cluster_id").alias("cluster_id"))
+        pts.select("x", "y", nearest(centroids).alias("b"))
+        .groupBy(F.col("b.cluster_id").alias("cluster_id"))
         .agg(
             F.count(F.lit(1)).alias("size"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-            F.sum("_a.best.dist2").alias("sse"),
+            F.sum("b.dist2").alias("sse"),
         )
         .collect()
     )
-    out: dict[int, dict[int, tuple]] = {m: {} for m in models}
-    for r in stats:
-        out[int(r["model"])][int(r["cluster_id"])] = (int(r["size"]), r["sx"], r["sy"], r["sse"])
-    return out
+    return {int(r["cluster_id"]): (int(r["size"]), r["sx"], r["sy"], r["sse"]) for r in stats}
 
 
 @dataclass
@@ -135,14 +129,14 @@ def _fit_one(cached: DataFrame, model: int, seeds: Centroids, eta: float,
     current = list(seeds)
     rounds = 0
     while True:
-        stats = _round_stats(cached, {model: current})[model]
+        stats = _round_stats(cached, current)
         moved = _move(current, stats)
         rounds += 1
         shift = _max_shift2(current, moved)
         current = moved
         if shift <= eta or rounds >= max_rounds:
             break
-    final = _round_stats(cached, {model: current})[model]
+    final = _round_stats(cached, current)
     results = []
     for cid, cx, cy in current:
         size, _, _, sse = final.get(cid, (0, None, None, 0.0))

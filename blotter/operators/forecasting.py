@@ -9,10 +9,12 @@ row per period, so its size is bounded by its time span.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -22,6 +24,17 @@ from blotter.operators import holtwinters as hw
 SINGLE_SERIES_KEY = "_series"
 
 
+def _ship_code_with_functions() -> None:
+    """Send this package's code along with the per-series functions.
+
+    The grouped functions call into this package on the executors. Pickling
+    the package by value lets them run where it is not installed, as when a
+    job is started from a notebook or a checkout.
+    """
+    package = sys.modules[__name__.split(".")[0]]
+    cloudpickle.register_pickle_by_value(package)
+
+
 def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[StructField]:
     return [df.schema[k] for k in keys]
 
@@ -48,6 +61,7 @@ def per_series(counts: DataFrame, keys: Sequence[str], schema: str,
     ``task`` returns output rows as dicts without the key columns; ``schema``
     names the task's columns, which follow the keys in the result.
     """
+    _ship_code_with_functions()
     keys = list(keys)
     if not keys:
         counts = counts.withColumn(SINGLE_SERIES_KEY, F.lit(0))
@@ -65,7 +79,13 @@ def per_series(counts: DataFrame, keys: Sequence[str], schema: str,
         frame = pd.DataFrame([{**key_values, **r} for r in rows], columns=names)
         return frame
 
-    result = counts.select(*group_keys, date, value).groupBy(*group_keys).applyInPandas(run, out_schema)
+    # The rows are few (one per series and period) but each series costs a
+    # fit, so the series are hashed over as many partitions as the cluster
+    # runs tasks at once; an explicit count is not merged away by adaptive
+    # execution, which would otherwise pack every series into one task.
+    parallelism = counts.sparkSession.sparkContext.defaultParallelism
+    spread_series = counts.select(*group_keys, date, value).repartition(parallelism, *group_keys)
+    result = spread_series.groupBy(*group_keys).applyInPandas(run, out_schema)
     return result.drop(SINGLE_SERIES_KEY) if not keys else result
 
 
