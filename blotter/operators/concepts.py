@@ -6,9 +6,9 @@ are ignored. Lines whose category text lies strictly closer than a threshold
 are kept.
 
 Category texts repeat heavily, so distances are computed once per distinct
-text and joined back to the lines. That small table is counted before it is
-broadcast; past the limit the join is left to a shuffle. Only the anchor's
-own vector (one row) is read on the driver.
+text, written as a small table and joined back to the lines. That table is
+counted before it is broadcast; past the limit the join is left to a shuffle.
+Only the anchor's own vector (one row) is read on the driver.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.text import split_dropping_trailing
+from blotter.session import new_run_folder
+from blotter.sources.sinks import write_parquet
 
 DEFAULT_ANCHOR = "violence"
 DEFAULT_THRESHOLD = 6.1
@@ -77,10 +79,13 @@ def line_concept_distance(lines: DataFrame, distances: DataFrame,
                           broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``lines`` with ``min_distance``, null when no word of the text is known.
 
-    The per-text distances are cached and counted; a table within
-    ``broadcast_rows`` is broadcast so the lines are never shuffled.
+    The per-text distances are written once as a table (one row per
+    distinct category text) and counted; a table within ``broadcast_rows``
+    is broadcast so the lines are never shuffled.
     """
-    per_text = _text_distances(lines, distances).persist()
+    spark = lines.sparkSession
+    folder = write_parquet(_text_distances(lines, distances), new_run_folder(spark, "text_distances"))
+    per_text = spark.read.parquet(folder)
     small = per_text.count() <= broadcast_rows
     side = F.broadcast(per_text) if small else per_text
     keyed = lines.withColumn("text", category_text(F.col("line")))
@@ -98,6 +103,11 @@ def near_words(distances: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Da
     return distances.where(F.col("distance") < F.lit(float(threshold))).select("word")
 
 
+def _sql_string(text: str) -> str:
+    """``text`` as a SQL string literal (backslash and quote escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def lines_near(lines: DataFrame, near: list[str]) -> DataFrame:
     """Lines with at least one word in the fixed word list ``near``.
 
@@ -106,6 +116,6 @@ def lines_near(lines: DataFrame, near: list[str]) -> DataFrame:
     """
     if not near:
         return lines.where(F.lit(False))
-    fixed = F.array(*[F.lit(w) for w in near])
+    fixed = F.expr("array(" + ", ".join(_sql_string(w) for w in near) + ")")
     words = text_words(category_text(F.col("line")))
     return lines.where(F.coalesce(F.arrays_overlap(words, fixed), F.lit(False)))

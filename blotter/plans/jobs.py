@@ -280,9 +280,12 @@ def concept_vocabulary(spark: SparkSession, data_dir: str, anchor: str = concept
 
 def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of vocabulary words and of vectors read."""
-    vocab = concept_vocabulary(spark, data_dir).agg(F.count(F.lit(1)).alias("n_words"))
-    vectors = word_vector_scan(spark, data_dir).agg(F.count(F.lit(1)).alias("n_vectors"))
-    return vocab.join(vectors)
+    vocab = concept_vocabulary(spark, data_dir).select(F.lit(1).alias("w"), F.lit(0).alias("v"))
+    vectors = word_vector_scan(spark, data_dir).select(F.lit(0).alias("w"), F.lit(1).alias("v"))
+    return vocab.unionByName(vectors).agg(
+        F.coalesce(F.sum("w"), F.lit(0)).cast("bigint").alias("n_words"),
+        F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("n_vectors"),
+    )
 
 
 def word_anchor_distance(spark: SparkSession, data_dir: str, anchor: str = concepts.DEFAULT_ANCHOR) -> DataFrame:
