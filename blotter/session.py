@@ -57,7 +57,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_DIR_SETTING} to a shared folder for this cluster"
             )
         path = tempfile.mkdtemp(prefix="blotter-checkpoint-")
-        spark.conf.set(CHECKPOINT_DIR_SETTING, path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
