@@ -265,3 +265,59 @@ SELECT word, sqrt(list_sum(list_transform(list_zip(vector, av), lambda z: (z[1]
   AS distance
 FROM vocab, anchor
 """
+
+CONCEPT_VOCABULARY_SQL = _VOCABULARY
+
+_LINE_WORDS = f"""
+SELECT line_id, line, CASE WHEN len({_PIECES}) >= 2 THEN ({_PIECES})[2] END AS t
+FROM extract_lines
+"""
+
+EXTRACT_CONCEPT_DISTANCE_SQL = f"""
+WITH lw AS ({_LINE_WORDS}),
+tok AS (
+  SELECT line_id, lower(unnest(
+    CASE WHEN t = '' THEN [''] WHEN regexp_replace(t, ' +$', '') = '' THEN []::VARCHAR[]
+         ELSE string_split(regexp_replace(t, ' +$', ''), ' ') END)) AS word
+  FROM lw WHERE t IS NOT NULL
+),
+best AS (SELECT line_id, min(distance) AS d FROM tok JOIN ({WORD_ANCHOR_DISTANCE_SQL}) USING (word) GROUP BY line_id)
+SELECT lw.line_id, best.d AS min_distance FROM lw LEFT JOIN best USING (line_id)
+"""
+
+CONCEPT_FILTER_EXPORT_SQL = f"""
+SELECT e.line_id, e.line FROM extract_lines e
+JOIN ({EXTRACT_CONCEPT_DISTANCE_SQL}) c USING (line_id)
+WHERE c.min_distance < 6.1e0
+"""
+
+INCIDENT_MERGE_UPSERT_SQL = f"""
+WITH t AS (
+  SELECT typed.*, l.received_at, l.file_name, l.line_no
+  FROM ({TYPED_INCIDENTS_SQL}) typed JOIN incident_lines l USING (line_id)
+)
+SELECT id, offense_code, line_id, received_at, offense_code_group, offense_description, district,
+  year, month, day, hour, day_of_week, street, latitude, longitude, occurred_on
+FROM t
+QUALIFY row_number() OVER (PARTITION BY id, offense_code
+                           ORDER BY received_at DESC, file_name DESC, line_no DESC) = 1
+"""
+
+# The default search: category words 'Vandalsm', any street, year 2017.
+_SEARCH_SCORED = f"""
+WITH r AS (
+  SELECT *, string_split(split_part(occurred_on_date, ' ', 1), '/') AS dp,
+    {_FIELD_WORDS} AS fw
+  FROM ({EXTRACT_SCAN_SQL})
+)
+SELECT row_id, incident_number, offense_code_group, occurred_on_date, street, lat, long,
+  CAST(coalesce(list_min(list_transform(fw, lambda w: levenshtein('Vandalsm', w))), 10000) AS INTEGER) AS score
+FROM r
+WHERE regexp_full_match(coalesce(dp[3], ''), '[0-9]+') AND 2000 + CAST(dp[3] AS INTEGER) = 2017
+"""
+
+INCIDENT_SEARCH_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY score, row_id) AS INTEGER) AS rank, row_id, incident_number,
+  offense_code_group, occurred_on_date, street, lat, long, score
+FROM ({_SEARCH_SCORED}) WHERE score < 5 ORDER BY score, row_id LIMIT 10
+"""

@@ -41,6 +41,11 @@ REFERENCE = {
     "word_vector_scan": ref.WORD_VECTOR_SCAN_SQL,
     "vocabulary_size": ref.VOCABULARY_SIZE_SQL,
     "word_anchor_distance": ref.WORD_ANCHOR_DISTANCE_SQL,
+    "concept_vocabulary": ref.CONCEPT_VOCABULARY_SQL,
+    "extract_concept_distance": ref.EXTRACT_CONCEPT_DISTANCE_SQL,
+    "concept_filter_export": ref.CONCEPT_FILTER_EXPORT_SQL,
+    "incident_merge_upsert": ref.INCIDENT_MERGE_UPSERT_SQL,
+    "incident_search": ref.INCIDENT_SEARCH_SQL,
 }
 
 
