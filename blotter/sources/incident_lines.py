@@ -24,7 +24,6 @@ from blotter.functions.text import (
     is_decimal_text,
     is_integer_text,
     piece,
-    split_dropping_trailing,
     to_double,
     to_int,
 )
