@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.tables import sort_rows
+
 # Largest code list, in rows, that is shipped to every task.
 BROADCAST_CODE_ROWS = 200_000
 
@@ -41,7 +43,7 @@ def incident_code_join(incidents: DataFrame, codes: DataFrame,
         )
     else:
         joined = inc.join(codes, inc["OFFENSE_CODE"] == codes["code"], "full").select(*JOIN_COLUMNS)
-    return joined.orderBy(F.col("INCIDENT_NUMBER").asc_nulls_first(), F.col("NAME").asc_nulls_first())
+    return sort_rows(joined, ["INCIDENT_NUMBER", "NAME"])
 
 
 def unmatched_offense_codes(incident_codes: DataFrame, codes: DataFrame) -> DataFrame:

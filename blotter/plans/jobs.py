@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from blotter.operators import codes as codes_op
 from blotter.operators import clustering, concepts, dedup, forecasting, profiles, search, smoothing, tokens
 from blotter.operators import holtwinters as hw
+from blotter.operators.tables import sort_rows
 from blotter.functions.dates import week_start
 from blotter.session import new_run_folder
 from blotter.sources import incident_lines as lines_src
@@ -86,6 +87,11 @@ def incident_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> Data
     )
 
 
+def sort_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed incidents in date order (year, month, day, hour), nulls first, then file order."""
+    return sort_rows(typed(spark, data_dir), ["year", "month", "day", "hour", "line_id"])
+
+
 # ---------------------------------------------------------------- dedup and codes
 
 

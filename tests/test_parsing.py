@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from blotter.functions.text import split_dropping_trailing
+from blotter.operators.tables import sort_rows, table_difference
 from blotter.sources import incident_lines as src
 from blotter.sources.extract import extract_rows
 from blotter.sources.word_vectors import word_vectors
@@ -34,6 +35,17 @@ def test_split_drops_trailing_empty_pieces(spark):
     assert got == [[""], [], ["a", "b"], ["a", "", "b"], ["", "a"]]
 
 
+def test_golden_row_by_table_difference(spark):
+    typed = src.typed_incidents(_lines(spark, [GOLDEN])).drop("line_id", "district", "occurred_on")
+    expected = spark.createDataFrame(
+        [("I182070943", 1402, "Vandalism", "VANDALISM", 2018, 8, 21, 0, "Tuesday", "HECLA ST",
+          42.30682138, -71.06030035)], typed.schema,
+    )
+    assert typed.count() == expected.count()
+    assert table_difference(expected, typed).count() == 0
+    assert table_difference(typed, expected).count() == 0
+
+
 def test_golden_row(spark):
     typed = src.typed_incidents(_lines(spark, [GOLDEN])).collect()
     assert len(typed) == 1
@@ -101,3 +113,8 @@ def test_word_vectors_last_line_wins_and_malformed_dropped(spark):
     )
     got = {r.word: (list(r.vector), r.line_no) for r in word_vectors(df, dimensions=2).collect()}
     assert got == {"near": ([3.0, 4.0], 3), "far": ([6.0, 8.0], 2), "Near": ([0.0, 0.0], 5)}
+
+
+def test_sort_rows_nulls_first(spark):
+    df = spark.createDataFrame([(2, "b"), (None, "z"), (1, None), (1, "a")], "k int, v string")
+    assert [tuple(r) for r in sort_rows(df, ["k", "v"]).collect()] == [(None, "z"), (1, None), (1, "a"), (2, "b")]
