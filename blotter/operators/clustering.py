@@ -21,6 +21,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import new_run_folder
+from blotter.sources.sinks import write_parquet
+
 # Convergence: stop once no centroid moves more than this squared distance.
 DEFAULT_ETA = 1e-18
 # Most rounds run.
@@ -150,12 +153,15 @@ def fit(pts: DataFrame, models: Mapping[int, Centroids], eta: float = DEFAULT_ET
 
     A model stops after the first round in which no centroid moved by more
     than ``eta`` (squared), or after ``max_rounds``. Sizes and errors are
-    measured against the final centroids. ``pts`` needs columns x and y and
-    is cached for the duration of the fit. Several models run as concurrent
-    jobs over the same cached points, each with its nearest-centroid test
-    compiled as straight-line code.
+    measured against the final centroids. ``pts`` needs columns x and y; they
+    are written once as a table in the session's output folder, so a lost
+    executor re-reads two columns instead of parsing the raw input again, and
+    that table is cached for the duration of the fit. Several models run as
+    concurrent jobs over the same cached points.
     """
-    cached = pts.select("x", "y").persist()
+    spark = pts.sparkSession
+    written = write_parquet(pts.select("x", "y"), new_run_folder(spark, "cluster_points"))
+    cached = spark.read.parquet(written).persist()
     try:
         if len(models) == 1:
             (m, seeds), = models.items()

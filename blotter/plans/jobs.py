@@ -549,11 +549,11 @@ PROFILES = (
 def profile_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the chart profiles as JSON folders and report their row counts.
 
-    The typed incidents are parsed once and cached for the six profiles.
-    Each run writes into a new folder, one sub-folder per profile; the row
-    counts are read back from the written files.
+    The typed incidents are parsed once and written as a table that the six
+    profiles read. Each run writes into a new folder, one sub-folder per
+    profile; the row counts are read back from the written files.
     """
-    incidents = typed(spark, data_dir).persist()
+    incidents = incident_ingest(spark, data_dir)
     builders = {
         "count_by_date": profiles.count_by_date,
         "count_by_week": profiles.count_by_week,
@@ -563,13 +563,10 @@ def profile_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "count_by_category": lambda df: profiles.count_by_category(df).withColumn("rank", F.col("rank").cast("int")),
     }
     root = new_run_folder(spark, "profiles")
-    try:
-        written = {}
-        for name in PROFILES:
-            folder = write_json(builders[name](incidents), f"{root}/{name}")
-            written[name] = spark.read.json(folder).count()
-    finally:
-        incidents.unpersist()
+    written = {}
+    for name in PROFILES:
+        folder = write_json(builders[name](incidents), f"{root}/{name}")
+        written[name] = spark.read.json(folder).count()
     return spark.createDataFrame(
         [(name, int(n)) for name, n in written.items()], "profile string, n_rows bigint"
     )
