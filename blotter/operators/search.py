@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import date_parts_match, slash_date_parts
 from blotter.functions.text import split_dropping_trailing
+from blotter.session import new_run_folder
+from blotter.sources.sinks import write_parquet
 
 # Scores at or above this never match.
 SCORE_CUTOFF = 5
@@ -194,22 +196,30 @@ def search_batch(rows: DataFrame, requests: DataFrame, top: int = TOP_ROWS,
     are search parameters, read in slices of ``requests_per_plan`` rows and
     turned into literals; each slice scores the distinct categories and
     streets of ``rows`` once per request, so the expensive edit distances
-    grow with the number of distinct values, not with the rows.
+    grow with the number of distinct values, not with the rows. Every request
+    lies in one slice, so a slice's answer is final: with several slices each
+    is run as its own job into a new folder, keeping every plan small.
     """
     ordered = requests.select("request_id", "year", "month", "day", "street", "ty").orderBy("request_id")
     total = requests.count()
-    parts = []
+    slices = []
     for start in range(0, total, requests_per_plan):
         batch = [r.asDict() for r in ordered.offset(start).limit(requests_per_plan).collect()]
         if batch:
-            parts.append(_batch_candidates(rows, batch))
-    if not parts:
-        return rows.sparkSession.createDataFrame(
-            [], "request_id bigint, rank int, " + ", ".join(f"{c} {t}" for c, t in _column_types(rows, columns)) + ", score int"
-        )
-    candidates = parts[0]
-    for part in parts[1:]:
-        candidates = candidates.unionByName(part)
+            slices.append(_ranked(_batch_candidates(rows, batch), top, columns))
+    if not slices:
+        schema = ", ".join(f"{c} {t}" for c, t in _column_types(rows, columns))
+        return rows.sparkSession.createDataFrame([], f"request_id bigint, rank int, {schema}, score int")
+    if len(slices) == 1:
+        return slices[0]
+    spark = rows.sparkSession
+    folder = new_run_folder(spark, "search_batch")
+    for i, part in enumerate(slices):
+        write_parquet(part, f"{folder}/slice={i:06d}")
+    return spark.read.parquet(folder).drop("slice")
+
+
+def _ranked(candidates: DataFrame, top: int, columns: Sequence[str]) -> DataFrame:
     per_request = Window.partitionBy("request_id").orderBy("score", "row_id")
     return (
         candidates.withColumn("rank", F.row_number().over(per_request).cast("int"))

@@ -95,3 +95,12 @@ def test_wider_threshold_never_loses_lines(spark, small_dir):
     narrow = {r.line_id for r in jobs.concept_filter_lines(spark, small_dir, 5.0).collect()}
     wide = {r.line_id for r in jobs.concept_filter_lines(spark, small_dir, 6.1).collect()}
     assert narrow <= wide
+
+
+def test_batch_search_slices_give_the_same_answer(spark, small_dir):
+    rows = jobs.extract_scan(spark, small_dir)
+    requests = jobs.read_table(spark, small_dir, "search_requests")
+    whole = sorted(map(tuple, search.search_batch(rows, requests).collect()))
+    cols = ["request_id", "rank", "row_id", "offense_code_group", "occurred_on_date", "street", "score"]
+    sliced = sorted(map(tuple, search.search_batch(rows, requests, requests_per_plan=7).select(*cols).collect()))
+    assert whole == sliced
