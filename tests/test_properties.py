@@ -65,3 +65,30 @@ def test_quarantine_reasons_cover_every_rejected_line(spark):
     quarantined = src.quarantined_lines(lines).count()
     typed = src.typed_incidents(lines).count()
     assert quarantined + typed + 1 == len(rows)
+
+
+def test_approximate_distinct_counts_within_five_percent(spark, medium_dir):
+    approx = {(r.year, r.month): r.n_incidents for r in jobs.approx_distinct_incidents_by_month(spark, medium_dir).collect()}
+    exact = {(r.year, r.month): r.n for r in jobs.typed(spark, medium_dir).groupBy("year", "month")
+             .agg(F.count_distinct("id").alias("n")).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_approximate_quantiles_within_rank_window(spark, medium_dir):
+    import math
+
+    got = {r.district: r for r in jobs.approx_daily_count_quantiles(spark, medium_dir).collect()}
+    daily = {}
+    for r in jobs.district_daily_counts(spark, medium_dir).collect():
+        daily.setdefault(r.district, []).append(r.n)
+    assert set(got) == set(daily)
+    for district, values in daily.items():
+        values.sort()
+        n = len(values)
+        assert got[district].days == n
+        window = max(1.0, 0.01 * n)
+        for p, value in ((0.5, got[district].p50), (0.9, got[district].p90)):
+            target = math.ceil(p * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == value]
+            assert any(abs(rank - target) <= window for rank in ranks), (district, p)
