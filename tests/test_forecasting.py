@@ -82,3 +82,42 @@ def test_daily_forecast_shape(spark, small_dir):
     if rows:
         assert sorted(r.h for r in rows) == list(range(1, 366))
         assert len({(r.alpha, r.beta, r.gamma, r.sse) for r in rows}) == 1
+
+
+def _scalar_components(y, p, a, b, g, multiplicative=False):
+    """Plain loop of the recurrence, straight from its formulas."""
+    level, trend, season = hw.initial_state(y, p, hw.MULTIPLICATIVE if multiplicative else hw.ADDITIVE)
+    L, B, S = [level], [trend], list(season)
+    sse = 0.0
+    for i in range(len(y) - p):
+        fitted = (L[i] + B[i]) * S[i] if multiplicative else L[i] + B[i] + S[i]
+        sse += (y[i + p] - fitted) ** 2
+        weight = y[i + p] / S[i] if multiplicative else y[i + p] - S[i]
+        L.append(a * weight + (1 - a) * (L[i] + B[i]))
+        B.append(b * (L[i + 1] - L[i]) + (1 - b) * B[i])
+        s_weight = y[i + p] / L[i + 1] if multiplicative else y[i + p] - L[i + 1]
+        S.append(g * s_weight + (1 - g) * S[i])
+    return sse, L, B, S
+
+
+@pytest.mark.parametrize("multiplicative", [False, True])
+def test_vectorised_recurrence_equals_plain_loop(spark, small_dir, multiplicative):
+    from pyspark.sql import functions as F
+
+    counts = jobs.district_daily_counts(spark, small_dir).where(F.col("district") == "C6").orderBy("occurred_on")
+    y = np.array([r.n for r in counts.collect()], dtype=float)
+    rng = np.random.default_rng(3)
+    params = rng.uniform(0, 1, size=(20, 3))
+    model = hw.MULTIPLICATIVE if multiplicative else hw.ADDITIVE
+    sse = hw.run(y, 7, params[:, 0], params[:, 1], params[:, 2], model=model)[0]
+    for k, (a, b, g) in enumerate(params):
+        expected, L, B, S = _scalar_components(list(y), 7, a, b, g, multiplicative)
+        assert sse[k] == pytest.approx(expected, rel=1e-12)
+    a, b, g = params[0]
+    _, level, trend, ring, _ = hw.run(y, 7, a, b, g, model=model)
+    expected, L, B, S = _scalar_components(list(y), 7, a, b, g, multiplicative)
+    n = len(y)
+    got = hw.forecast(level[0], trend[0], ring[0], n, 7, 10, model)
+    want = [((L[n - 7] + h * B[n - 7]) * S[n - 7 + (h - 1) % 7]) if multiplicative
+            else (L[n - 7] + h * B[n - 7] + S[n - 7 + (h - 1) % 7]) for h in range(1, 11)]
+    assert np.allclose(got, want, rtol=1e-12)
