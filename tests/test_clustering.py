@@ -97,3 +97,17 @@ def test_multi_seed_sets(spark, small_dir):
     seeds = clustering.seed_centroids(jobs.read_table(spark, small_dir, "cluster_seeds"), 4)
     first = {r.cluster_id: r.size for r in clustering.one_step(clustering.points(jobs.typed(spark, small_dir)), seeds).collect()}
     assert first[2] == 0
+
+
+def test_multi_seed_fit_equals_single_fit(spark, small_dir):
+    multi = sorted(
+        (r.cluster_id, r.latitude, r.longitude, r.size, r.rounds)
+        for r in jobs.kmeans_multi_seed_fit(spark, small_dir).collect() if r.seed_set == 1
+    )
+    single = sorted(
+        (r.cluster_id, r.latitude, r.longitude, r.size, r.rounds)
+        for r in jobs.location_clustering(spark, small_dir).collect()
+    )
+    assert [m[0] for m in multi] == [s[0] for s in single]
+    assert [m[3:] for m in multi] == [s[3:] for s in single]
+    assert np.allclose([m[1:3] for m in multi], [s[1:3] for s in single], atol=1e-12)
