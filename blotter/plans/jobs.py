@@ -62,6 +62,11 @@ def incident_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def export_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: accepted and rejected lines, late lines and the largest lag."""
+    return lines_src.export_lateness(incident_lines(spark, data_dir))
+
+
 def export_header(spark: SparkSession, data_dir: str) -> list[str]:
     """Column names from the export files' first lines, read from the raw scan."""
     return lines_src.header_names(read_table(spark, data_dir, INCIDENT_LINES))

@@ -321,3 +321,20 @@ SELECT CAST(row_number() OVER (ORDER BY score, row_id) AS INTEGER) AS rank, row_
   offense_code_group, occurred_on_date, street, lat, long, score
 FROM ({_SEARCH_SCORED}) WHERE score < 5 ORDER BY score, row_id LIMIT 10
 """
+
+EXPORT_LATENESS_REPORT_SQL = f"""
+WITH c AS (
+  SELECT *, make_date(CAST(regexp_extract(file_name, '_([0-9]{{4}})_([0-9]{{2}})[.]csv$', 1) AS INTEGER),
+                      CAST(regexp_extract(file_name, '_([0-9]{{4}})_([0-9]{{2}})[.]csv$', 2) AS INTEGER), 1)
+           AS export_month,
+         CAST(ts AS DATE) AS occurred_on
+  FROM ({CLASSIFIED_LINES_SQL})
+)
+SELECT file_name, export_month, count(*) AS data_lines,
+  count(*) FILTER (WHERE reason IS NULL) AS accepted,
+  count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+  count(*) FILTER (WHERE reason IS NULL AND occurred_on < export_month) AS late,
+  CAST(max(CASE WHEN reason IS NULL THEN date_diff('month', date_trunc('month', occurred_on), export_month) END)
+       AS INTEGER) AS max_lag_months
+FROM c GROUP BY file_name, export_month
+"""

@@ -235,3 +235,30 @@ def ingest_path_difference(lines: DataFrame, header: list[str] | None = None) ->
             F.when(F.col("in_csv"), F.lit("csv_only")).otherwise(F.lit("split_only")).alias("side"),
         )
     )
+
+
+# Export file names end in the export month: ``<feed>_YYYY_MM.csv``.
+_EXPORT_MONTH = r"_([0-9]{4})_([0-9]{2})\.csv$"
+
+
+def export_lateness(lines: DataFrame) -> DataFrame:
+    """Per export file: data lines, accepted and rejected lines, and lateness.
+
+    ``export_month`` is the first day of the month in the file name. A late
+    line is an accepted line that occurred before that month; ``max_lag_months``
+    is the largest number of whole months between an accepted line's month
+    and the export month. One grouped aggregate, combined map-side.
+    """
+    year = F.regexp_extract(F.col("file_name"), _EXPORT_MONTH, 1)
+    month = F.regexp_extract(F.col("file_name"), _EXPORT_MONTH, 2)
+    export_month = F.when(year != F.lit(""), F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
+    classified = classify_lines(lines).withColumn("export_month", export_month)
+    accepted = F.col("reason").isNull()
+    lag = F.months_between(F.col("export_month"), F.trunc("occurred_on", "month")).cast("int")
+    return classified.groupBy("file_name", "export_month").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count(F.when(accepted, 1)).alias("accepted"),
+        F.count(F.when(~accepted, 1)).alias("rejected"),
+        F.count(F.when(accepted & (F.col("occurred_on") < F.col("export_month")), 1)).alias("late"),
+        F.max(F.when(accepted, lag)).alias("max_lag_months"),
+    )

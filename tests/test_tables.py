@@ -46,6 +46,7 @@ REFERENCE = {
     "concept_filter_export": ref.CONCEPT_FILTER_EXPORT_SQL,
     "incident_merge_upsert": ref.INCIDENT_MERGE_UPSERT_SQL,
     "incident_search": ref.INCIDENT_SEARCH_SQL,
+    "export_lateness_report": ref.EXPORT_LATENESS_REPORT_SQL,
 }
 
 
