@@ -387,6 +387,18 @@ def kmeans_multi_seed_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.results_frame(spark, clustering.fit(_points(spark, data_dir), models))
 
 
+def cluster_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points per final location cluster and month, with the cluster's share of that month."""
+    final = clustering.centroids_of(_fit_location_clusters(spark, data_dir), DEFAULT_SEED_SET)
+    assigned = clustering.assign(_points(spark, data_dir), final)
+    counts = assigned.groupBy(
+        F.col("cluster_id").cast("int").alias("cluster_id"),
+        F.trunc("occurred_on", "month").alias("month_start"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    month_total = F.sum("n").over(Window.partitionBy("month_start"))
+    return counts.withColumn("share_of_month", F.col("n") / month_total)
+
+
 def cluster_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offense groups per final location cluster, with their share."""
     final = clustering.centroids_of(_fit_location_clusters(spark, data_dir), DEFAULT_SEED_SET)

@@ -111,3 +111,18 @@ def test_multi_seed_fit_equals_single_fit(spark, small_dir):
     assert [m[0] for m in multi] == [s[0] for s in single]
     assert [m[3:] for m in multi] == [s[3:] for s in single]
     assert np.allclose([m[1:3] for m in multi], [s[1:3] for s in single], atol=1e-12)
+
+
+def test_cluster_month_counts_sum_to_points(spark, small_dir):
+    rows = jobs.cluster_month_counts(spark, small_dir).collect()
+    n_points = clustering.points(jobs.typed(spark, small_dir)).count()
+    assert sum(r.n for r in rows) == n_points
+    by_month = {}
+    for r in rows:
+        by_month[r.month_start] = by_month.get(r.month_start, 0.0) + r.share_of_month
+    assert all(abs(v - 1.0) < 1e-9 for v in by_month.values())
+    sizes = {r.cluster_id: r.size for r in jobs.location_clustering(spark, small_dir).collect()}
+    per_cluster = {}
+    for r in rows:
+        per_cluster[r.cluster_id] = per_cluster.get(r.cluster_id, 0) + r.n
+    assert all(per_cluster.get(c, 0) == s for c, s in sizes.items())
