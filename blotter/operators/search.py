@@ -7,8 +7,9 @@ match, and a wrong date costs 1000. A search returns the ten best rows by
 (score, row_id).
 
 Scores use Spark's built-in ``levenshtein`` inside higher-order array
-functions, so no Python runs per row. A single search is one pass over the
-rows ending in a per-task top-k (``TakeOrderedAndProject``). A batch of
+functions, so no Python runs per row. A single search scores each distinct
+category and street once, broadcasts those small tables to the rows and ends
+in a per-task top-k (``TakeOrderedAndProject``). A batch of
 searches scores each distinct category and street once per request, joins
 the candidates back by equality, and keeps ten rows per request with a
 window that Spark limits inside each task before the shuffle.
@@ -36,6 +37,8 @@ DATE_MISMATCH_COST = 1000
 TOP_ROWS = 10
 # Requests scored together in one plan; larger batches are split.
 REQUESTS_PER_PLAN = 256
+# Most distinct field values scored once and broadcast to the rows.
+DISTINCT_VALUES_BROADCAST = 1_000_000
 
 
 def split_words(text: str | None) -> list[str]:
@@ -92,22 +95,49 @@ class SearchRequest:
     day: int = 0
 
 
+def value_scores(rows: DataFrame, column: str, phrase: str | None,
+                 limit: int = DISTINCT_VALUES_BROADCAST) -> DataFrame | None:
+    """``(value, score)`` for each distinct value of ``column``, below the cut-off.
+
+    The score depends only on the value, so it is computed once per distinct
+    value rather than once per row. Returns None when there are more than
+    ``limit`` distinct values, in which case scoring row by row costs the
+    same and needs no broadcast.
+    """
+    values = rows.select(column).distinct()
+    if values.count() > limit:
+        return None
+    score = phrase_score(F.col(column), phrase)
+    return values.select(F.col(column).alias(f"_{column}"), score.alias(f"_{column}_score")).where(
+        F.col(f"_{column}_score") < F.lit(SCORE_CUTOFF)
+    )
+
+
 def score_rows(rows: DataFrame, request: SearchRequest) -> DataFrame:
     """Extract rows with their score against ``request``, below the cut-off only.
 
     The date test runs first, so rows on other dates are dropped before any
-    edit distance is computed.
+    edit distance is computed. Category and street scores come from small
+    per-value tables broadcast to the rows, so each row costs two hash
+    lookups instead of its own edit distances.
     """
     date_ok = date_parts_match(
         F.col("occurred_on_date"), F.lit(request.year or 0), F.lit(request.month or 0),
         F.lit(request.day or 0),
     )
-    score = phrase_score(F.col("offense_code_group"), request.ty) + phrase_score(
-        F.col("street"), request.street
-    )
-    return rows.where(date_ok).withColumn("score", score.cast("int")).where(
-        F.col("score") < F.lit(SCORE_CUTOFF)
-    )
+    dated = rows.where(date_ok)
+    score = F.lit(0)
+    for column, phrase in (("offense_code_group", request.ty), ("street", request.street)):
+        if not split_words(phrase) or phrase == "":
+            continue
+        table = value_scores(dated, column, phrase)
+        if table is None:
+            score = score + phrase_score(F.col(column), phrase)
+        else:
+            dated = dated.join(F.broadcast(table), F.col(column) == F.col(f"_{column}"))
+            score = score + F.col(f"_{column}_score")
+    scored = dated.withColumn("score", score.cast("int")).where(F.col("score") < F.lit(SCORE_CUTOFF))
+    return scored.select(*rows.columns, "score")
 
 
 def search(rows: DataFrame, request: SearchRequest, top: int = TOP_ROWS) -> DataFrame:
@@ -119,9 +149,20 @@ def search(rows: DataFrame, request: SearchRequest, top: int = TOP_ROWS) -> Data
     )
 
 
-def fuzzy_scores(rows: DataFrame, phrase: str, column: str = "offense_code_group") -> DataFrame:
-    """Every row's score of ``column`` against ``phrase``."""
-    return rows.select("row_id", phrase_score(F.col(column), phrase).alias("score"))
+def fuzzy_scores(rows: DataFrame, phrase: str, column: str = "offense_code_group",
+                 limit: int = DISTINCT_VALUES_BROADCAST) -> DataFrame:
+    """Every row's score of ``column`` against ``phrase``.
+
+    Scored once per distinct value and broadcast back to the rows when the
+    values are few enough; row by row otherwise.
+    """
+    values = rows.select(column).distinct()
+    if values.count() > limit:
+        return rows.select("row_id", phrase_score(F.col(column), phrase).alias("score"))
+    table = values.select(F.col(column).alias("_value"), phrase_score(F.col(column), phrase).alias("score"))
+    return rows.join(F.broadcast(table), F.col(column).eqNullSafe(F.col("_value")), "left").select(
+        "row_id", "score"
+    )
 
 
 def date_filtered(rows: DataFrame, year: int = 0, month: int = 0, day: int = 0) -> DataFrame:
