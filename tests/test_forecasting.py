@@ -121,3 +121,46 @@ def test_vectorised_recurrence_equals_plain_loop(spark, small_dir, multiplicativ
     want = [((L[n - 7] + h * B[n - 7]) * S[n - 7 + (h - 1) % 7]) if multiplicative
             else (L[n - 7] + h * B[n - 7] + S[n - 7 + (h - 1) % 7]) for h in range(1, 11)]
     assert np.allclose(got, want, rtol=1e-12)
+
+
+def _start_state_by_hand(y, p, multiplicative=False):
+    """The start state written out from its description, with plain loops."""
+    head = [float(v) for v in y[: 2 * p]]
+    h = p // 2
+    m = {}
+    for t in range(h, 2 * p - h):
+        if p % 2:
+            m[t] = sum(head[t - h:t + h + 1]) / p
+        else:
+            m[t] = (0.5 * head[t - h] + sum(head[t - h + 1:t + h]) + 0.5 * head[t + h]) / p
+    ts = sorted(m)
+    xs = list(range(1, len(ts) + 1))
+    ms = [m[t] for t in ts]
+    xbar, mbar = sum(xs) / len(xs), sum(ms) / len(ms)
+    slope = sum((x - xbar) * (v - mbar) for x, v in zip(xs, ms)) / sum((x - xbar) ** 2 for x in xs)
+    level = mbar - slope * xbar
+    r = []
+    for i in range(2 * p):
+        if i in m and m[i] != 0:
+            r.append(head[i] / m[i] if multiplicative else head[i] - m[i])
+        else:
+            r.append(0.0)
+    s = []
+    for j in range(p):
+        a, b = r[j], r[j + p]
+        s.append(a + b if a == 0 or b == 0 else (a + b) / 2)
+    centre = sum(s) / p
+    return level, slope, [v / centre if multiplicative else v - centre for v in s]
+
+
+@pytest.mark.parametrize("p", [7, 4])
+@pytest.mark.parametrize("multiplicative", [False, True])
+def test_start_state_matches_description(p, multiplicative):
+    rng = np.random.default_rng(p)
+    y = rng.poisson(6, size=5 * p).astype(float) + 1
+    y[2] = 0 if not multiplicative else y[2]
+    level, trend, season = hw.initial_state(y, p, hw.MULTIPLICATIVE if multiplicative else hw.ADDITIVE)
+    want_level, want_trend, want_season = _start_state_by_hand(y, p, multiplicative)
+    assert level == pytest.approx(want_level, rel=1e-12, abs=1e-12)
+    assert trend == pytest.approx(want_trend, rel=1e-12, abs=1e-12)
+    assert np.allclose(season, want_season, rtol=1e-12, atol=1e-12)
