@@ -95,47 +95,53 @@ class SearchRequest:
     day: int = 0
 
 
-def value_scores(rows: DataFrame, column: str, phrase: str | None,
-                 limit: int = DISTINCT_VALUES_BROADCAST) -> DataFrame | None:
-    """``(value, score)`` for each distinct value of ``column``, below the cut-off.
-
-    The score depends only on the value, so it is computed once per distinct
-    value rather than once per row. Returns None when there are more than
-    ``limit`` distinct values, in which case scoring row by row costs the
-    same and needs no broadcast.
+def _few_distinct(rows: DataFrame, columns: Sequence[str], limit: int) -> dict[str, bool]:
+    """Whether each column has at most ``limit`` distinct values, in one pass.
+
+    Uses approximate distinct counts (5% error) against a bound with a 10%
+    margin, which is all a broadcast size guard needs.
     """
-    values = rows.select(column).distinct()
-    if values.count() > limit:
-        return None
+    if not columns:
+        return {}
+    counts = rows.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in columns]).collect()[0]
+    return {c: counts[c] * 1.1 <= limit for c in columns}
+
+
+def _value_scores(rows: DataFrame, column: str, phrase: str) -> DataFrame:
+    """``(value, score)`` for each distinct value of ``column``, below the cut-off."""
     score = phrase_score(F.col(column), phrase)
-    return values.select(F.col(column).alias(f"_{column}"), score.alias(f"_{column}_score")).where(
-        F.col(f"_{column}_score") < F.lit(SCORE_CUTOFF)
-    )
+    return rows.select(column).distinct().select(
+        F.col(column).alias(f"_{column}"), score.alias(f"_{column}_score")
+    ).where(F.col(f"_{column}_score") < F.lit(SCORE_CUTOFF))
 
 
-def score_rows(rows: DataFrame, request: SearchRequest) -> DataFrame:
+def score_rows(rows: DataFrame, request: SearchRequest,
+               limit: int = DISTINCT_VALUES_BROADCAST) -> DataFrame:
     """Extract rows with their score against ``request``, below the cut-off only.
 
     The date test runs first, so rows on other dates are dropped before any
-    edit distance is computed. Category and street scores come from small
-    per-value tables broadcast to the rows, so each row costs two hash
-    lookups instead of its own edit distances.
+    edit distance is computed. A score depends only on the field's value, so
+    category and street are scored once per distinct value and those small
+    tables are broadcast to the rows: each row costs hash lookups instead of
+    its own edit distances. A field with too many distinct values for a
+    broadcast is scored row by row, which then costs the same.
     """
     date_ok = date_parts_match(
         F.col("occurred_on_date"), F.lit(request.year or 0), F.lit(request.month or 0),
         F.lit(request.day or 0),
     )
     dated = rows.where(date_ok)
+    wanted = [(c, p) for c, p in (("offense_code_group", request.ty), ("street", request.street))
+              if p is not None and p != "" and split_words(p)]
+    few = _few_distinct(dated, [c for c, _ in wanted], limit)
     score = F.lit(0)
-    for column, phrase in (("offense_code_group", request.ty), ("street", request.street)):
-        if not split_words(phrase) or phrase == "":
-            continue
-        table = value_scores(dated, column, phrase)
-        if table is None:
-            score = score + phrase_score(F.col(column), phrase)
-        else:
+    for column, phrase in wanted:
+        if few[column]:
+            table = _value_scores(dated, column, phrase)
             dated = dated.join(F.broadcast(table), F.col(column) == F.col(f"_{column}"))
             score = score + F.col(f"_{column}_score")
+        else:
+            score = score + phrase_score(F.col(column), phrase)
     scored = dated.withColumn("score", score.cast("int")).where(F.col("score") < F.lit(SCORE_CUTOFF))
     return scored.select(*rows.columns, "score")
 
@@ -156,9 +162,9 @@ def fuzzy_scores(rows: DataFrame, phrase: str, column: str = "offense_code_group
     Scored once per distinct value and broadcast back to the rows when the
     values are few enough; row by row otherwise.
     """
-    values = rows.select(column).distinct()
-    if values.count() > limit:
+    if not _few_distinct(rows, [column], limit)[column]:
         return rows.select("row_id", phrase_score(F.col(column), phrase).alias("score"))
+    values = rows.select(column).distinct()
     table = values.select(F.col(column).alias("_value"), phrase_score(F.col(column), phrase).alias("score"))
     return rows.join(F.broadcast(table), F.col(column).eqNullSafe(F.col("_value")), "left").select(
         "row_id", "score"
