@@ -136,10 +136,13 @@ def _fit_one(cached: DataFrame, model: int, seeds: Centroids, eta: float,
         moved = _move(current, stats)
         rounds += 1
         shift = _max_shift2(current, moved)
+        unchanged = moved == current
         current = moved
         if shift <= eta or rounds >= max_rounds:
             break
-    final = _round_stats(cached, current)
+    # Unmoved centroids give the same assignment, so the last round's
+    # statistics are already those of the final centroids.
+    final = stats if unchanged else _round_stats(cached, current)
     results = []
     for cid, cx, cy in current:
         size, _, _, sse = final.get(cid, (0, None, None, 0.0))

@@ -1,0 +1 @@
+"""Readers of the raw tables and writers of results."""

@@ -1,0 +1 @@
+"""Continuous versions of the ingest, counting and concept filter jobs."""
