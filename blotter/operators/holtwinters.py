@@ -42,31 +42,32 @@ def _check_model(model: str) -> bool:
     return kind == MULTIPLICATIVE
 
 
-def centred_kernel(period: int) -> np.ndarray:
-    """Weights of the centred moving average for ``period``."""
-    if period % 2:
-        return np.full(period, 1.0 / period)
-    kernel = np.full(period + 1, 1.0 / period)
-    kernel[0] = kernel[-1] = 0.5 / period
-    return kernel
+def centred_means(values: np.ndarray, period: int) -> np.ndarray:
+    """Centred moving averages of ``values`` over full windows only.
 
-
-def slide(values: np.ndarray, kernel: np.ndarray) -> np.ndarray:
-    """Full-frame weighted sums ``out[j] = sum(kernel[i] * values[j+i])``."""
-    k = len(kernel)
-    out = np.zeros(len(values) - k + 1)
-    for i, w in enumerate(kernel):
-        out += w * values[i:i + len(out)]
-    return out
+    Odd periods: the mean of ``period`` values. Even periods: ``period + 1``
+    values with half weight at both ends, divided by ``period``. Each window
+    is summed first and divided once, so integer counts give exact averages
+    and an exactly zero residual stays zero.
+    """
+    values = np.asarray(values, dtype=float)
+    h = period // 2
+    out = []
+    for t in range(h, len(values) - h):
+        if period % 2:
+            total = values[t - h:t + h + 1].sum()
+        else:
+            total = 0.5 * values[t - h] + values[t - h + 1:t + h].sum() + 0.5 * values[t + h]
+        out.append(total / period)
+    return np.array(out)
 
 
 def initial_state(y: np.ndarray, period: int, model: str = ADDITIVE):
     """(level, trend, season[period]) from the first two periods of ``y``."""
     multiplicative = _check_model(model)
     head = np.asarray(y[: 2 * period], dtype=float)
-    kernel = centred_kernel(period)
-    trend_line = slide(head, kernel)
-    half = (len(kernel) - 1) // 2
+    trend_line = centred_means(head, period)
+    half = period // 2
     aligned = np.zeros(2 * period)
     aligned[half:half + len(trend_line)] = trend_line
     known = aligned != 0

@@ -338,3 +338,67 @@ SELECT file_name, export_month, count(*) AS data_lines,
        AS INTEGER) AS max_lag_months
 FROM c GROUP BY file_name, export_month
 """
+
+# Additive Holt-Winters with a weekly season (p = 7) at alpha 0.3, beta 0.1,
+# gamma 0.1: one-step squared error per district series, zero-filled daily.
+HW_SSE_SQL = f"""
+WITH RECURSIVE
+counts AS (SELECT district, occurred_on, count(*) AS n FROM ({TYPED_INCIDENTS_SQL}) GROUP BY ALL),
+bounds AS (SELECT district, min(occurred_on) AS lo, max(occurred_on) AS hi FROM counts GROUP BY district),
+days AS (
+  SELECT district, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS occurred_on FROM bounds
+),
+series AS (
+  SELECT d.district, CAST(coalesce(c.n, 0) AS DOUBLE) AS y,
+    CAST(row_number() OVER (PARTITION BY d.district ORDER BY d.occurred_on) - 1 AS INTEGER) AS t
+  FROM days d LEFT JOIN counts c
+    ON d.district IS NOT DISTINCT FROM c.district AND d.occurred_on = c.occurred_on
+),
+lengths AS (SELECT district, count(*) AS n FROM series GROUP BY district),
+head AS (
+  SELECT s.district, t, y,
+    CASE WHEN t BETWEEN 3 AND 10
+         THEN sum(y) OVER (PARTITION BY s.district ORDER BY t ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) / 7e0
+    END AS m
+  FROM series s JOIN lengths l ON s.district IS NOT DISTINCT FROM l.district
+  WHERE l.n >= 14 AND t < 14
+),
+line AS (
+  SELECT district, regr_intercept(m, t - 2) AS level0, regr_slope(m, t - 2) AS trend0
+  FROM head WHERE m IS NOT NULL GROUP BY district
+),
+resid AS (
+  SELECT district, t, CASE WHEN m IS NOT NULL AND m <> 0 THEN y - m ELSE 0e0 END AS r FROM head
+),
+phase AS (
+  SELECT a.district, a.t AS j,
+    CASE WHEN a.r = 0 OR b.r = 0 THEN a.r + b.r ELSE (a.r + b.r) / 2 END AS s
+  FROM resid a JOIN resid b ON a.district IS NOT DISTINCT FROM b.district AND b.t = a.t + 7
+  WHERE a.t < 7
+),
+season0 AS (
+  SELECT district, list(s - avg_s ORDER BY j) AS season
+  FROM (SELECT *, avg(s) OVER (PARTITION BY district) AS avg_s FROM phase) GROUP BY district
+),
+run AS (
+  SELECT l.district, 0 AS i, l.level0 AS lv, l.trend0 AS tr, s.season AS ring, 0e0 AS sse
+  FROM line l JOIN season0 s ON l.district IS NOT DISTINCT FROM s.district
+  UNION ALL
+  SELECT r.district, r.i + 1,
+    0.3e0 * (x.y - r.ring[r.i % 7 + 1]) + 0.7e0 * (r.lv + r.tr),
+    0.1e0 * ((0.3e0 * (x.y - r.ring[r.i % 7 + 1]) + 0.7e0 * (r.lv + r.tr)) - r.lv) + 0.9e0 * r.tr,
+    list_transform(range(7), lambda k: CASE WHEN k = r.i % 7
+      THEN 0.1e0 * (x.y - (0.3e0 * (x.y - r.ring[r.i % 7 + 1]) + 0.7e0 * (r.lv + r.tr)))
+           + 0.9e0 * r.ring[r.i % 7 + 1]
+      ELSE r.ring[k + 1] END),
+    r.sse + (x.y - (r.lv + r.tr + r.ring[r.i % 7 + 1])) * (x.y - (r.lv + r.tr + r.ring[r.i % 7 + 1]))
+  FROM run r JOIN series x ON x.district IS NOT DISTINCT FROM r.district AND x.t = r.i + 7
+),
+final AS (
+  SELECT district, max_by(sse, i) AS sse FROM run GROUP BY district
+)
+SELECT l.district, CAST(l.n AS INTEGER) AS n,
+  CASE WHEN l.n >= 14 THEN f.sse END AS sse,
+  CASE WHEN l.n >= 14 THEN 'ok' ELSE 'too_short' END AS status
+FROM lengths l LEFT JOIN final f ON l.district IS NOT DISTINCT FROM f.district
+"""

@@ -164,3 +164,13 @@ def test_start_state_matches_description(p, multiplicative):
     assert level == pytest.approx(want_level, rel=1e-12, abs=1e-12)
     assert trend == pytest.approx(want_trend, rel=1e-12, abs=1e-12)
     assert np.allclose(season, want_season, rtol=1e-12, atol=1e-12)
+
+
+def test_exact_mean_keeps_zero_residual():
+    # Seven counts summing to 7: the centred mean is exactly 1, so a count of 1
+    # there leaves a residual of exactly 0, which the phase rule treats as missing.
+    y = np.array([2, 1, 1, 1, 1, 1, 0, 0, 0, 0, 3, 4, 1, 2], dtype=float)
+    _, _, season = hw.initial_state(y, 7)
+    _, _, want = _start_state_by_hand(list(y), 7)
+    assert np.allclose(season, want, rtol=0, atol=1e-15)
+    assert season[0] == pytest.approx(-0.5510204081632654)

@@ -47,6 +47,7 @@ REFERENCE = {
     "incident_merge_upsert": ref.INCIDENT_MERGE_UPSERT_SQL,
     "incident_search": ref.INCIDENT_SEARCH_SQL,
     "export_lateness_report": ref.EXPORT_LATENESS_REPORT_SQL,
+    "hw_sse": ref.HW_SSE_SQL,
 }
 
 
@@ -56,7 +57,7 @@ def test_job_matches_reference_sql(spark, small_dir, name):
     assert not only_spark and not only_sql, (only_spark, only_sql)
 
 
-@pytest.mark.parametrize("name", ["incident_ingest", "token_counts", "kmeans_step", "fuzzy_score"])
+@pytest.mark.parametrize("name", ["incident_ingest", "token_counts", "kmeans_step", "fuzzy_score", "hw_sse"])
 def test_job_matches_reference_sql_medium(spark, medium_dir, name):
     only_spark, only_sql = differences(getattr(jobs, name)(spark, medium_dir), medium_dir, REFERENCE[name])
     assert not only_spark and not only_sql, (only_spark, only_sql)
