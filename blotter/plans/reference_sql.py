@@ -340,8 +340,11 @@ FROM c GROUP BY file_name, export_month
 """
 
 # Additive Holt-Winters with a weekly season (p = 7) at alpha 0.3, beta 0.1,
-# gamma 0.1: one-step squared error per district series, zero-filled daily.
-HW_SSE_SQL = f"""
+# gamma 0.1, per district series with days zero-filled. ``run`` holds the
+# state after each step i: level lv = L[i], trend tr = B[i], the season ring
+# (slot j % 7 holds S[j]), the fitted value and observation of t = i + 6,
+# and the running squared error.
+_HW_ADDITIVE_RUN = f"""
 WITH RECURSIVE
 counts AS (SELECT district, occurred_on, count(*) AS n FROM ({TYPED_INCIDENTS_SQL}) GROUP BY ALL),
 bounds AS (SELECT district, min(occurred_on) AS lo, max(occurred_on) AS hi FROM counts GROUP BY district),
@@ -349,12 +352,12 @@ days AS (
   SELECT district, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS occurred_on FROM bounds
 ),
 series AS (
-  SELECT d.district, CAST(coalesce(c.n, 0) AS DOUBLE) AS y,
+  SELECT d.district, d.occurred_on, CAST(coalesce(c.n, 0) AS DOUBLE) AS y,
     CAST(row_number() OVER (PARTITION BY d.district ORDER BY d.occurred_on) - 1 AS INTEGER) AS t
   FROM days d LEFT JOIN counts c
     ON d.district IS NOT DISTINCT FROM c.district AND d.occurred_on = c.occurred_on
 ),
-lengths AS (SELECT district, count(*) AS n FROM series GROUP BY district),
+lengths AS (SELECT district, count(*) AS n, max(occurred_on) AS last_day FROM series GROUP BY district),
 head AS (
   SELECT s.district, t, y,
     CASE WHEN t BETWEEN 3 AND 10
@@ -381,7 +384,8 @@ season0 AS (
   FROM (SELECT *, avg(s) OVER (PARTITION BY district) AS avg_s FROM phase) GROUP BY district
 ),
 run AS (
-  SELECT l.district, 0 AS i, l.level0 AS lv, l.trend0 AS tr, s.season AS ring, 0e0 AS sse
+  SELECT l.district, 0 AS i, l.level0 AS lv, l.trend0 AS tr, s.season AS ring, 0e0 AS sse,
+    CAST(NULL AS DOUBLE) AS fit, CAST(NULL AS DOUBLE) AS obs
   FROM line l JOIN season0 s ON l.district IS NOT DISTINCT FROM s.district
   UNION ALL
   SELECT r.district, r.i + 1,
@@ -391,14 +395,34 @@ run AS (
       THEN 0.1e0 * (x.y - (0.3e0 * (x.y - r.ring[r.i % 7 + 1]) + 0.7e0 * (r.lv + r.tr)))
            + 0.9e0 * r.ring[r.i % 7 + 1]
       ELSE r.ring[k + 1] END),
-    r.sse + (x.y - (r.lv + r.tr + r.ring[r.i % 7 + 1])) * (x.y - (r.lv + r.tr + r.ring[r.i % 7 + 1]))
+    r.sse + (x.y - (r.lv + r.tr + r.ring[r.i % 7 + 1])) * (x.y - (r.lv + r.tr + r.ring[r.i % 7 + 1])),
+    r.lv + r.tr + r.ring[r.i % 7 + 1],
+    x.y
   FROM run r JOIN series x ON x.district IS NOT DISTINCT FROM r.district AND x.t = r.i + 7
-),
-final AS (
-  SELECT district, max_by(sse, i) AS sse FROM run GROUP BY district
 )
+"""
+
+HW_SSE_SQL = _HW_ADDITIVE_RUN + """
+, final AS (SELECT district, max_by(sse, i) AS sse FROM run GROUP BY district)
 SELECT l.district, CAST(l.n AS INTEGER) AS n,
   CASE WHEN l.n >= 14 THEN f.sse END AS sse,
   CASE WHEN l.n >= 14 THEN 'ok' ELSE 'too_short' END AS status
 FROM lengths l LEFT JOIN final f ON l.district IS NOT DISTINCT FROM f.district
 """
+
+HW_COMPONENTS_ADDITIVE_SQL = _HW_ADDITIVE_RUN + """
+SELECT r.district, CAST(r.i + 6 AS INTEGER) AS t, s.occurred_on, r.obs AS y, r.fit AS fitted,
+  r.lv AS level, r.tr AS trend, r.ring[(r.i + 6) % 7 + 1] AS season
+FROM run r JOIN series s ON s.district IS NOT DISTINCT FROM r.district AND s.t = r.i + 6
+WHERE r.i >= 1
+"""
+
+HW_FORECAST_SQL = _HW_ADDITIVE_RUN + """
+, final AS (
+  SELECT district, max_by(lv, i) AS lv, max_by(tr, i) AS tr, max_by(ring, i) AS ring FROM run GROUP BY district
+)
+SELECT f.district, CAST(h AS INTEGER) AS h, CAST(l.last_day + CAST(h AS INTEGER) AS DATE) AS forecast_on,
+  f.lv + h * f.tr + f.ring[CAST((l.n - 7 + (h - 1) % 7) % 7 AS INTEGER) + 1] AS forecast
+FROM final f JOIN lengths l ON f.district IS NOT DISTINCT FROM l.district,
+  range(1, 29) AS hs(h)
+"""

@@ -48,6 +48,8 @@ REFERENCE = {
     "incident_search": ref.INCIDENT_SEARCH_SQL,
     "export_lateness_report": ref.EXPORT_LATENESS_REPORT_SQL,
     "hw_sse": ref.HW_SSE_SQL,
+    "hw_components_additive": ref.HW_COMPONENTS_ADDITIVE_SQL,
+    "hw_forecast": ref.HW_FORECAST_SQL,
 }
 
 
