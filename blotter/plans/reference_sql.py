@@ -426,3 +426,8 @@ SELECT f.district, CAST(h AS INTEGER) AS h, CAST(l.last_day + CAST(h AS INTEGER)
 FROM final f JOIN lengths l ON f.district IS NOT DISTINCT FROM l.district,
   range(1, 29) AS hs(h)
 """
+
+HW_INITIAL_STATE_SQL = _HW_ADDITIVE_RUN + """
+SELECT l.district, CAST(j AS INTEGER) AS phase, l.level0 AS level, l.trend0 AS trend, s.season[j + 1] AS season
+FROM line l JOIN season0 s ON l.district IS NOT DISTINCT FROM s.district, range(0, 7) AS js(j)
+"""

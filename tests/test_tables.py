@@ -50,6 +50,7 @@ REFERENCE = {
     "hw_sse": ref.HW_SSE_SQL,
     "hw_components_additive": ref.HW_COMPONENTS_ADDITIVE_SQL,
     "hw_forecast": ref.HW_FORECAST_SQL,
+    "hw_initial_state": ref.HW_INITIAL_STATE_SQL,
 }
 
 
