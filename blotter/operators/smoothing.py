@@ -72,7 +72,8 @@ def centred_moving_average(period: int, keys: Sequence[str] = (), date: str = "o
         return F.when(full, F.sum("y").over(frame) / F.lit(float(period)))
     inner = w.rowsBetween(-(h - 1), h - 1)
     ends = F.lag("y", h).over(w) + F.lead("y", h).over(w)
+    # Sum first, divide once: exact for whole counts.
     return F.when(
         ends.isNotNull(),
-        F.sum("y").over(inner) / F.lit(float(period)) + F.lit(0.5 / period) * ends,
+        (F.lit(0.5) * ends + F.sum("y").over(inner)) / F.lit(float(period)),
     )
