@@ -339,13 +339,22 @@ SELECT file_name, export_month, count(*) AS data_lines,
 FROM c GROUP BY file_name, export_month
 """
 
-# Additive Holt-Winters with a weekly season (p = 7) at alpha 0.3, beta 0.1,
-# gamma 0.1, per district series with days zero-filled. ``run`` holds the
-# state after each step i: level lv = L[i], trend tr = B[i], the season ring
-# (slot j % 7 holds S[j]), the fitted value and observation of t = i + 6,
-# and the running squared error.
-_HW_ADDITIVE_RUN = f"""
-WITH RECURSIVE
+def _holt_winters_run(multiplicative: bool, fill: bool) -> str:
+    """Holt-Winters with a weekly season (p = 7) at alpha 0.3, beta 0.1, gamma 0.1.
+
+    Per district series, days zero-filled when ``fill``, else observed days
+    only. ``run`` holds the state after each step i: level lv = L[i], trend
+    tr = B[i], the season ring (slot j % 7 holds S[j]), the fitted value and
+    observation of t = i + 6, and the running squared error.
+    """
+    def op(a: str, b: str) -> str:
+        return f"(({a}) / ({b}))" if multiplicative else f"(({a}) - ({b}))"
+
+    s_now = "r.ring[r.i % 7 + 1]"
+    new_level = f"0.3e0 * {op('x.y', s_now)} + 0.7e0 * (r.lv + r.tr)"
+    fitted = f"(r.lv + r.tr) * {s_now}" if multiplicative else f"r.lv + r.tr + {s_now}"
+    if fill:
+        series = f"""
 counts AS (SELECT district, occurred_on, count(*) AS n FROM ({TYPED_INCIDENTS_SQL}) GROUP BY ALL),
 bounds AS (SELECT district, min(occurred_on) AS lo, max(occurred_on) AS hi FROM counts GROUP BY district),
 days AS (
@@ -356,7 +365,18 @@ series AS (
     CAST(row_number() OVER (PARTITION BY d.district ORDER BY d.occurred_on) - 1 AS INTEGER) AS t
   FROM days d LEFT JOIN counts c
     ON d.district IS NOT DISTINCT FROM c.district AND d.occurred_on = c.occurred_on
-),
+),"""
+    else:
+        series = f"""
+counts AS (SELECT district, occurred_on, count(*) AS n FROM ({TYPED_INCIDENTS_SQL}) GROUP BY ALL),
+series AS (
+  SELECT district, occurred_on, CAST(n AS DOUBLE) AS y,
+    CAST(row_number() OVER (PARTITION BY district ORDER BY occurred_on) - 1 AS INTEGER) AS t
+  FROM counts
+),"""
+    centre = "s / avg_s" if multiplicative else "s - avg_s"
+    return f"""
+WITH RECURSIVE{series}
 lengths AS (SELECT district, count(*) AS n, max(occurred_on) AS last_day FROM series GROUP BY district),
 head AS (
   SELECT s.district, t, y,
@@ -371,7 +391,7 @@ line AS (
   FROM head WHERE m IS NOT NULL GROUP BY district
 ),
 resid AS (
-  SELECT district, t, CASE WHEN m IS NOT NULL AND m <> 0 THEN y - m ELSE 0e0 END AS r FROM head
+  SELECT district, t, CASE WHEN m IS NOT NULL AND m <> 0 THEN {op('y', 'm')} ELSE 0e0 END AS r FROM head
 ),
 phase AS (
   SELECT a.district, a.t AS j,
@@ -380,7 +400,7 @@ phase AS (
   WHERE a.t < 7
 ),
 season0 AS (
-  SELECT district, list(s - avg_s ORDER BY j) AS season
+  SELECT district, list({centre} ORDER BY j) AS season
   FROM (SELECT *, avg(s) OVER (PARTITION BY district) AS avg_s FROM phase) GROUP BY district
 ),
 run AS (
@@ -389,19 +409,21 @@ run AS (
   FROM line l JOIN season0 s ON l.district IS NOT DISTINCT FROM s.district
   UNION ALL
   SELECT r.district, r.i + 1,
-    0.3e0 * (x.y - r.ring[r.i % 7 + 1]) + 0.7e0 * (r.lv + r.tr),
-    0.1e0 * ((0.3e0 * (x.y - r.ring[r.i % 7 + 1]) + 0.7e0 * (r.lv + r.tr)) - r.lv) + 0.9e0 * r.tr,
+    {new_level},
+    0.1e0 * (({new_level}) - r.lv) + 0.9e0 * r.tr,
     list_transform(range(7), lambda k: CASE WHEN k = r.i % 7
-      THEN 0.1e0 * (x.y - (0.3e0 * (x.y - r.ring[r.i % 7 + 1]) + 0.7e0 * (r.lv + r.tr)))
-           + 0.9e0 * r.ring[r.i % 7 + 1]
+      THEN 0.1e0 * {op('x.y', new_level)} + 0.9e0 * {s_now}
       ELSE r.ring[k + 1] END),
-    r.sse + (x.y - (r.lv + r.tr + r.ring[r.i % 7 + 1])) * (x.y - (r.lv + r.tr + r.ring[r.i % 7 + 1])),
-    r.lv + r.tr + r.ring[r.i % 7 + 1],
+    r.sse + (x.y - ({fitted})) * (x.y - ({fitted})),
+    {fitted},
     x.y
   FROM run r JOIN series x ON x.district IS NOT DISTINCT FROM r.district AND x.t = r.i + 7
 )
 """
 
+
+_HW_ADDITIVE_RUN = _holt_winters_run(multiplicative=False, fill=True)
+
 HW_SSE_SQL = _HW_ADDITIVE_RUN + """
 , final AS (SELECT district, max_by(sse, i) AS sse FROM run GROUP BY district)
 SELECT l.district, CAST(l.n AS INTEGER) AS n,
@@ -431,3 +453,10 @@ HW_INITIAL_STATE_SQL = _HW_ADDITIVE_RUN + """
 SELECT l.district, CAST(j AS INTEGER) AS phase, l.level0 AS level, l.trend0 AS trend, s.season[j + 1] AS season
 FROM line l JOIN season0 s ON l.district IS NOT DISTINCT FROM s.district, range(0, 7) AS js(j)
 """
+
+HW_COMPONENTS_MULTIPLICATIVE_SQL = _holt_winters_run(multiplicative=True, fill=False) + """
+SELECT r.district, CAST(r.i + 6 AS INTEGER) AS t, s.occurred_on, r.obs AS y, r.fit AS fitted,
+  r.lv AS level, r.tr AS trend, r.ring[(r.i + 6) % 7 + 1] AS season
+FROM run r JOIN series s ON s.district IS NOT DISTINCT FROM r.district AND s.t = r.i + 6
+WHERE r.i >= 1
+"""

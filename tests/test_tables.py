@@ -51,6 +51,7 @@ REFERENCE = {
     "hw_components_additive": ref.HW_COMPONENTS_ADDITIVE_SQL,
     "hw_forecast": ref.HW_FORECAST_SQL,
     "hw_initial_state": ref.HW_INITIAL_STATE_SQL,
+    "hw_components_multiplicative": ref.HW_COMPONENTS_MULTIPLICATIVE_SQL,
 }
 
 
