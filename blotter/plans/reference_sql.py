@@ -460,3 +460,66 @@ SELECT r.district, CAST(r.i + 6 AS INTEGER) AS t, s.occurred_on, r.obs AS y, r.f
 FROM run r JOIN series s ON s.district IS NOT DISTINCT FROM r.district AND s.t = r.i + 6
 WHERE r.i >= 1
 """
+
+_CSV_HEADER_NAMES = [
+    "INCIDENT_NUMBER", "OFFENSE_CODE", "OFFENSE_CODE_GROUP", "OFFENSE_DESCRIPTION", "DISTRICT",
+    "REPORTING_AREA", "SHOOTING", "OCCURRED_ON_DATE", "YEAR", "MONTH", "DAY_OF_WEEK", "HOUR",
+    "UCR_PART", "STREET", "Lat", "Long", "Location",
+]
+
+# Quote-aware fields: a well-formed line is exactly its raw fields joined by commas.
+_CSV_FIELDS = """
+WITH f AS (
+  SELECT line_id, line,
+    regexp_extract_all(',' || line, ',("[^"]*(?:""[^"]*)*"|[^,"]*)', 1) AS raw
+  FROM incident_lines
+  WHERE line_no <> 1 AND line <> ''
+    AND line <> (SELECT min(line) FROM incident_lines WHERE line_no = 1)
+)
+SELECT line_id,
+  list_transform(raw, lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END)
+    AS fld
+FROM f WHERE array_to_string(raw, ',') = line AND len(raw) = 17
+"""
+
+INCIDENT_CSV_SCAN_SQL = (
+    "SELECT line_id, "
+    + ", ".join(f"nullif(fld[{i + 1}], '') AS \"{name}\"" for i, name in enumerate(_CSV_HEADER_NAMES))
+    + f" FROM ({_CSV_FIELDS})"
+)
+
+INCIDENT_CODE_JOIN_SQL = f"""
+WITH inc AS (
+  SELECT * FROM ({INCIDENT_CSV_SCAN_SQL})
+  QUALIFY row_number() OVER (PARTITION BY "INCIDENT_NUMBER" ORDER BY line_id) = 1
+),
+codes AS (SELECT code, min(name) AS name FROM offense_codes GROUP BY code)
+SELECT inc."INCIDENT_NUMBER", codes.name AS "NAME", inc."OFFENSE_CODE_GROUP", inc."DISTRICT", inc."Lat", inc."Long"
+FROM inc FULL OUTER JOIN codes ON inc."OFFENSE_CODE" = codes.code
+"""
+
+UNMATCHED_OFFENSE_CODES_SQL = f"""
+WITH used AS (
+  SELECT "OFFENSE_CODE" AS code, count(*) AS n FROM ({INCIDENT_CSV_SCAN_SQL})
+  WHERE "OFFENSE_CODE" IS NOT NULL GROUP BY 1
+),
+listed AS (SELECT code, count(*) AS n FROM offense_codes GROUP BY code)
+SELECT coalesce(u.code, l.code) AS code,
+  CASE WHEN l.code IS NULL THEN 'incidents_only' ELSE 'list_only' END AS side,
+  coalesce(u.n, l.n) AS n
+FROM used u FULL OUTER JOIN listed l ON u.code = l.code
+WHERE u.code IS NULL OR l.code IS NULL
+"""
+
+INGEST_PATH_DIFFERENCE_SQL = f"""
+WITH a AS (SELECT line_id FROM ({INCIDENT_CSV_SCAN_SQL})),
+b AS (SELECT line_id FROM ({TYPED_INCIDENTS_SQL}))
+SELECT line_id, 'csv_only' AS side FROM (SELECT line_id FROM a EXCEPT SELECT line_id FROM b)
+UNION ALL
+SELECT line_id, 'split_only' AS side FROM (SELECT line_id FROM b EXCEPT SELECT line_id FROM a)
+"""
+
+SORT_INCIDENTS_SQL = f"""
+SELECT * FROM ({TYPED_INCIDENTS_SQL})
+ORDER BY year NULLS FIRST, month NULLS FIRST, day NULLS FIRST, hour NULLS FIRST, line_id
+"""

@@ -52,6 +52,11 @@ REFERENCE = {
     "hw_forecast": ref.HW_FORECAST_SQL,
     "hw_initial_state": ref.HW_INITIAL_STATE_SQL,
     "hw_components_multiplicative": ref.HW_COMPONENTS_MULTIPLICATIVE_SQL,
+    "incident_csv_scan": ref.INCIDENT_CSV_SCAN_SQL,
+    "incident_code_join": ref.INCIDENT_CODE_JOIN_SQL,
+    "unmatched_offense_codes": ref.UNMATCHED_OFFENSE_CODES_SQL,
+    "ingest_path_difference": ref.INGEST_PATH_DIFFERENCE_SQL,
+    "sort_incidents": ref.SORT_INCIDENTS_SQL,
 }
 
 
