@@ -523,3 +523,29 @@ SORT_INCIDENTS_SQL = f"""
 SELECT * FROM ({TYPED_INCIDENTS_SQL})
 ORDER BY year NULLS FIRST, month NULLS FIRST, day NULLS FIRST, hour NULLS FIRST, line_id
 """
+
+DISTRICT_MONTH_COUNTS_SQL = f"""
+SELECT district, CAST(date_trunc('month', occurred_on) AS DATE) AS month_start, count(*) AS n
+FROM ({TYPED_INCIDENTS_SQL}) GROUP BY ALL
+"""
+
+PROFILE_JSON_EXPORT_SQL = f"""
+SELECT 'count_by_date' AS profile, count(*) AS n_rows FROM ({COUNT_BY_DATE_SQL})
+UNION ALL SELECT 'count_by_week', count(*) FROM ({COUNT_BY_WEEK_SQL})
+UNION ALL SELECT 'count_by_month', count(*) FROM ({COUNT_BY_MONTH_SQL})
+UNION ALL SELECT 'count_by_weekday', count(*) FROM ({COUNT_BY_WEEKDAY_SQL})
+UNION ALL SELECT 'count_by_hour', count(*) FROM ({COUNT_BY_HOUR_SQL})
+UNION ALL SELECT 'count_by_category', count(*) FROM ({COUNT_BY_CATEGORY_SQL})
+"""
+
+# The default search over the first 30 extract lines only.
+PREVIEW_SEARCH_SQL = "SELECT rank, row_id, offense_code_group, street, score FROM (" + INCIDENT_SEARCH_SQL.replace(
+    "FROM extract_lines WHERE", "FROM (SELECT * FROM extract_lines ORDER BY line_id LIMIT 30) WHERE"
+) + ")"
+
+# The default search over the concept filter's lines only.
+CONCEPT_SEARCH_SQL = (
+    "SELECT rank, row_id, offense_code_group, occurred_on_date, street, score FROM ("
+    + INCIDENT_SEARCH_SQL.replace("FROM extract_lines WHERE", f"FROM ({CONCEPT_FILTER_EXPORT_SQL}) WHERE")
+    + ")"
+)

@@ -57,6 +57,9 @@ REFERENCE = {
     "unmatched_offense_codes": ref.UNMATCHED_OFFENSE_CODES_SQL,
     "ingest_path_difference": ref.INGEST_PATH_DIFFERENCE_SQL,
     "sort_incidents": ref.SORT_INCIDENTS_SQL,
+    "profile_json_export": ref.PROFILE_JSON_EXPORT_SQL,
+    "preview_search": ref.PREVIEW_SEARCH_SQL,
+    "concept_search": ref.CONCEPT_SEARCH_SQL,
 }
 
 
