@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from blotter.session import new_run_folder
 from blotter.sources.sinks import write_parquet
+from blotter.sources.tables import spread
 
 # Convergence: stop once no centroid moves more than this squared distance.
 DEFAULT_ETA = 1e-18
@@ -164,7 +165,7 @@ def fit(pts: DataFrame, models: Mapping[int, Centroids], eta: float = DEFAULT_ET
     """
     spark = pts.sparkSession
     written = write_parquet(pts.select("x", "y"), new_run_folder(spark, "cluster_points"))
-    cached = spark.read.parquet(written).persist()
+    cached = spread(spark.read.parquet(written)).persist()
     try:
         if len(models) == 1:
             (m, seeds), = models.items()

@@ -30,6 +30,7 @@ from blotter.sources.tables import (
     WORD_VECTORS,
     read_lines,
     read_table,
+    spread,
 )
 from blotter.sources.word_vectors import word_vectors
 
@@ -570,7 +571,7 @@ def profile_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles read. Each run writes into a new folder, one sub-folder per
     profile; the row counts are read back from the written files.
     """
-    incidents = incident_ingest(spark, data_dir)
+    incidents = spread(incident_ingest(spark, data_dir))
     builders = {
         "count_by_date": profiles.count_by_date,
         "count_by_week": profiles.count_by_week,
