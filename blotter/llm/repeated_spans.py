@@ -6,9 +6,13 @@ share an anchor, the word group inside them with the lowest hash. Equal edges
 have equal anchors, so only paths under the same anchor can meet:
 
 * where all paths under an anchor are equal, the graph does not branch there,
-  and every path but the earliest repeats;
+  and the earliest path is fresh as a whole;
 * where they differ, the earliest of each kind of path is taken apart, and its
   edges are compared one by one, read again from the text at their coordinates.
+
+What comes back to a document are its fresh edges; all others repeat. So only
+minima are ever formed, which combine before each shuffle, and no occurrence of
+a frequent passage is joined with the others.
 """
 
 from __future__ import annotations
@@ -18,15 +22,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import WordHashes, cut, map_arrow, words_of
+from blotter.llm.batches import WordHashes, map_arrow, words_of
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 6
-#: Stands for a null doc_id; sorts first.
-NO_ID = -(1 << 63)
+
+#: Documents drawn to find anchors with very many different paths, and how many paths make one crowded.
+#: Crowded anchors are dealt out by path instead; which ones are found affects balance only.
+SAMPLE_DOCS = 5_000
+CROWDED_PATHS = 25
+MAX_CROWDED = 10_000
+
+#: A place in a text is packed into one long: a tag of the text, the first edge, the number of edges, a flag.
+TAG_BITS, START_BITS, COUNT_BITS = 20, 34, 8
 
 BASE = 0x9E3779B97F4A7C15
 OTHER_SEED = 0xD6E8FEB86659FD93
@@ -72,72 +84,94 @@ def paths_of(hashes: np.ndarray, window: int = WINDOW_WORDS, anchor: int = ANCHO
     return groups[lowest[start]], runs.of(start, start + count + window - 1), start, count
 
 
-def _with_coordinates(docs: DataFrame) -> DataFrame:
-    """``(doc, key, text)``: the id without nulls, and a hash that tells apart texts under one id."""
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
-                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"), "text")
+def pack_places(text: str | None, start: np.ndarray, count: np.ndarray | int, crowded: np.ndarray | bool = False) -> np.ndarray:
+    """Places ``start`` .. ``start + count`` of a text, which sort by start."""
+    tag = xxhash.xxh3_64_intdigest(text or "") >> (64 - TAG_BITS)
+    return (((tag << START_BITS | start) << COUNT_BITS | count) << 1) | crowded
 
 
-def corpus_paths(texts: DataFrame, window: int, anchor: int) -> DataFrame:
-    """One row per path of ``texts(doc, key, text)``: ``anchor, path, doc, key, start, edges``."""
+def unpack_places(text: str | None, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and count of those ``places`` that lie in this text."""
+    places = places >> 1
+    own = places[places >> (START_BITS + COUNT_BITS) == xxhash.xxh3_64_intdigest(text or "") >> (64 - TAG_BITS)]
+    return own >> COUNT_BITS & ((1 << START_BITS) - 1), own & ((1 << COUNT_BITS) - 1)
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in batches:
-            found = [paths_of(known.of(words_of(text.as_py())), window, anchor) for text in batch["text"]]
-            anchors, path, start, edges = (np.concatenate(x) for x in zip(*found))
-            row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-            yield pa.record_batch({
-                "anchor": pa.array(anchors.view(np.int64)), "path": pa.array(path.view(np.int64)),
-                "doc": batch["doc"].take(pa.array(row)), "key": batch["key"].take(pa.array(row)),
-                "start": pa.array(start.astype(np.int32)), "edges": pa.array(edges.astype(np.int32))})
 
-    return map_arrow(texts, task, "anchor long, path long, doc long, key long, start int, edges int")
+def _earliest_of_batch(one: list[np.ndarray], two: list[np.ndarray], doc: list[int], place: list[np.ndarray]) -> pa.RecordBatch:
+    """One row per distinct pair of hashes: the lowest document with it, and its first place there."""
+    docs = np.repeat(np.array(doc, np.int64), list(map(len, one)))
+    one, two, place = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (one, two, place))
+    order = np.lexsort((docs, two, one))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)
+    first = order[new]
+    return pa.record_batch({"one": one[first].view(np.int64), "two": two[first].view(np.int64),
+                            "doc": docs[first], "place": place[first].astype(np.int64)})
 
 
-def single_edges(texts: DataFrame, window: int) -> DataFrame:
-    """The edges in the stretches ``paths`` of ``texts``: two hashes and the coordinates of each."""
+EARLIEST = "one long, two long, doc long, place long"
+
+
+def corpus_paths(texts: DataFrame, window: int, anchor: int, crowded: np.ndarray) -> DataFrame:
+    """The earliest place of each path in every batch of ``texts(doc_id, doc, text)``.
+
+    ``one`` and ``two`` are the hashes of its anchor and its words, in this
+    order, or the other way round under ``crowded`` anchors.
+    """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            for text, doc, key, paths in zip(*(batch[c] for c in ("text", "doc", "key", "paths"))):
-                hashes = known.of(words_of(text.as_py()))
-                start = np.concatenate([np.arange(p["start"], p["start"] + p["edges"]) for p in paths.as_py()])
-                one, two = (RunHashes(h).of(start, start + window) for h in (hashes, _mixed(hashes ^ np.uint64(OTHER_SEED))))
-                yield pa.record_batch({
-                    "edge": pa.array(one.view(np.int64)), "edge2": pa.array(two.view(np.int64)),
-                    "doc": pa.repeat(doc, len(start)), "key": pa.repeat(key, len(start)),
-                    "start": pa.array(start.astype(np.int32))})
+            one, two, place = [], [], []
+            for text in batch["text"].to_pylist():
+                anchors, path, start, count = paths_of(known.of(words_of(text)), window, anchor)
+                turned = np.isin(anchors, crowded)
+                one.append(np.where(turned, path, anchors))
+                two.append(np.where(turned, anchors, path))
+                place.append(pack_places(text, start, count, turned))
+            yield _earliest_of_batch(one, two, batch["doc"].to_pylist(), place)
 
-    return map_arrow(texts, task, "edge long, edge2 long, doc long, key long, start int")
+    return map_arrow(texts, task, EARLIEST)
 
 
-def _repeats(rows: DataFrame, same: list[str]) -> DataFrame:
-    """``rows`` with ``first``: whether no equal row comes earlier.
+def single_edges(texts: DataFrame, window: int) -> DataFrame:
+    """The earliest place of each edge within the stretches ``places`` of ``texts``, in every batch."""
 
-    The earliest places are combined inside each task and written out before
-    the join, so adaptive execution can split what repeats very often.
-    """
-    place = F.struct("doc", "key", "start")
-    earliest = cut(rows.groupBy(*same).agg(F.min(place).alias("earliest")))
-    return rows.join(earliest, same).withColumn("first", place == F.col("earliest")).drop("earliest")
-
-
-def repeated_stretches(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
-    """``(doc, key, start, stop)``: word ranges that repeat an earlier run of ``window`` words."""
-    texts = _with_coordinates(docs)
-    paths = corpus_paths(texts, window, anchor)
-    shared = cut(paths.groupBy("anchor").agg(
-        F.count("*").alias("n"), (F.min("path") != F.max("path")).alias("branches")).where("n > 1").drop("n"))
-    met = cut(_repeats(cut(paths.join(shared, "anchor")), ["anchor", "path"]))
-    branching = met.where("first and branches").groupBy("doc", "key").agg(
-        F.collect_list(F.struct("start", "edges")).alias("paths"))
-    edges = cut(single_edges(texts.dropDuplicates(["doc", "key"]).join(branching, ["doc", "key"]), window))
-    return met.where("not first").select("doc", "key", "start", (F.col("start") + F.col("edges") + window - 1).alias("stop")
-                                         ).unionByName(
-        _repeats(edges, ["edge", "edge2"]).where("not first").select(
-            "doc", "key", "start", (F.col("start") + window).alias("stop")))
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in batches:
+            one, two, place = [], [], []
+            for text, places in zip(batch["text"].to_pylist(), batch["places"]):
+                start, count = unpack_places(text, places.values.to_numpy())
+                start = np.sort(np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum()))
+                hashes = known.of(words_of(text))
+                one.append(RunHashes(hashes).of(start, start + window))
+                two.append(RunHashes(_mixed(hashes ^ np.uint64(OTHER_SEED))).of(start, start + window))
+                place.append(pack_places(text, start, 1))
+            yield _earliest_of_batch(one, two, batch["doc"].to_pylist(), place)
+
+    return map_arrow(texts, task, EARLIEST)
+
+
+def crowded_anchors(texts: DataFrame, window: int, anchor: int) -> np.ndarray:
+    """Anchors with very many different paths, from a sample of documents."""
+    share = min(1.0, SAMPLE_DOCS / max(texts.count(), 1))
+    sampled = corpus_paths(texts.sample(share, seed=1), window, anchor, np.empty(0, np.uint64))
+    often = sampled.groupBy("one").count().where(F.col("count") >= CROWDED_PATHS).orderBy(F.desc("count"), "one")
+    return np.array([row["one"] for row in often.limit(MAX_CROWDED).collect()], np.int64).view(np.uint64)
+
+
+def fresh_places(texts: DataFrame, window: int, anchor: int) -> DataFrame:
+    """``(doc, places)``: the edges of each document that occur nowhere earlier."""
+    paths = corpus_paths(texts, window, anchor, crowded_anchors(texts, window, anchor))
+    earliest = F.min("doc").alias("doc"), F.min_by("place", "doc").alias("place")
+    under_anchor = Window.partitionBy("one")
+    kinds = paths.repartition("one").groupBy("one", "two").agg(*earliest).withColumn(
+        "branches", (F.min("two").over(under_anchor) != F.max("two").over(under_anchor)) | (F.col("place") % 2 == 1))
+    places = F.collect_list("place").alias("places")
+    apart = kinds.where("branches").groupBy("doc").agg(places)
+    edges = single_edges(texts.join(apart, "doc"), window).groupBy("one", "two").agg(*earliest)
+    return kinds.where("not branches").select("doc", "place").unionByName(edges.select("doc", "place")).groupBy("doc").agg(places)
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
@@ -147,32 +181,35 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = AN
     in a document with a smaller doc_id, or earlier in the same one. Runs are
     judged on the input. Returns ``doc_id, n_words, n_removed, kept`` (what
     stays, joined by single spaces) and ``kept_sha256``, one row per input
-    row. Null and empty texts have no words; a null doc_id comes before all
-    others. Rows that repeat a doc_id and its text are one document, and all
-    get its result. Other columns play no part.
+    row. Null and empty texts have no words. Documents without a doc_id come
+    before all others, in an order that their texts decide. Rows that repeat a
+    doc_id and its text are one document, and all get its result; of different
+    texts under one doc_id, either may count as the earlier. Other columns
+    play no part.
     """
-    ranges = repeated_stretches(docs, window, anchor).groupBy("doc", "key").agg(
-        F.collect_set(F.struct("start", "stop")).alias("ranges"))
-    texts = _with_coordinates(docs).join(ranges, ["doc", "key"], "left")
+    if not 0 < anchor < window < 1 << COUNT_BITS:
+        raise ValueError(f"anchor and window must fit 0 < anchor < window < {1 << COUNT_BITS}")
+    no_id = F.lit(-(1 << 62)) - F.shiftrightunsigned(F.xxhash64("text"), 2)
+    texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), no_id).alias("doc"), "text")
+    marked = texts.join(fresh_places(texts, window, anchor), "doc", "left")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total, kept = [], []
-            for text, ranges in zip(batch["text"], batch["ranges"]):
-                words = words_of(text.as_py())
-                change = np.zeros(len(words) + 1, np.int64)
-                for r in ranges.as_py() or ():
-                    change[r["start"]] += 1
-                    change[r["stop"]] -= 1
-                stays = np.cumsum(change[:-1]) == 0
+            for text, places in zip(batch["text"].to_pylist(), batch["places"]):
+                words = words_of(text)
+                repeats = np.ones(max(0, len(words) - window + 1), np.int64)
+                if places.is_valid:
+                    start, count = unpack_places(text, places.values.to_numpy())
+                    repeats[np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())] = 0
+                goes = np.convolve(repeats, np.ones(window, np.int64))[:len(words)] > 0 if repeats.any() else None
                 total.append(len(words))
-                kept.append([w for w, s in zip(words, stays.tolist()) if s] if not stays.all() else words)
+                kept.append(words if goes is None else [w for w, g in zip(words, goes.tolist()) if not g])
             joined = [b" ".join(words) for words in kept]
             yield pa.record_batch({
-                "doc": batch["doc"], "n_words": pa.array(total, pa.int64()),
+                "doc_id": batch["doc_id"].cast(pa.int64()), "n_words": pa.array(total, pa.int64()),
                 "n_removed": pa.array([n - len(k) for n, k in zip(total, kept)], pa.int64()),
                 "kept": pa.array(joined, pa.binary()).cast(pa.string()),
-                "kept_sha256": pa.array([hashlib.sha256(t).hexdigest() for t in joined])})
+                "kept_sha256": pa.array([hashlib.sha256(t).hexdigest() for t in joined], pa.string())})
 
-    cleaned = map_arrow(texts, task, "doc long, n_words long, n_removed long, kept string, kept_sha256 string")
-    return cleaned.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_words", "n_removed", "kept", "kept_sha256")
+    return map_arrow(marked, task, "doc_id long, n_words long, n_removed long, kept string, kept_sha256 string")
