@@ -53,6 +53,13 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def smaller(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, for work that needs much memory per text."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def ship_package() -> None:
     """Send this package's code along with functions that run on executors."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])

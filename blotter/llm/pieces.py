@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from blotter.llm.batches import Numbering, map_arrow
+from blotter.llm.batches import Numbering, map_arrow, smaller
 from blotter.llm.codeswitch import by_length
 
 SPACE = "▁"
@@ -28,7 +28,8 @@ HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 #: What a character outside the vocabulary costs beyond the rarest piece.
 UNKNOWN_PENALTY = 10.0
 #: Texts whose words are solved together.
-TEXTS_AT_ONCE = 2_000
+TEXTS_AT_ONCE = 1_000
+TEXTS_DECODED_AT_ONCE = 250
 
 
 def _keys(codes: np.ndarray) -> np.ndarray:
@@ -178,14 +179,12 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     table, at = load_pieces(model_file), kept.columns.index("text")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                encoded = table.encode(part.column(at).to_pylist())
-                ends = np.cumsum([0, *map(len, encoded)]).astype(np.int32)
-                pieces = pa.ListArray.from_arrays(
-                    pa.array(ends), pa.array(np.concatenate(encoded).astype(np.int32)), mask=part.column(at).is_null())
-                yield pa.RecordBatch.from_arrays([*part.columns, pieces], names=[*part.schema.names, "pieces"])
+        for batch in smaller(batches, TEXTS_AT_ONCE):
+            encoded = table.encode(batch.column(at).to_pylist())
+            ends = np.cumsum([0, *map(len, encoded)]).astype(np.int32)
+            pieces = pa.ListArray.from_arrays(
+                pa.array(ends), pa.array(np.concatenate(encoded).astype(np.int32)), mask=batch.column(at).is_null())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pieces], names=[*batch.schema.names, "pieces"])
 
     return map_arrow(kept, task, StructType([*kept.schema, StructField("pieces", ArrayType(IntegerType()))]))
 
@@ -196,7 +195,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     table, at = load_pieces(model_file), kept.columns.index("pieces")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in smaller(batches, TEXTS_DECODED_AT_ONCE):
             lists = batch.column(at)
             ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
             texts = table.decode(lists.flatten().to_numpy(), ends)
