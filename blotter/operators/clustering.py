@@ -1,10 +1,9 @@
 """Lloyd's k-means over incident locations, from given seed centroids.
 
 Points stay distributed; only the k centroids travel to the driver. A round
-is one job: every point finds its nearest centroid with an expression over
-the k centroids written as literals (no join, no shuffle), then a grouped
-aggregate with map-side combining returns k rows of counts and coordinate
-sums. Several models (seed sets) are fitted as concurrent jobs over the
+is one job: every task finds the nearest centroids of its points and adds up
+counts and coordinates, one row per cluster, and a grouped sum over those rows
+returns k of them. Several models (seed sets) are fitted as concurrent jobs over the
 same cached points.
 
 Clusters are identified by seed order. Ties go to the smaller id, so of two
@@ -14,10 +13,12 @@ centroid and reports size 0.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ from blotter.sources.tables import spread
 DEFAULT_ETA = 1e-18
 # Most rounds run.
 DEFAULT_MAX_ROUNDS = 52
-# Most centroids per model that are written into the plan as literals.
-MAX_CENTROIDS = 10_000
+# Distances held at once by a task of a fit.
+DISTANCES_AT_ONCE = 1 << 20
 # Models fitted as concurrent jobs.
 MAX_PARALLEL_MODELS = 8
 
@@ -43,11 +44,8 @@ def seed_centroids(seeds: DataFrame, seed_set: int) -> Centroids:
         seeds.where(F.col("seed_set") == F.lit(seed_set))
         .select("seed_order", "latitude", "longitude")
         .orderBy("seed_order")
-        .limit(MAX_CENTROIDS + 1)
         .collect()
     )
-    if len(rows) > MAX_CENTROIDS:
-        raise ValueError(f"seed set {seed_set} has more than {MAX_CENTROIDS} seeds")
     return [(int(r[0]), float(r[1]), float(r[2])) for r in rows]
 
 
@@ -90,16 +88,33 @@ def assign(pts: DataFrame, centroids: Centroids) -> DataFrame:
 
 
 def _round_stats(pts: DataFrame, centroids: Centroids) -> dict[int, tuple]:
-    """Per cluster: (size, sum x, sum y, sum dist2) of its points."""
-    stats = (
-        pts.select("x", "y", nearest(centroids).alias("b"))
-        .groupBy(F.col("b.cluster_id").alias("cluster_id"))
-        .agg(
-            F.count(F.lit(1)).alias("size"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-            F.sum("b.dist2").alias("sse"),
-        )
-        .collect()
-    )
+    """Per cluster: (size, sum x, sum y, sum dist2) of its points.
+
+    Each task adds up its own points with NumPy and sends one row per cluster.
+    The centroids are data, not part of the plan's code, so a round never
+    waits for new code to be compiled.
+    """
+    if not centroids:
+        return {}
+    places = np.array(sorted(centroids), dtype=float)
+    step = max(1, DISTANCES_AT_ONCE // len(places))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((4, len(places)))
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                part = batch.slice(start, step)
+                x, y = (part[c].to_numpy(zero_copy_only=False) for c in ("x", "y"))
+                dist2 = (x[:, None] - places[:, 1]) ** 2 + (y[:, None] - places[:, 2]) ** 2
+                best = dist2.argmin(axis=1)
+                for row, value in enumerate((None, x, y, dist2[np.arange(len(x)), best])):
+                    sums[row] += np.bincount(best, value, len(places))
+        yield pa.record_batch([pa.array(places[:, 0].astype(np.int32)), *map(pa.array, sums)],
+                              names=["cluster_id", "size", "sx", "sy", "sse"])
+
+    parts = pts.select("x", "y").where("x is not null and y is not null").mapInArrow(
+        add_up, "cluster_id int, size double, sx double, sy double, sse double")
+    stats = parts.groupBy("cluster_id").agg(*[F.sum(c).alias(c) for c in ("size", "sx", "sy", "sse")]).collect()
     return {int(r["cluster_id"]): (int(r["size"]), r["sx"], r["sy"], r["sse"]) for r in stats}
 
 

@@ -4,9 +4,10 @@ Code keys are compared as exact strings, so '00289', '289' and ' 289' are
 three codes. The code list is tiny next to the incidents and one code (the
 traffic collisions) carries a large share of them, so a shuffled join on
 the code would put that share in one task. The full outer join is therefore
-written as a broadcast left join plus the codes no incident uses, which
-keeps the incidents where they are. The broadcast only happens after the
-code side has been counted; a larger list falls back to a shuffled join.
+written as a left join plus the codes no incident uses, which
+keeps the incidents where they are as long as Spark finds the list small enough
+to broadcast. If it is not, adaptive execution can split the hot code of a left
+join, which it could not do in a full outer one.
 """
 
 from __future__ import annotations
@@ -16,14 +17,10 @@ from pyspark.sql import functions as F
 
 from blotter.operators.tables import sort_rows
 
-# Largest code list, in rows, that is shipped to every task.
-BROADCAST_CODE_ROWS = 200_000
-
 JOIN_COLUMNS = ["INCIDENT_NUMBER", "NAME", "OFFENSE_CODE_GROUP", "DISTRICT", "Lat", "Long"]
 
 
-def incident_code_join(incidents: DataFrame, codes: DataFrame,
-                       broadcast_rows: int = BROADCAST_CODE_ROWS) -> DataFrame:
+def incident_code_join(incidents: DataFrame, codes: DataFrame) -> DataFrame:
     """Full outer join of incidents (``OFFENSE_CODE``) and codes (``code``, ``name``).
 
     Returns the six report columns, sorted by incident number, nulls first.
@@ -31,19 +28,13 @@ def incident_code_join(incidents: DataFrame, codes: DataFrame,
     codes = codes.select(F.col("code"), F.col("name").alias("NAME"))
     inc = incidents.select("INCIDENT_NUMBER", "OFFENSE_CODE", "OFFENSE_CODE_GROUP",
                            "DISTRICT", "Lat", "Long")
-    if codes.count() <= broadcast_rows:
-        left = inc.join(F.broadcast(codes), inc["OFFENSE_CODE"] == codes["code"], "left")
-        used = inc.select(F.col("OFFENSE_CODE").alias("code")).where(F.col("code").isNotNull()).distinct()
-        unused = codes.join(used, "code", "left_anti")
-        joined = left.select(*JOIN_COLUMNS).unionByName(
-            unused.select(
-                F.lit(None).cast("string").alias("INCIDENT_NUMBER"), "NAME",
-                *[F.lit(None).cast("string").alias(c) for c in JOIN_COLUMNS[2:]],
-            )
-        )
-    else:
-        joined = inc.join(codes, inc["OFFENSE_CODE"] == codes["code"], "full").select(*JOIN_COLUMNS)
-    return sort_rows(joined, ["INCIDENT_NUMBER", "NAME"])
+    left = inc.join(codes, inc["OFFENSE_CODE"] == codes["code"], "left")
+    used = inc.select(F.col("OFFENSE_CODE").alias("code")).where(F.col("code").isNotNull()).distinct()
+    unused = codes.join(used, "code", "left_anti").select(
+        F.lit(None).cast("string").alias("INCIDENT_NUMBER"), "NAME",
+        *[F.lit(None).cast("string").alias(c) for c in JOIN_COLUMNS[2:]],
+    )
+    return sort_rows(left.select(*JOIN_COLUMNS).unionByName(unused), ["INCIDENT_NUMBER", "NAME"])
 
 
 def unmatched_offense_codes(incident_codes: DataFrame, codes: DataFrame) -> DataFrame:

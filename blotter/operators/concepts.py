@@ -22,8 +22,6 @@ from blotter.sources.sinks import write_parquet
 
 DEFAULT_ANCHOR = "violence"
 DEFAULT_THRESHOLD = 6.1
-# Largest number of distinct texts or words shipped to every task.
-BROADCAST_ROWS = 2_000_000
 
 
 def category_text(line: Column) -> Column:
@@ -75,21 +73,17 @@ def _text_distances(lines: DataFrame, distances: DataFrame) -> DataFrame:
     return words.join(distances, "word").groupBy("text").agg(F.min("distance").alias("min_distance"))
 
 
-def line_concept_distance(lines: DataFrame, distances: DataFrame,
-                          broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def line_concept_distance(lines: DataFrame, distances: DataFrame) -> DataFrame:
     """``lines`` with ``min_distance``, null when no word of the text is known.
 
-    The per-text distances are written once as a table (one row per
-    distinct category text) and counted; a table within ``broadcast_rows``
-    is broadcast so the lines are never shuffled.
+    The per-text distances are written once as a table (one row per distinct
+    category text), so Spark knows its size and broadcasts it where that pays.
     """
     spark = lines.sparkSession
     folder = write_parquet(_text_distances(lines, distances), new_run_folder(spark, "text_distances"))
     per_text = spark.read.parquet(folder)
-    small = per_text.count() <= broadcast_rows
-    side = F.broadcast(per_text) if small else per_text
     keyed = lines.withColumn("text", category_text(F.col("line")))
-    return keyed.join(side, "text", "left").drop("text")
+    return keyed.join(per_text, "text", "left").drop("text")
 
 
 def concept_filter(lines: DataFrame, distances: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -103,19 +97,12 @@ def near_words(distances: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Da
     return distances.where(F.col("distance") < F.lit(float(threshold))).select("word")
 
 
-def _sql_string(text: str) -> str:
-    """``text`` as a SQL string literal (backslash and quote escaped)."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def lines_near(lines: DataFrame, near: DataFrame) -> DataFrame:
+    """Lines with at least one category word in the table ``near(word)``.
 
-
-def lines_near(lines: DataFrame, near: list[str]) -> DataFrame:
-    """Lines with at least one word in the fixed word list ``near``.
-
-    A row-local test, so it works unchanged on a stream: a line's result
-    never depends on other lines.
+    A line's result never depends on other lines, so this serves single
+    batches of a stream as well as whole tables.
     """
-    if not near:
-        return lines.where(F.lit(False))
-    fixed = F.expr("array(" + ", ".join(_sql_string(w) for w in near) + ")")
-    words = text_words(category_text(F.col("line")))
-    return lines.where(F.coalesce(F.arrays_overlap(words, fixed), F.lit(False)))
+    words = F.explode(F.array_distinct(text_words(category_text(F.col("line"))))).alias("word")
+    found = lines.select("line_id", words).join(near, "word", "left_semi").select("line_id").distinct()
+    return lines.join(found, "line_id", "left_semi")

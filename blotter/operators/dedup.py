@@ -5,14 +5,14 @@ never with an arbitrary ``dropDuplicates``, so reruns pick the same row.
 These are aggregates, so Spark reduces each key inside every task before
 the shuffle: a key carried by a third of all rows still sends only one
 partial row per task, where a ``row_number`` window would sort all of that
-key's rows in one task.
+key's rows in one task. Keys that are nearly unique gain nothing from it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -56,3 +56,21 @@ def merge_upsert(current: DataFrame | None, updates: DataFrame,
     """
     merged = updates if current is None else current.unionByName(updates)
     return keep_last(merged, list(keys), list(order))
+
+
+def record_versions(updates: DataFrame, columns: Sequence[str],
+                    keys: Sequence[str] = ("id", "offense_code")) -> DataFrame:
+    """Every version of each record, with its number and period of validity.
+
+    Files count in order of arrival, each with its last row of a record. A
+    row starts a version unless all ``columns`` equal those of the row before
+    it. ``valid_to`` is null for the last version. A record's rows, one per
+    file that has it, meet in one task.
+    """
+    per_file = keep_last(updates, [*keys, "received_at", "file_name"], ["line_no"])
+    arrival = Window.partitionBy(*keys).orderBy("received_at", "file_name")
+    content = F.struct(*columns)
+    started = per_file.withColumn("_before", F.lag(content).over(arrival)).where(~F.col("_before").eqNullSafe(content))
+    return started.select(
+        "*", F.row_number().over(arrival).cast("int").alias("version"), F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(arrival).alias("valid_to")).drop("_before")

@@ -35,10 +35,8 @@ NO_WORDS_COST = 10000
 # Cost of a date that does not match the request.
 DATE_MISMATCH_COST = 1000
 TOP_ROWS = 10
-# Requests scored together in one plan; larger batches are split.
-REQUESTS_PER_PLAN = 256
-# Most distinct field values scored once and broadcast to the rows.
-DISTINCT_VALUES_BROADCAST = 1_000_000
+# Blocks of requests that distinct field values are scored against in parallel.
+REQUEST_BLOCKS = 16
 
 
 def split_words(text: str | None) -> list[str]:
@@ -95,54 +93,33 @@ class SearchRequest:
     day: int = 0
 
 
-def _few_distinct(rows: DataFrame, columns: Sequence[str], limit: int) -> dict[str, bool]:
-    """Whether each column has at most ``limit`` distinct values, in one pass.
-
-    Uses approximate distinct counts (5% error) against a bound with a 10%
-    margin, which is all a broadcast size guard needs.
-    """
-    if not columns:
-        return {}
-    counts = rows.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in columns]).collect()[0]
-    return {c: counts[c] * 1.1 <= limit for c in columns}
-
-
-def _value_scores(rows: DataFrame, column: str, phrase: str) -> DataFrame:
-    """``(value, score)`` for each distinct value of ``column``, below the cut-off."""
-    score = phrase_score(F.col(column), phrase)
-    return rows.select(column).distinct().select(
-        F.col(column).alias(f"_{column}"), score.alias(f"_{column}_score")
-    ).where(F.col(f"_{column}_score") < F.lit(SCORE_CUTOFF))
+def _written(table: DataFrame) -> DataFrame:
+    """``table`` from files, so Spark knows its size and picks the join with the rows by it."""
+    return table.sparkSession.read.parquet(write_parquet(table, new_run_folder(table.sparkSession, "search_scores")))
 
 
-def score_rows(rows: DataFrame, request: SearchRequest,
-               limit: int = DISTINCT_VALUES_BROADCAST) -> DataFrame:
+def score_rows(rows: DataFrame, request: SearchRequest) -> DataFrame:
     """Extract rows with their score against ``request``, below the cut-off only.
 
     The date test runs first, so rows on other dates are dropped before any
     edit distance is computed. A score depends only on the field's value, so
-    category and street are scored once per distinct value and those small
-    tables are broadcast to the rows: each row costs hash lookups instead of
-    its own edit distances. A field with too many distinct values for a
-    broadcast is scored row by row, which then costs the same.
+    category and street are scored once per distinct value: each row costs
+    hash lookups instead of its own edit distances.
     """
-    date_ok = date_parts_match(
+    dated = rows.where(date_parts_match(
         F.col("occurred_on_date"), F.lit(request.year or 0), F.lit(request.month or 0),
         F.lit(request.day or 0),
-    )
-    dated = rows.where(date_ok)
+    ))
     wanted = [(c, p) for c, p in (("offense_code_group", request.ty), ("street", request.street))
               if p is not None and p != "" and split_words(p)]
-    few = _few_distinct(dated, [c for c, _ in wanted], limit)
-    score = F.lit(0)
+    found, score = dated, F.lit(0)
     for column, phrase in wanted:
-        if few[column]:
-            table = _value_scores(dated, column, phrase)
-            dated = dated.join(F.broadcast(table), F.col(column) == F.col(f"_{column}"))
-            score = score + F.col(f"_{column}_score")
-        else:
-            score = score + phrase_score(F.col(column), phrase)
-    scored = dated.withColumn("score", score.cast("int")).where(F.col("score") < F.lit(SCORE_CUTOFF))
+        values = dated.select(F.col(column).alias(f"_{column}")).distinct()
+        table = values.withColumn(f"_{column}_score", phrase_score(F.col(f"_{column}"), phrase))
+        table = _written(table.where(F.col(f"_{column}_score") < F.lit(SCORE_CUTOFF)))
+        found = found.join(table, F.col(column) == F.col(f"_{column}"))
+        score = score + F.col(f"_{column}_score")
+    scored = found.withColumn("score", score.cast("int")).where(F.col("score") < F.lit(SCORE_CUTOFF))
     return scored.select(*rows.columns, "score")
 
 
@@ -155,20 +132,11 @@ def search(rows: DataFrame, request: SearchRequest, top: int = TOP_ROWS) -> Data
     )
 
 
-def fuzzy_scores(rows: DataFrame, phrase: str, column: str = "offense_code_group",
-                 limit: int = DISTINCT_VALUES_BROADCAST) -> DataFrame:
-    """Every row's score of ``column`` against ``phrase``.
-
-    Scored once per distinct value and broadcast back to the rows when the
-    values are few enough; row by row otherwise.
-    """
-    if not _few_distinct(rows, [column], limit)[column]:
-        return rows.select("row_id", phrase_score(F.col(column), phrase).alias("score"))
-    values = rows.select(column).distinct()
-    table = values.select(F.col(column).alias("_value"), phrase_score(F.col(column), phrase).alias("score"))
-    return rows.join(F.broadcast(table), F.col(column).eqNullSafe(F.col("_value")), "left").select(
-        "row_id", "score"
-    )
+def fuzzy_scores(rows: DataFrame, phrase: str, column: str = "offense_code_group") -> DataFrame:
+    """Every row's score of ``column`` against ``phrase``, scored once per distinct value."""
+    values = rows.select(F.col(column).alias("_value")).distinct()
+    table = _written(values.withColumn("score", phrase_score(F.col("_value"), phrase)))
+    return rows.join(table, F.col(column).eqNullSafe(F.col("_value")), "left").select("row_id", "score")
 
 
 def date_filtered(rows: DataFrame, year: int = 0, month: int = 0, day: int = 0) -> DataFrame:
@@ -183,98 +151,48 @@ def date_filtered(rows: DataFrame, year: int = 0, month: int = 0, day: int = 0)
 # ---------------------------------------------------------------- batches
 
 
-def _request_literal(req: dict) -> Column:
-    def words(text):
-        ws = [] if text is None or text == "" else split_words(text)
-        return F.array(*[F.lit(w) for w in ws]).cast("array<string>")
+def _phrase_words(phrase: Column) -> Column:
+    """Words of a request's phrase; a missing or empty phrase has none and so scores 0."""
+    return F.when(phrase.isNull() | (phrase == F.lit("")), F.array().cast("array<string>")).otherwise(
+        split_dropping_trailing(phrase, " "))
 
-    return F.struct(
-        F.lit(req["request_id"]).cast("bigint").alias("request_id"),
-        words(req["ty"]).alias("ty_words"),
-        words(req["street"]).alias("street_words"),
-        F.lit(int(req["year"] or 0)).alias("year"),
-        F.lit(int(req["month"] or 0)).alias("month"),
-        F.lit(int(req["day"] or 0)).alias("day"),
-    )
 
+def _matching_requests(rows: DataFrame, column: str, requests: DataFrame, phrase: str) -> DataFrame:
+    """Per distinct value of ``column`` the requests it scores below the cut-off for.
 
-def _scored_values(rows: DataFrame, column: str, requests: Column, score_name: str) -> DataFrame:
-    """Each distinct value of ``column`` with its score per request, below the cut-off."""
-    words = "ty_words" if column == "offense_code_group" else "street_words"
-    values = rows.select(column).distinct()
-    scored = values.select(
-        column,
-        F.explode(
-            F.transform(
-                requests,
-                lambda r: F.struct(
-                    r["request_id"].alias("request_id"),
-                    phrase_score_column(F.col(column), r[words]).alias(score_name),
-                    r["year"].alias("req_year"), r["month"].alias("req_month"),
-                    r["day"].alias("req_day"),
-                ),
-            )
-        ).alias("_s"),
-    ).select(column, "_s.*")
-    return scored.where(F.col(score_name) < F.lit(SCORE_CUTOFF))
-
-
-def _batch_candidates(rows: DataFrame, batch: list[dict]) -> DataFrame:
-    requests = F.array(*[_request_literal(r) for r in batch])
-    groups = _scored_values(rows, "offense_code_group", requests, "group_score")
-    streets = _scored_values(rows, "street", requests, "street_score").select(
-        "street", "request_id", "street_score"
-    )
-    joined = rows.join(groups, "offense_code_group").join(streets, ["street", "request_id"])
-    date_ok = date_parts_match(
-        F.col("occurred_on_date"), F.col("req_year"), F.col("req_month"), F.col("req_day")
-    )
-    score = (F.col("group_score") + F.col("street_score")).cast("int")
-    return joined.where(date_ok).withColumn("score", score).where(F.col("score") < F.lit(SCORE_CUTOFF))
+    Every value meets every request once, in blocks of requests, so the edit
+    distances grow with the number of distinct values, not with the rows.
+    """
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(REQUEST_BLOCKS - 1))).alias("block")
+    values = rows.select(column).where(F.col(column).isNotNull()).distinct().select(column, blocks)
+    asked = requests.select("request_id", "year", "month", "day", _phrase_words(F.col(phrase)).alias("words"),
+                            F.pmod(F.hash("request_id"), F.lit(REQUEST_BLOCKS)).alias("block"))
+    scored = values.join(asked, "block").withColumn("score", phrase_score_column(F.col(column), F.col("words")))
+    match = F.struct("request_id", "score", *[F.coalesce(part, F.lit(0)).alias(part) for part in ("year", "month", "day")])
+    return _written(scored.where(F.col("score") < F.lit(SCORE_CUTOFF)).groupBy(column).agg(
+        F.collect_list(match).alias(f"_{column}_matches")))
 
 
 def search_batch(rows: DataFrame, requests: DataFrame, top: int = TOP_ROWS,
-                 requests_per_plan: int = REQUESTS_PER_PLAN,
                  columns: Sequence[str] = ("row_id", "offense_code_group", "occurred_on_date", "street")
                  ) -> DataFrame:
-    """The ``top`` best rows of every request, ranked per request.
-
-    ``requests`` has ``request_id, year, month, day, street, ty``. Requests
-    are search parameters, read in slices of ``requests_per_plan`` rows and
-    turned into literals; each slice scores the distinct categories and
-    streets of ``rows`` once per request, so the expensive edit distances
-    grow with the number of distinct values, not with the rows. Every request
-    lies in one slice, so a slice's answer is final: with several slices each
-    is run as its own job into a new folder, keeping every plan small.
+    """The ``top`` best rows of every request, ranked per request, in one plan.
+
+    ``requests`` has ``request_id, year, month, day, street, ty``. A row looks
+    up which requests its category and its street suit and intersects the two
+    lists in place, so only real matches become rows. Spark keeps the ``top``
+    of each request inside every task before it shuffles any.
     """
-    ordered = requests.select("request_id", "year", "month", "day", "street", "ty").orderBy("request_id")
-    total = requests.count()
-    slices = []
-    for start in range(0, total, requests_per_plan):
-        batch = [r.asDict() for r in ordered.offset(start).limit(requests_per_plan).collect()]
-        if batch:
-            slices.append(_ranked(_batch_candidates(rows, batch), top, columns))
-    if not slices:
-        schema = ", ".join(f"{c} {t}" for c, t in _column_types(rows, columns))
-        return rows.sparkSession.createDataFrame([], f"request_id bigint, rank int, {schema}, score int")
-    if len(slices) == 1:
-        return slices[0]
-    spark = rows.sparkSession
-    folder = new_run_folder(spark, "search_batch")
-    for i, part in enumerate(slices):
-        write_parquet(part, f"{folder}/slice={i:06d}")
-    return spark.read.parquet(folder).drop("slice")
-
-
-def _ranked(candidates: DataFrame, top: int, columns: Sequence[str]) -> DataFrame:
+    groups = _matching_requests(rows, "offense_code_group", requests, "ty")
+    streets = _matching_requests(rows, "street", requests, "street")
+    on_date = F.filter("_offense_code_group_matches", lambda r: date_parts_match(
+        F.col("occurred_on_date"), r["year"], r["month"], r["day"]))
+    street_score = F.map_from_entries(F.transform("_street_matches", lambda r: F.struct(r["request_id"], r["score"])))
+    looked_up = rows.join(groups, "offense_code_group").join(streets, "street")
+    both = F.transform(on_date, lambda r: F.struct(
+        r["request_id"].alias("request_id"), (r["score"] + F.col("_scores")[r["request_id"]]).cast("int").alias("score")))
+    candidates = looked_up.withColumn("_scores", street_score).select(
+        *columns, F.inline(F.filter(both, lambda m: m["score"] < F.lit(SCORE_CUTOFF))))
     per_request = Window.partitionBy("request_id").orderBy("score", "row_id")
-    return (
-        candidates.withColumn("rank", F.row_number().over(per_request).cast("int"))
-        .where(F.col("rank") <= F.lit(top))
-        .select("request_id", "rank", *columns, "score")
-    )
-
-
-def _column_types(rows: DataFrame, columns: Sequence[str]):
-    types = dict(rows.dtypes)
-    return [(c, types[c]) for c in columns]
+    ranked = candidates.withColumn("rank", F.row_number().over(per_request).cast("int"))
+    return ranked.where(F.col("rank") <= F.lit(top)).select("request_id", "rank", *columns, "score")

@@ -9,13 +9,15 @@ includes writing files write them under the session's output folder (see
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import codes as codes_op
 from blotter.operators import clustering, concepts, dedup, forecasting, profiles, search, smoothing, tokens
 from blotter.operators import holtwinters as hw
-from blotter.operators.tables import sort_rows
+from blotter.operators.tables import sort_rows, table_difference
 from blotter.functions.dates import week_start
 from blotter.session import new_run_folder
 from blotter.sources import incident_lines as lines_src
@@ -68,19 +70,19 @@ def export_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines_src.export_lateness(incident_lines(spark, data_dir))
 
 
-def export_header(spark: SparkSession, data_dir: str) -> list[str]:
-    """Column names from the export files' first lines, read from the raw scan."""
-    return lines_src.header_names(read_table(spark, data_dir, INCIDENT_LINES))
+def export_headers(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The header line of every export file, read from the raw scan."""
+    return lines_src.file_headers(read_table(spark, data_dir, INCIDENT_LINES))
 
 
 def incident_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote-aware CSV reading of the export lines."""
-    return lines_src.csv_scan(incident_lines(spark, data_dir), export_header(spark, data_dir))
+    return lines_src.csv_scan(incident_lines(spark, data_dir), export_headers(spark, data_dir))
 
 
 def ingest_path_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines accepted by only one of the two readers."""
-    return lines_src.ingest_path_difference(incident_lines(spark, data_dir), export_header(spark, data_dir))
+    return lines_src.ingest_path_difference(incident_lines(spark, data_dir), export_headers(spark, data_dir))
 
 
 def incident_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
@@ -142,17 +144,56 @@ MERGED_COLUMNS = [
 ]
 
 
-def incident_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_exports(lines: DataFrame, current: str | None = None) -> str:
+    """Merge the incidents of export ``lines`` into the table in folder ``current``.
+
+    Only the new lines and the current table are read, not the exports merged
+    before. The merged table is written to a new folder, which is returned.
+    It keeps each row's file and line, so a file that comes late, or twice,
+    never replaces newer rows.
+    """
+    spark = lines.sparkSession
+    updates = lines_src.typed_incidents(lines, ["received_at", "file_name", "line_no"])
+    merged = dedup.merge_upsert(spark.read.parquet(current) if current else None, updates)
+    return write_parquet(merged, new_run_folder(spark, "merged_incidents"))
+
+
+def incident_merge_upsert(spark: SparkSession, data_dir: str, current: str | None = None) -> DataFrame:
     """The current incidents table keyed by (id, offense_code), written out.
 
-    Each export file replaces the rows of its keys; later files win. The
-    merge of all files is computed in one aggregation, which equals merging
-    them one by one in arrival order because the latest row always wins.
+    Each export file replaces the rows of its keys; later files win. All
+    files of the data folder are merged in one aggregation, which equals
+    merging them one by one because the latest row always wins. ``current``
+    is the folder of an earlier table to go on from.
+    """
+    return spark.read.parquet(merge_exports(incident_lines(spark, data_dir), current)).select(*MERGED_COLUMNS)
+
+
+RECORD_COLUMNS = [c for c in MERGED_COLUMNS if c not in ("line_id", "received_at")]
+DIFFERENCE_SINCE = datetime.datetime(2018, 1, 1)
+
+
+def incident_table_difference(spark: SparkSession, data_dir: str,
+                              since: datetime.datetime = DIFFERENCE_SINCE) -> DataFrame:
+    """What the exports received from ``since`` on changed in the current incidents table.
+
+    One row per record of the older table that the newer one lacks
+    ('removed') and the other way round ('added'); a corrected record gives
+    one of each.
     """
     updates = typed(spark, data_dir, extra_columns=["received_at", "file_name", "line_no"])
-    merged = dedup.merge_upsert(None, updates).select(*MERGED_COLUMNS)
-    folder = write_parquet(merged, new_run_folder(spark, "merged_incidents"))
-    return spark.read.parquet(folder)
+    new = dedup.merge_upsert(None, updates).select(*RECORD_COLUMNS)
+    old = dedup.merge_upsert(None, updates.where(F.col("received_at") < F.lit(since))).select(*RECORD_COLUMNS)
+    removed = table_difference(old, new).select(F.lit("removed").alias("side"), "*")
+    return removed.unionByName(table_difference(new, old).select(F.lit("added").alias("side"), "*"))
+
+
+def incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each incident record with its period of validity, written as a table."""
+    updates = typed(spark, data_dir, extra_columns=["received_at", "file_name", "line_no"])
+    history = dedup.record_versions(updates, RECORD_COLUMNS).select(
+        "id", "offense_code", "version", "valid_from", "valid_to", "line_id", *RECORD_COLUMNS[2:])
+    return spark.read.parquet(write_parquet(history, new_run_folder(spark, "incident_history")))
 
 
 # ---------------------------------------------------------------- tokens
@@ -305,18 +346,20 @@ def word_anchor_distance(spark: SparkSession, data_dir: str, anchor: str = conce
     return concepts.word_anchor_distance(concept_vocabulary(spark, data_dir, anchor), anchor)
 
 
-def extract_concept_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_concept_distance(spark: SparkSession, data_dir: str,
+                             anchor: str = concepts.DEFAULT_ANCHOR) -> DataFrame:
     """Each extract line's smallest distance to the anchor concept."""
     scored = concepts.line_concept_distance(
-        extract_lines(spark, data_dir), word_anchor_distance(spark, data_dir)
+        extract_lines(spark, data_dir), word_anchor_distance(spark, data_dir, anchor)
     )
     return scored.select("line_id", "min_distance")
 
 
 def concept_filter_lines(spark: SparkSession, data_dir: str,
-                         threshold: float = concepts.DEFAULT_THRESHOLD) -> DataFrame:
+                         threshold: float = concepts.DEFAULT_THRESHOLD,
+                         anchor: str = concepts.DEFAULT_ANCHOR) -> DataFrame:
     return concepts.concept_filter(
-        extract_lines(spark, data_dir), word_anchor_distance(spark, data_dir), threshold
+        extract_lines(spark, data_dir), word_anchor_distance(spark, data_dir, anchor), threshold
     )
 
 

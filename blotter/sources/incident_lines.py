@@ -16,6 +16,8 @@ and streaming reads.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ TYPED_COLUMNS = [
 def _with_pieces(lines: DataFrame) -> DataFrame:
     """Adds the split pieces ``_p`` and the parsed date-time ``_ts``.
 
-    The split runs once per line inside a one-element ``explode``. Filters
+    Both happen once per line inside a one-element ``inline``. Filters
     on the typed columns cannot be pushed beneath a generator, so they stay
     after it and read the pieces instead of splitting the line again for
     every field they test. The plain split after stripping trailing commas
@@ -55,10 +57,9 @@ def _with_pieces(lines: DataFrame) -> DataFrame:
     lines of commas alone, which have too few pieces either way.
     """
     pieces = F.split(F.regexp_replace(F.col("line"), ",+$", ""), ",")
-    with_pieces = lines.select("*", F.explode(F.array(pieces)).alias("_p"))
-    return with_pieces.withColumn(
-        "_ts", F.try_to_timestamp(piece(F.col("_p"), 7), F.lit(EXPORT_DATETIME_FORMAT))
-    )
+    occurred = F.try_to_timestamp(piece(pieces, 7), F.lit(EXPORT_DATETIME_FORMAT))
+    parsed = F.struct(pieces.alias("_p"), occurred.alias("_ts"))
+    return lines.select("*", F.inline(F.array(parsed)))
 
 
 def _p(i: int) -> Column:
@@ -156,79 +157,84 @@ def csv_fields(line: Column) -> Column:
     return F.when(F.array_join(raw, ",") == line, cleaned)
 
 
-def header_names(lines: DataFrame) -> list[str]:
-    """Column names from the files' header lines.
+def file_headers(lines: DataFrame) -> dict[str, str]:
+    """The header line of every export file, the commonest header first.
 
-    Reads only the distinct texts of line 1, so at most a handful of rows
-    reach the driver. Files with different headers cannot share one table
-    and raise an error.
+    One short row per file reaches the driver, which lists the files anyway.
     """
-    headers = (
-        lines.where(F.col("line_no") == F.lit(1)).select("line").distinct().limit(2).collect()
-    )
-    if not headers:
+    rows = lines.where(F.col("line_no") == F.lit(1)).select("file_name", "line").distinct().collect()
+    if not rows:
         raise ValueError("no header line found")
-    if len(headers) > 1:
-        raise ValueError("export files disagree on their header line")
-    return headers[0]["line"].split(",")
+    uses = Counter(r["line"] for r in rows)
+    return {r["file_name"]: r["line"] for r in sorted(rows, key=lambda r: (-uses[r["line"]], r["line"], r["file_name"]))}
 
 
-def csv_scan_rows(lines: DataFrame, header: list[str]) -> DataFrame:
-    """The quote-aware CSV reading of the export lines, as string columns.
+def _with_header(lines: DataFrame, headers: dict[str, str]) -> tuple[DataFrame, list[str]]:
+    """``lines`` with ``_header``, the number of their file's header, and the distinct headers.
 
-    Empty lines and copies of the header are skipped; lines that leave a
-    quote open or do not give exactly ``len(header)`` fields are dropped as
-    malformed. Empty fields become null; nothing is trimmed.
+    Files without a first line are read by the commonest header, number 0.
+    Only files that use another one take part in the join.
     """
-    header_text = ",".join(header)
-    fields = csv_fields(F.col("line"))
+    texts = list(dict.fromkeys(headers.values()))
+    others = [(name, texts.index(text)) for name, text in headers.items() if text != texts[0]]
+    if not others:
+        return lines.withColumn("_header", F.lit(0)), texts
+    numbers = lines.sparkSession.createDataFrame(others, "file_name string, _number int")
+    joined = lines.join(numbers, "file_name", "left")
+    return joined.withColumn("_header", F.coalesce("_number", F.lit(0))).drop("_number"), texts
+
+
+def _by_header(values: list[Column]) -> Column:
+    """The value that belongs to the line's header."""
+    chosen = values[0]
+    for number, value in enumerate(values[1:], start=1):
+        chosen = F.when(F.col("_header") == F.lit(number), value).otherwise(chosen)
+    return chosen
+
+
+def _csv_accepts(texts: list[str]) -> Column:
+    """Whether a line with its ``_fields`` is a data row of the CSV reading."""
+    header, width = _by_header([F.lit(t) for t in texts]), _by_header([F.lit(len(t.split(","))) for t in texts])
     return (
-        lines.where(
-            (F.col("line_no") != F.lit(1))
-            & (F.col("line") != F.lit(""))
-            & (F.col("line") != F.lit(header_text))
-        )
-        .select("line_id", F.explode(F.array(fields)).alias("_fields"))
-        .where(F.size("_fields") == F.lit(len(header)))
-        .select(
-            "line_id",
-            *[
-                F.nullif(piece(F.col("_fields"), i), F.lit("")).alias(name)
-                for i, name in enumerate(header)
-            ],
-        )
+        (F.col("line_no") != F.lit(1)) & (F.col("line") != F.lit("")) & (F.col("line") != header)
+        & F.coalesce(F.size("_fields") == width, F.lit(False))
     )
 
 
-def csv_scan(lines: DataFrame, header: list[str] | None = None) -> DataFrame:
-    """Headed, quote-aware CSV reading with column names from the header.
+def csv_scan(lines: DataFrame, headers: dict[str, str] | None = None) -> DataFrame:
+    """Headed, quote-aware CSV reading of the export lines, as string columns.
 
-    The fields are extracted once per line inside a one-element ``explode``,
-    so the 17 column projections and the field-count filter read them
-    instead of extracting them again. ``header`` defaults to the names found
-    in the files' first lines.
+    Every file is read by its own header; a column that a file lacks is null
+    there. Empty lines and copies of the header are skipped; lines that leave
+    a quote open or do not give as many fields as their header are dropped as
+    malformed. Empty fields become null; nothing is trimmed. The fields are
+    extracted once per line inside a one-element ``explode``, so filters and
+    projections read them instead of extracting them again.
     """
-    return csv_scan_rows(lines, header if header is not None else header_names(lines))
-
-
-def ingest_path_difference(lines: DataFrame, header: list[str] | None = None) -> DataFrame:
+    lines, texts = _with_header(lines, headers if headers is not None else file_headers(lines))
+    split = [text.split(",") for text in texts]
+    missing = F.lit(None).cast("string")
+    columns = [
+        _by_header([F.nullif(piece(F.col("_fields"), names.index(name)), F.lit("")) if name in names else missing
+                    for names in split]).alias(name)
+        for name in dict.fromkeys(name for names in split for name in names)
+    ]
+    parsed = lines.select("*", F.explode(F.array(csv_fields(F.col("line")))).alias("_fields"))
+    return parsed.where(_csv_accepts(texts)).select("line_id", *columns)
+
+
+def ingest_path_difference(lines: DataFrame, headers: dict[str, str] | None = None) -> DataFrame:
     """Lines accepted by exactly one of the two readers.
 
     ``side`` is 'csv_only' for lines only the CSV scan accepts and
     'split_only' for lines only the typed ingest accepts. Both readers judge
-    each line on its own, so this is one pass over the lines with no join.
+    each line on its own, so this is one pass over the lines.
     """
-    header = header if header is not None else header_names(lines)
-    header_text = ",".join(header)
-    fields = csv_fields(F.col("line"))
-    data = F.col("line_no") != F.lit(1)
-    in_csv = (
-        data & (F.col("line") != F.lit("")) & (F.col("line") != F.lit(header_text))
-        & F.coalesce(F.size(fields) == F.lit(len(header)), F.lit(False))
-    )
-    in_typed = data & _reason().isNull()
+    lines, texts = _with_header(lines, headers if headers is not None else file_headers(lines))
+    parsed = _with_pieces(lines.select("*", F.explode(F.array(csv_fields(F.col("line")))).alias("_fields")))
+    in_typed = (F.col("line_no") != F.lit(1)) & _reason().isNull()
     return (
-        _with_pieces(lines).select("line_id", in_csv.alias("in_csv"), in_typed.alias("in_typed"))
+        parsed.select("line_id", _csv_accepts(texts).alias("in_csv"), in_typed.alias("in_typed"))
         .where(F.col("in_csv") != F.col("in_typed"))
         .select(
             "line_id",

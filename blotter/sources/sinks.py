@@ -32,6 +32,6 @@ def write_text_lines(df: DataFrame, column: str, folder: str, order_by: Sequence
 
 
 def write_json(df: DataFrame, folder: str) -> str:
-    """Write ``df`` as JSON records into the new folder ``folder``."""
-    df.write.mode("errorifexists").json(folder)
+    """Write ``df`` as JSON records, null fields included, into the new folder ``folder``."""
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(folder)
     return folder

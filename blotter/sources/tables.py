@@ -29,15 +29,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as the session runs tasks at once.
+    """``df`` over enough partitions to keep the session busy.
 
     A large Parquet file written as one row group is read by a single task;
     parsing its text there would leave the rest of the cluster idle. Such a
-    scan is spread by a round-robin shuffle. A scan of many files or row
-    groups already has enough partitions and is returned unchanged.
+    scan is spread by a round-robin shuffle. A scan that keeps at least half of
+    the session busy is returned unchanged: the shuffle would cost more.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    if 2 * df.rdd.getNumPartitions() >= parallelism:
         return df
     return df.repartition(parallelism)
 

@@ -13,10 +13,13 @@ after the last committed batch.
   its own day however late it arrives, so no day is ever closed. The state
   holds one row per group (days, or districts by month), which stays small.
   Each batch publishes the complete table as a new snapshot folder; readers
-  take the newest complete snapshot. Nothing is ever deleted, so a retried
-  batch can only add another copy of the same snapshot.
-* The concept filter tests each line against a fixed list of near words, a
-  row-local test, so it also writes through the file sink.
+  take the newest one. Nothing is ever deleted, so a retried batch can only add
+  another copy of the same snapshot.
+* The concept filter joins the lines of each batch with the table of near words
+  and publishes the kept lines per batch.
+
+A published folder counts only once Spark has marked it as complete, so the
+traces of an interrupted attempt are never read.
 """
 
 from __future__ import annotations
@@ -34,8 +37,6 @@ from blotter.sources.incident_lines import quarantined_lines, typed_incidents
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no int, received_at timestamp_ntz, line string"
 EXTRACT_LINE_SCHEMA = "line_id bigint, line string"
-# Largest near-word list written into the concept filter's plan.
-MAX_NEAR_WORDS = 100_000
 
 
 def read_landed_lines(spark: SparkSession, landing: str, schema: str = LINE_SCHEMA,
@@ -105,36 +106,44 @@ def start_district_month_counts(spark: SparkSession, landing: str, table: str, c
     )
 
 
+def _published(spark: SparkSession, table: str) -> list[str]:
+    """One complete folder per batch of ``table``, in batch order."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(table, "version=*", "attempt=*", "_SUCCESS"))
+    marks = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    folders = sorted(mark.getPath().getParent().toString() for mark in marks or ())
+    return list({os.path.dirname(folder): folder for folder in folders}.values())
+
+
 def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
     """The newest complete snapshot written by :func:`start_snapshot_counts`."""
-    versions = spark.read.parquet(table)
-    newest = versions.agg(F.max(F.struct("version", "attempt")).alias("v")).collect()[0]["v"]
-    if newest is None:
-        return versions.drop("version", "attempt").limit(0)
-    return versions.where(
-        (F.col("version") == F.lit(newest["version"])) & (F.col("attempt") == F.lit(newest["attempt"]))
-    ).drop("version", "attempt")
+    published = _published(spark, table)
+    if not published:
+        raise ValueError(f"no complete snapshot in {table}")
+    return spark.read.parquet(published[-1])
 
 
 def start_concept_filter(spark: SparkSession, landing: str, vectors: DataFrame, output: str,
                          checkpoint: str, anchor: str = concepts.DEFAULT_ANCHOR,
                          threshold: float = concepts.DEFAULT_THRESHOLD,
                          available_now: bool = True) -> StreamingQuery:
-    """Append extract lines near the concept to ``output`` as they land.
+    """Publish extract lines near the concept in ``output``, batch by batch as they land.
 
     The vocabulary is every word with a vector, so a line's result never
-    depends on lines that come later. The near words (strictly within
-    ``threshold`` of the anchor) are counted before they are written into
-    the plan.
+    depends on lines that come later. :func:`concept_lines` reads the result.
     """
     distances = concepts.word_anchor_distance(vectors.select("word", "vector"), anchor)
     near = concepts.near_words(distances, threshold)
-    if near.count() > MAX_NEAR_WORDS:
-        raise ValueError(f"more than {MAX_NEAR_WORDS} words lie within {threshold} of {anchor!r}")
-    words = [r["word"] for r in near.collect()]
+    publish = _snapshot_writer(output)
     lines = read_landed_lines(spark, landing, EXTRACT_LINE_SCHEMA)
-    kept = concepts.lines_near(lines, words).select("line_id", "line")
-    return _file_sink(kept, output, checkpoint, available_now)
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: publish(concepts.lines_near(batch, near).select("line_id", "line"), batch_id))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def concept_lines(spark: SparkSession, output: str) -> DataFrame:
+    """All lines that :func:`start_concept_filter` has kept so far."""
+    return spark.read.schema(EXTRACT_LINE_SCHEMA).parquet(*_published(spark, output))
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from blotter.operators import clustering
 from blotter.plans import jobs
@@ -126,3 +127,19 @@ def test_cluster_month_counts_sum_to_points(spark, small_dir):
     for r in rows:
         per_cluster[r.cluster_id] = per_cluster.get(r.cluster_id, 0) + r.n
     assert all(per_cluster.get(c, 0) == s for c, s in sizes.items())
+
+
+def test_cluster_errors_and_category_mix(spark, small_dir):
+    final = {r.cluster_id: r for r in jobs.location_clustering(spark, small_dir).collect()}
+    pts = clustering.points(jobs.typed(spark, small_dir)).collect()
+    errors, mix = {}, {}
+    for p in pts:
+        dist2, cluster = min(((p.x - c.latitude) ** 2 + (p.y - c.longitude) ** 2, i) for i, c in final.items())
+        errors.setdefault(cluster, []).append(dist2)
+        mix[cluster, p.offense_code_group] = mix.get((cluster, p.offense_code_group), 0) + 1
+    for r in jobs.kmeans_cluster_mse(spark, small_dir).collect():
+        own = errors.get(r.cluster_id, [])
+        assert (r.size, r.ok) == (len(own), np.mean(own) < 0.001 if own else None)
+        assert r.mse is None if not own else r.mse == pytest.approx(np.mean(own), rel=1e-9)
+    found = {(r.cluster_id, r.offense_code_group): (r.n, r.share) for r in jobs.cluster_category_mix(spark, small_dir).collect()}
+    assert found == {key: (n, pytest.approx(n / len(errors[key[0]]))) for key, n in mix.items()}

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from blotter.operators import forecasting
+from blotter.operators import forecasting, smoothing
 from blotter.operators import holtwinters as hw
 from blotter.plans import jobs
 
@@ -77,11 +78,69 @@ def test_district_jobs_consistent(spark, small_dir):
             assert f.sse <= start[d] + 1e-9
 
 
-def test_daily_forecast_shape(spark, small_dir):
-    rows = jobs.daily_count_forecast(spark, small_dir).collect()
-    if rows:
-        assert sorted(r.h for r in rows) == list(range(1, 366))
-        assert len({(r.alpha, r.beta, r.gamma, r.sse) for r in rows}) == 1
+def _year_table(spark, monkeypatch, counts):
+    """Typed incidents with a given number per day, in place of the parsed exports."""
+    first = datetime.date(2015, 1, 1)
+    rows = [("Theft", first + datetime.timedelta(days=day)) for day, n in enumerate(counts) for _ in range(int(n))]
+    frame = spark.createDataFrame(rows, "offense_code_group string, occurred_on date")
+    monkeypatch.setattr(jobs, "typed", lambda *_: frame)
+    return first + datetime.timedelta(days=len(counts) - 1)
+
+
+def test_daily_forecast_fits_and_predicts_a_year(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    day = np.arange(800)
+    y = np.maximum(1, np.round(6 + 3 * np.sin(2 * np.pi * day / 365) + rng.normal(0, 1, 800)))
+    last = _year_table(spark, monkeypatch, y)
+    rows = sorted(jobs.daily_count_forecast(spark, "").collect(), key=lambda r: r.h)
+    assert [(r.h, r.forecast_on) for r in rows] == [(h, last + datetime.timedelta(days=h)) for h in range(1, 366)]
+    (a, b, g, sse), = {(r.alpha, r.beta, r.gamma, r.sse) for r in rows}
+    found, level, trend, season = _scalar_components(list(y), 365, a, b, g)
+    assert sse == pytest.approx(found, rel=1e-9)
+    assert sse <= hw.run(y, 365, *hw.START_POINT)[0][0] * (1 + 1e-9)
+    assert sse <= np.nanmin(hw._sse_of(y, 365, hw._grid(0.1), hw.ADDITIVE)) * (1 + 1e-9)
+    expected = [int(level[-1] + h * trend[-1] + season[435 + h - 1]) for h in range(1, 366)]
+    assert sum(r.n != n for r, n in zip(rows, expected)) <= 1  # truncation may fall either way at a whole number
+
+
+def test_weekly_forecast_per_category(spark, monkeypatch):
+    weeks = np.tile(np.arange(1, 53), 3)
+    last = _year_table(spark, monkeypatch, np.repeat(weeks, 7)[:110 * 7])
+    rows = {r.h: r for r in jobs.category_weekly_forecast(spark, "").collect()}
+    assert sorted(rows) == list(range(1, 53)) and {r.status for r in rows.values()} == {"ok"}
+    monday = last - datetime.timedelta(days=last.weekday())
+    assert rows[3].forecast_on == monday + datetime.timedelta(days=21)
+    _year_table(spark, monkeypatch, [1] * 100)
+    assert [(r.h, r.status, r.forecast) for r in jobs.category_weekly_forecast(spark, "").collect()] == [(0, "too_short", None)]
+
+
+def test_multiplicative_fit_of_districts(spark, small_dir):
+    counts = {}
+    for r in jobs.district_daily_counts(spark, small_dir).orderBy("occurred_on").collect():
+        counts.setdefault(r.district, []).append(float(r.n))
+    fitted = jobs.hw_fit_multiplicative(spark, small_dir).collect()
+    assert {r.district for r in fitted} == set(counts)
+    for r in fitted:
+        y = np.array(counts[r.district])
+        if len(y) < 14:
+            assert r.sse is None
+            continue
+        assert r.sse == pytest.approx(_scalar_components(list(y), 7, r.alpha, r.beta, r.gamma, True)[0], rel=1e-9)
+        assert r.sse <= np.nanmin(hw._sse_of(y, 7, hw._grid(0.1), hw.MULTIPLICATIVE)) * (1 + 1e-9)
+
+
+def test_backtest_of_a_steady_series_has_no_error():
+    dates = pd.Series(pd.date_range("2020-01-01", periods=500))
+    rows = forecasting.backtest_task(7, 28, 12)(dates, np.tile([3.0, 5, 4, 6, 5, 8, 9], 72)[:500])
+    assert len(rows) == 12 * 28
+    assert max(abs(r["forecast"] - r["actual"]) for r in rows) < 1e-6
+
+
+def test_moving_average_does_not_flip_its_kernel(spark):
+    days = [(datetime.date(2020, 1, d), d * d) for d in range(1, 6)]
+    series = spark.createDataFrame(days, "occurred_on date, y bigint")
+    found = smoothing.weighted_moving_average(series, (0.5, 0.25, 0.0)).orderBy("occurred_on").collect()
+    assert [r.wma for r in found] == [0.5 * 1 + 0.25 * 4, 0.5 * 4 + 0.25 * 9, 0.5 * 9 + 0.25 * 16]
 
 
 def _scalar_components(y, p, a, b, g, multiplicative=False):

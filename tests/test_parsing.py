@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime
+import json
 
 from pyspark.sql import functions as F
 
 from blotter.functions.text import split_dropping_trailing
 from blotter.operators.tables import sort_rows, table_difference
+from blotter.plans import jobs
 from blotter.sources import incident_lines as src
 from blotter.sources.extract import extract_rows
+from blotter.sources.sinks import write_json
 from blotter.sources.word_vectors import word_vectors
 
 HEADER = (
@@ -118,3 +121,49 @@ def test_word_vectors_last_line_wins_and_malformed_dropped(spark):
 def test_sort_rows_nulls_first(spark):
     df = spark.createDataFrame([(2, "b"), (None, "z"), (1, None), (1, "a")], "k int, v string")
     assert [tuple(r) for r in sort_rows(df, ["k", "v"]).collect()] == [(None, "z"), (1, None), (1, "a"), (2, "b")]
+
+
+def _files(spark, files):
+    """Made-up export files: name, arrival day and lines."""
+    rows = [(100 * f + i, name, i + 1, datetime.datetime(2018, 9, day), line)
+            for f, (name, day, texts) in enumerate(files) for i, line in enumerate(texts)]
+    return spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, received_at timestamp_ntz, line string")
+
+
+def test_every_file_is_read_by_its_own_header(spark):
+    lines = _files(spark, [("a.csv", 1, ["x,y", "1,2", "x,y", "y,z,x"]), ("b.csv", 2, ["y,z,x", '5,"6,7",', "1,2", "y,z,x"]),
+                           ("c.csv", 3, ["x,y", "8,"])])
+    rows = {r.line_id: (r.x, r.y, r.z) for r in src.csv_scan(lines).collect()}
+    assert rows == {1: ("1", "2", None), 101: (None, "5", "6,7"), 201: ("8", None, None)}
+    assert {(r.line_id, r.side) for r in src.ingest_path_difference(lines).collect()} == {(i, "csv_only") for i in rows}
+
+
+def _report(number, street, code="1402"):
+    return GOLDEN.replace("I182070943", number).replace("HECLA ST", street).replace("1402", code)
+
+
+def test_merging_file_by_file_equals_one_merge(spark, monkeypatch):
+    files = [("a.csv", 1, [HEADER, _report("I1", "OLD"), _report("I2", "SAME")]),
+             ("b.csv", 2, [HEADER, _report("I1", "NEW"), _report("I1", "NEWER"), _report("I3", "X")]),
+             ("c.csv", 3, [HEADER, _report("I2", "SAME"), _report("I1", "OLD", "7")])]
+    lines = _files(spark, files)
+    whole = sorted(map(tuple, spark.read.parquet(jobs.merge_exports(lines)).collect()))
+    table = None
+    for name in ("a.csv", "c.csv", "b.csv", "a.csv"):
+        table = jobs.merge_exports(lines.where(F.col("file_name") == name), table)
+    assert sorted(map(tuple, spark.read.parquet(table).select(spark.read.parquet(jobs.merge_exports(lines)).columns).collect())) == whole
+
+    monkeypatch.setattr(jobs, "incident_lines", lambda *_: lines)
+    changes = jobs.incident_table_difference(spark, "", datetime.datetime(2018, 9, 2)).collect()
+    assert {(r.side, r.id, r.offense_code, r.street) for r in changes} == {
+        ("removed", "I1", 1402, "OLD"), ("added", "I1", 1402, "NEWER"), ("added", "I3", 1402, "X"), ("added", "I1", 7, "OLD")}
+    versions = {(r.id, r.offense_code, r.version, r.street, r.valid_from.day, r.valid_to and r.valid_to.day)
+                for r in jobs.incident_history(spark, "").collect()}
+    assert versions == {("I1", 1402, 1, "OLD", 1, 2), ("I1", 1402, 2, "NEWER", 2, None), ("I1", 7, 1, "OLD", 3, None),
+                        ("I2", 1402, 1, "SAME", 1, None), ("I3", 1402, 1, "X", 2, None)}
+
+
+def test_json_records_keep_null_fields(spark, tmp_path):
+    write_json(spark.createDataFrame([(None, 1), (2, None)], "year int, n int").coalesce(1), str(tmp_path / "rows"))
+    written = [json.loads(line) for p in (tmp_path / "rows").glob("part-*") for line in p.read_text().splitlines()]
+    assert sorted(written, key=str) == [{"year": 2, "n": None}, {"year": None, "n": 1}]

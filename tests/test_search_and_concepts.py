@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import concepts, search
 from blotter.plans import jobs
+from blotter.sources.sinks import write_text_lines
 
 
 def _rows(spark, data):
@@ -79,7 +80,7 @@ def test_concept_filter_small_case(spark):
     assert dist == {1: 5.0, 2: 10.0, 3: None, 4: None}
     assert [r.line_id for r in concepts.concept_filter(lines, distances, 6.1).collect()] == [1]
     assert concepts.concept_filter(lines, distances, 5.0).count() == 0
-    assert [r.line_id for r in concepts.lines_near(lines, ["near"]).collect()] == [1]
+    assert [r.line_id for r in concepts.lines_near(lines, spark.createDataFrame([("near",)], "word string")).collect()] == [1]
 
 
 def test_missing_anchor_raises(spark):
@@ -97,10 +98,29 @@ def test_wider_threshold_never_loses_lines(spark, small_dir):
     assert narrow <= wide
 
 
-def test_batch_search_slices_give_the_same_answer(spark, small_dir):
+def test_many_requests_are_answered_in_one_plan(spark, small_dir):
     rows = jobs.extract_scan(spark, small_dir)
     requests = jobs.read_table(spark, small_dir, "search_requests")
-    whole = sorted(map(tuple, search.search_batch(rows, requests).collect()))
-    cols = ["request_id", "rank", "row_id", "offense_code_group", "occurred_on_date", "street", "score"]
-    sliced = sorted(map(tuple, search.search_batch(rows, requests, requests_per_plan=7).select(*cols).collect()))
-    assert whole == sliced
+    whole = {(r.request_id, r.rank): (r.row_id, r.score) for r in search.search_batch(rows, requests).collect()}
+    copies = requests.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(7)))).withColumn(
+        "request_id", F.col("request_id") + F.col("copy") * 1_000_000)
+    assert copies.count() > 256
+    many = {(r.request_id, r.rank): (r.row_id, r.score) for r in search.search_batch(rows, copies).collect()}
+    assert many == {(i + c * 1_000_000, rank): found for (i, rank), found in whole.items() for c in range(8)}
+
+
+def test_search_treats_missing_parts_as_any(spark):
+    rows = spark.createDataFrame([(1, "Theft", "1/2/15 3:04", "ELM ST"), (2, "Theft", "1/3/16 3:04", "ELM ST")],
+                                 "row_id bigint, offense_code_group string, occurred_on_date string, street string")
+    requests = spark.createDataFrame([(1, None, None, None, None, "Theft"), (2, 2016, None, 0, "", "")],
+                                     "request_id bigint, year int, month int, day int, street string, ty string")
+    found = {(r.request_id, r.rank, r.row_id) for r in search.search_batch(rows, requests).collect()}
+    assert found == {(1, 1, 1), (1, 2, 2), (2, 1, 2)}
+
+
+def test_filter_writes_the_kept_lines_in_order(spark, small_dir, tmp_path):
+    kept = {r.line_id: r.line for r in jobs.concept_filter_lines(spark, small_dir).collect()}
+    frame = spark.createDataFrame(list(kept.items()), "line_id bigint, line string").repartition(5)
+    folder = write_text_lines(frame, "line", str(tmp_path / "lines"), ["line_id"])
+    parts = sorted(p for p in (tmp_path / "lines").iterdir() if p.name.startswith("part-"))
+    assert folder and [line for p in parts for line in p.read_text().splitlines()] == [kept[i] for i in sorted(kept)]

@@ -44,3 +44,14 @@ def test_ingest_and_counts_survive_restart(spark, small_dir):
     got = sorted(map(tuple, streams.latest_snapshot(spark, counts).select("year", "month", "day", "n").collect()), key=repr)
     assert got == expected
     lines.unpersist()
+
+
+def test_interrupted_attempts_are_not_read(spark, tmp_path):
+    """The second batch is retried, and an attempt at the third one breaks off."""
+    table = str(tmp_path / "counts")
+    for version, attempt, n in ((0, "a", 1), (1, "a", 2), (1, "b", 2), (2, "z", 99)):
+        folder = os.path.join(table, f"version={version:012d}", f"attempt={attempt}")
+        spark.createDataFrame([(n, str(n))], "line_id bigint, line string").write.parquet(folder)
+    os.remove(os.path.join(folder, "_SUCCESS"))
+    assert [r.line_id for r in streams.latest_snapshot(spark, table).collect()] == [2]
+    assert sorted(r.line_id for r in streams.concept_lines(spark, table).collect()) == [1, 2]
