@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
-from blotter.llm.batches import Numbering, map_arrow
+from blotter.llm.batches import Numbering, map_arrow, smaller
 
 UNDETERMINED = "und"
 #: Training sample: documents per language, and characters taken from each at a random place.
@@ -38,6 +38,7 @@ FEATURE_BUCKETS = 1 << 16
 #: Texts are decoded in blocks of words that overlap by a context on each side.
 BLOCK_WORDS, CONTEXT_WORDS = 1_024, 32
 WORDS_AT_ONCE = 500_000
+TEXTS_AT_ONCE = 2_500
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -265,7 +266,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*field.labels, UNDETERMINED], dtype=object)
-        for batch in batches:
+        for batch in smaller(batches, TEXTS_AT_ONCE):
             shares = label_texts(field, batch.column(at).to_pylist())
             total = shares.sum(axis=1)
             best = np.where(total > 0, shares.argmax(axis=1), len(field.labels))

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from blotter.llm.batches import Numbering, map_arrow, smaller
 from blotter.llm.codeswitch import by_length
@@ -156,6 +156,11 @@ class PieceTable:
         stops = np.cumsum([0, *np.diff(self.octet_starts)[ids]])[ends].tolist()
         return [octets[a:b].decode(errors="replace").removeprefix(" ") for a, b in zip([0, *stops], stops)]
 
+    def gives_back(self, texts: Sequence[str | None], encoded: Sequence[np.ndarray]) -> list[bool]:
+        """Whether each text is what its pieces decode to."""
+        decoded = self.decode(np.concatenate(encoded), np.cumsum(list(map(len, encoded))))
+        return [(text or "") == again for text, again in zip(texts, decoded)]
+
 
 def _stretches(starts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Positions ``starts[i]`` up to ``starts[i + 1]`` for each ``i`` in ``chosen``, one after the other."""
@@ -170,23 +175,30 @@ def load_pieces(model_file: str) -> PieceTable:
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
-    """``docs`` with ``pieces``, the piece ids of ``text``.
+    """``docs`` with ``pieces``, the piece ids of ``text``, and ``exact``.
 
-    The pieces stand for the whole text, white space included. A null text has
-    null pieces, an empty one none. An input column ``pieces`` is replaced.
+    The pieces stand for the whole text, white space included. ``exact`` tells
+    whether decoding them gives the text back, which only fails for characters
+    the model cannot write. A null text has null pieces and is exact, an empty
+    one has none. Input columns of these names are replaced.
     """
-    kept = docs.drop("pieces")
+    kept = docs.drop("pieces", "exact")
     table, at = load_pieces(model_file), kept.columns.index("text")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in smaller(batches, TEXTS_AT_ONCE):
-            encoded = table.encode(batch.column(at).to_pylist())
+            texts = batch.column(at).to_pylist()
+            encoded = table.encode(texts)
+            exact = [same for start in range(0, len(texts), TEXTS_DECODED_AT_ONCE) for same in table.gives_back(
+                texts[start:start + TEXTS_DECODED_AT_ONCE], encoded[start:start + TEXTS_DECODED_AT_ONCE])]
             ends = np.cumsum([0, *map(len, encoded)]).astype(np.int32)
             pieces = pa.ListArray.from_arrays(
                 pa.array(ends), pa.array(np.concatenate(encoded).astype(np.int32)), mask=batch.column(at).is_null())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pieces], names=[*batch.schema.names, "pieces"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pieces, pa.array(exact, pa.bool_())],
+                                             names=[*batch.schema.names, "pieces", "exact"])
 
-    return map_arrow(kept, task, StructType([*kept.schema, StructField("pieces", ArrayType(IntegerType()))]))
+    return map_arrow(kept, task, StructType([
+        *kept.schema, StructField("pieces", ArrayType(IntegerType())), StructField("exact", BooleanType())]))
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:

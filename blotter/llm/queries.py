@@ -31,11 +31,9 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_and_check(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``pieces``, ``n_pieces`` and ``exact`` in place of the text."""
-    model = tokenizer_file(PIECE_MODEL)
-    decoded = pieces.decode(pieces.encode(docs, model), model)
-    return decoded.select(*(c for c in decoded.columns if c not in ("text", "decoded", "n_pieces", "exact")),
-                          F.size("pieces").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
+    """``docs`` with ``pieces``, ``exact`` and ``n_pieces`` in place of the text."""
+    encoded = pieces.encode(docs, tokenizer_file(PIECE_MODEL)).drop("text", "n_pieces")
+    return encoded.withColumn("n_pieces", F.coalesce(F.size("pieces"), F.lit(0)))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

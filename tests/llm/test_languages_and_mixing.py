@@ -58,7 +58,7 @@ def test_pieces_give_the_text_back(spark, small_dir):
     docs = spark.createDataFrame([(t, 1) for t in ODD_TEXTS], "text string, pieces int").select("text", "pieces").unionByName(
         spark.read.parquet(os.path.join(small_dir, "documents.parquet")).selectExpr("text", "1 as pieces"))
     rows = pieces.decode(pieces.encode(docs, model), model).collect()
-    assert all(r["decoded"] == r["text"] for r in rows) and len(rows) > 200
+    assert all(r["decoded"] == r["text"] and r["exact"] for r in rows) and len(rows) > 200
     assert {r["text"]: r["pieces"] for r in rows}[None] is None
     assert pieces.encode(docs.limit(0), model).count() == 0
 
