@@ -81,9 +81,8 @@ def test_code_join_keys_compare_as_text(spark):
         "INCIDENT_NUMBER string, OFFENSE_CODE string, OFFENSE_CODE_GROUP string, DISTRICT string, Lat string, Long string",
     )
     code_list = spark.createDataFrame([("619", "A"), ("289", "B")], "code string, name string")
-    for limit in (10, 0):
-        got = [(r.INCIDENT_NUMBER, r.NAME) for r in codes.incident_code_join(incidents, code_list, limit).collect()]
-        assert got == [(None, "A"), ("I1", None), ("I2", "B"), ("I3", None)], limit
+    got = [(r.INCIDENT_NUMBER, r.NAME) for r in codes.incident_code_join(incidents, code_list).collect()]
+    assert got == [(None, "A"), ("I1", None), ("I2", "B"), ("I3", None)]
     unmatched = {(r.code, r.side, r.n) for r in codes.unmatched_offense_codes(incidents, code_list).collect()}
     assert unmatched == {("00619", "incidents_only", 1), ("619", "list_only", 1)}
 
@@ -93,7 +92,8 @@ def test_code_join_equals_full_outer_join(spark, small_dir):
     scan = jobs.incident_csv_scan(spark, small_dir)
     first = dedup.keep_first(scan, ["INCIDENT_NUMBER"], ["line_id"])
     code_list = dedup.keep_first(jobs.read_table(spark, small_dir, "offense_codes"), ["code"], ["name"])
-    plain = [tuple(r) for r in codes.incident_code_join(first, code_list, broadcast_rows=-1).collect()]
+    outer = first.join(code_list.withColumnRenamed("name", "NAME"), first["OFFENSE_CODE"] == code_list["code"], "full")
+    plain = [tuple(r) for r in outer.select(*codes.JOIN_COLUMNS).collect()]
     assert sorted(fast, key=repr) == sorted(plain, key=repr)
     assert [r[0] for r in fast] == sorted((r[0] for r in fast), key=lambda v: (v is not None, v or ""))
 
