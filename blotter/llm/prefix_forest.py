@@ -26,7 +26,7 @@ from blotter.llm.batches import cut, ship_package
 TREES = 16
 STRING_BITS = 48
 #: Share of a cell's vectors that a query looks at, at least.
-CANDIDATE_SHARE = 0.65
+CANDIDATE_SHARE = 0.75
 CELL_ROWS = 25_000
 QUERY_BLOCK_ROWS = 5_000
 SEED = 11
