@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import cut, word_count
+from blotter.session import new_run_folder
+from blotter.sources.sinks import write_parquet
 
 #: Weights of the sources in name order, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -97,8 +99,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int =
     last_taken = sent.where(F.col("total") <= (every["words"] or 0)).groupBy("source_no").agg(
         F.max(F.struct("repeat", "place")).alias("last"))
 
-    cuts = cut(sources.join(last_taken, "source_no", "left").select(
-        F.col("source").alias("cut_source"), "source_size", "target", "last"))
+    # From files Spark knows how small this table is, and leaves the documents where they are.
+    spark = docs.sparkSession
+    cuts = spark.read.parquet(write_parquet(sources.join(last_taken, "source_no", "left").select(
+        F.col("source").alias("cut_source"), "source_size", "target", "last"), new_run_folder(spark, "source_cuts")))
     whole = F.col("last.repeat") + F.when(_shuffled_place() <= F.col("last.place"), 1).otherwise(0)
     new = ["size", "source_size", "target", "copies"]
     kept = [c for c in docs.columns if c not in new]
