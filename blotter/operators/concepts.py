@@ -13,6 +13,8 @@ Only the anchor's own vector (one row) is read on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from blotter.session import new_run_folder
 from blotter.sources.sinks import write_parquet
 
 DEFAULT_ANCHOR = "violence"
+DEFAULT_ANCHORS = ("violence", "theft", "fraud", "traffic")
 DEFAULT_THRESHOLD = 6.1
 
 
@@ -66,11 +69,11 @@ def word_anchor_distance(vocabulary: DataFrame, anchor: str = DEFAULT_ANCHOR) ->
     return vocabulary.select("word", euclidean_to(F.col("vector"), target).alias("distance"))
 
 
-def _text_distances(lines: DataFrame, distances: DataFrame) -> DataFrame:
-    """Smallest known-word distance per distinct category text."""
+def _text_distances(lines: DataFrame, distances: DataFrame, *keys: str) -> DataFrame:
+    """Smallest known-word distance per distinct category text, and per ``keys`` of ``distances``."""
     texts = lines.select(category_text(F.col("line")).alias("text")).where(F.col("text").isNotNull()).distinct()
     words = texts.select("text", F.explode(F.array_distinct(text_words(F.col("text")))).alias("word"))
-    return words.join(distances, "word").groupBy("text").agg(F.min("distance").alias("min_distance"))
+    return words.join(distances, "word").groupBy("text", *keys).agg(F.min("distance").alias("min_distance"))
 
 
 def line_concept_distance(lines: DataFrame, distances: DataFrame) -> DataFrame:
@@ -92,6 +95,22 @@ def concept_filter(lines: DataFrame, distances: DataFrame, threshold: float = DE
     return scored.where(F.col("min_distance") < F.lit(float(threshold))).select("line_id", "line")
 
 
+def concept_tags(lines: DataFrame, vectors: DataFrame, anchors: Sequence[str] = DEFAULT_ANCHORS,
+                 threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """``(line_id, anchor, distance)`` for every line and each anchor strictly within ``threshold`` of it.
+
+    All anchors are measured in one pass over the distinct category texts.
+    """
+    spark = lines.sparkSession
+    measured = F.array(*[
+        F.struct(F.lit(a).alias("anchor"), euclidean_to(F.col("vector"), anchor_vector(vectors, a)).alias("distance"))
+        for a in dict.fromkeys(anchors)])
+    near = vectors.select("word", F.inline(measured)).where(F.col("distance") < F.lit(float(threshold)))
+    folder = write_parquet(_text_distances(lines, near, "anchor"), new_run_folder(spark, "text_tags"))
+    texts = lines.select("line_id", category_text(F.col("line")).alias("text"))
+    return texts.join(spark.read.parquet(folder), "text").select("line_id", "anchor", F.col("min_distance").alias("distance"))
+
+
 def near_words(distances: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Words strictly within ``threshold`` of the anchor."""
     return distances.where(F.col("distance") < F.lit(float(threshold))).select("word")

@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -247,3 +247,17 @@ BACKTEST_SCHEMA = (
     "cutoff date, h int, forecast_on date, forecast double, actual double, abs_error double, "
     "alpha double, beta double, gamma double"
 )
+
+
+def unusual_days(components: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Days whose count lies more than ``deviations`` standard errors from the fitted value.
+
+    ``components`` has ``district, occurred_on, y, fitted``. The standard error
+    is that of the district's whole series, one row per day; ``z`` is the
+    day's error in its units. A series that is fitted exactly has no such day.
+    """
+    error = F.col("y") - F.col("fitted")
+    spread = F.sqrt(F.avg(error * error).over(Window.partitionBy("district")))
+    rated = components.select("district", "occurred_on", "y", "fitted", error.alias("error"), spread.alias("spread"))
+    return rated.where(F.abs("error") > F.lit(float(deviations)) * F.col("spread")).select(
+        "district", "occurred_on", "y", "fitted", (F.col("error") / F.col("spread")).alias("z"))

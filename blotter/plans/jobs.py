@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import codes as codes_op
-from blotter.operators import clustering, concepts, dedup, forecasting, profiles, search, smoothing, tokens
+from blotter.operators import (
+    clustering, concepts, dedup, forecasting, hotspots, locations, offenses, profiles, search, smoothing, textrank, tokens,
+)
 from blotter.operators import holtwinters as hw
 from blotter.operators.tables import sort_rows, table_difference
 from blotter.functions.dates import week_start
@@ -196,6 +198,16 @@ def incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(write_parquet(history, new_run_folder(spark, "incident_history")))
 
 
+def incident_location_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates for incident lines without any, from the same incident or its street."""
+    return locations.repair_locations(lines_src.classify_lines(incident_lines(spark, data_dir)))
+
+
+def offense_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offense groups that occur together in one incident, and how much more often than by chance."""
+    return offenses.offense_pairs(typed(spark, data_dir))
+
+
 # ---------------------------------------------------------------- tokens
 
 
@@ -242,6 +254,11 @@ def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.density_grid(typed(spark, data_dir))
 
 
+def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map cells where incidents concentrate significantly, joined into regions."""
+    return hotspots.hotspot_regions(density_grid(spark, data_dir))
+
+
 def density_grid_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.density_grid_by_category(typed(spark, data_dir))
 
@@ -285,6 +302,11 @@ def extract_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_rows(extract_lines(spark, data_dir))
 
 
+def textrank_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of the extract's categories and streets, ranked by TextRank."""
+    return textrank.rank_words(textrank.word_links(extract_scan(spark, data_dir)))
+
+
 def fuzzy_score(spark: SparkSession, data_dir: str, phrase: str = DEFAULT_PHRASE) -> DataFrame:
     """Every extract row's category score against ``phrase``."""
     return search.fuzzy_scores(extract_scan(spark, data_dir), phrase)
@@ -374,6 +396,11 @@ def concept_filter_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept
 
 
+def concept_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every extract line with each of the default concepts its category text lies near."""
+    return concepts.concept_tags(extract_lines(spark, data_dir), word_vector_scan(spark, data_dir))
+
+
 def concept_search(spark: SparkSession, data_dir: str,
                    request: search.SearchRequest = DEFAULT_REQUEST) -> DataFrame:
     """The default search run over the concept filter's lines only."""
@@ -506,6 +533,11 @@ def hw_components_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a district's count departs strongly from the additive weekly model."""
+    return forecasting.unusual_days(hw_components_additive(spark, data_dir))
+
+
 def hw_components_multiplicative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiplicative components per district over observed days only."""
     return forecasting.per_series(

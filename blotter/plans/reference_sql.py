@@ -549,3 +549,47 @@ CONCEPT_SEARCH_SQL = (
     + INCIDENT_SEARCH_SQL.replace("FROM extract_lines WHERE", f"FROM ({CONCEPT_FILTER_EXPORT_SQL}) WHERE")
     + ")"
 )
+
+OFFENSE_PAIRS_SQL = f"""
+WITH g AS (SELECT DISTINCT id, offense_code_group AS grp FROM ({TYPED_INCIDENTS_SQL})),
+single AS (SELECT grp, count(*) AS n FROM g GROUP BY grp),
+pairs AS (
+  SELECT a.grp AS group_a, b.grp AS group_b, count(*) AS n
+  FROM g a JOIN g b ON a.id = b.id AND a.grp < b.grp GROUP BY ALL
+)
+SELECT group_a, group_b, pairs.n, a.n AS n_a, b.n AS n_b,
+  pairs.n * (SELECT count(DISTINCT id) FROM g) / (a.n * b.n) AS lift
+FROM pairs JOIN single a ON a.grp = group_a JOIN single b ON b.grp = group_b
+"""
+
+_STREET_KEY = "nullif(lower(trim(regexp_replace({0}, ' +', ' ', 'g'), ' ')), '')"
+
+INCIDENT_LOCATION_REPAIR_SQL = f"""
+WITH known AS (SELECT *, {_STREET_KEY.format('street')} AS k FROM ({_VALID_POINTS})),
+lost AS (
+  SELECT line_id, id, {_STREET_KEY.format('street')} AS k FROM ({TYPED_INCIDENTS_SQL})
+  WHERE latitude = -1 OR longitude = -1
+  UNION ALL
+  SELECT line_id, p[1], {_STREET_KEY.format('p[14]')} FROM ({CLASSIFIED_LINES_SQL})
+  WHERE reason = 'no_latitude' AND {_INT.format('p[2]')} AND {_INT.format('p[10]')}
+    AND {_INT.format('p[12]')} AND ts IS NOT NULL
+),
+own AS (SELECT id, avg(latitude) AS y, avg(longitude) AS x FROM known GROUP BY id),
+street AS (SELECT k, avg(latitude) AS y, avg(longitude) AS x FROM known GROUP BY k)
+SELECT line_id, lost.id, coalesce(own.y, street.y) AS latitude, coalesce(own.x, street.x) AS longitude,
+  CASE WHEN own.y IS NOT NULL THEN 'incident' WHEN street.y IS NOT NULL THEN 'street' ELSE 'none' END AS located_by
+FROM lost LEFT JOIN own ON own.id = lost.id LEFT JOIN street ON street.k = lost.k
+"""
+
+CONCEPT_TAGS_SQL = " UNION ALL ".join(
+    f"SELECT line_id, '{anchor}' AS anchor, min_distance AS distance FROM ("
+    + EXTRACT_CONCEPT_DISTANCE_SQL.replace("'violence'", f"'{anchor}'") + ") WHERE min_distance < 6.1e0"
+    for anchor in ("violence", "theft", "fraud", "traffic")
+)
+
+UNUSUAL_DAYS_SQL = f"""
+SELECT district, occurred_on, y, fitted, (y - fitted) / sd AS z
+FROM (SELECT *, sqrt(avg((y - fitted) * (y - fitted)) OVER (PARTITION BY district)) AS sd
+      FROM ({HW_COMPONENTS_ADDITIVE_SQL}))
+WHERE abs(y - fitted) > 3 * sd
+"""

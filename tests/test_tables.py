@@ -60,6 +60,10 @@ REFERENCE = {
     "profile_json_export": ref.PROFILE_JSON_EXPORT_SQL,
     "preview_search": ref.PREVIEW_SEARCH_SQL,
     "concept_search": ref.CONCEPT_SEARCH_SQL,
+    "offense_pairs": ref.OFFENSE_PAIRS_SQL,
+    "incident_location_repair": ref.INCIDENT_LOCATION_REPAIR_SQL,
+    "concept_tags": ref.CONCEPT_TAGS_SQL,
+    "unusual_days": ref.UNUSUAL_DAYS_SQL,
 }
 
 
