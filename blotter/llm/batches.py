@@ -1,4 +1,4 @@
-"""Small helpers the text operators share: words, Arrow batches, cut lineage."""
+"""Small helpers the text operators share: words and Arrow batches."""
 
 from __future__ import annotations
 
@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.session import checkpoint_dir
-
 #: A word is a run of anything but the ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -70,13 +68,3 @@ def map_arrow(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator
     """``df.mapInArrow`` with this package's code on board."""
     ship_package()
     return df.mapInArrow(task, schema)
-
-
-def cut(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, so lost executors don't recompute it.
-
-    Spark removes these files once the result is no longer referenced, if
-    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()

@@ -14,8 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import cut
-from blotter.session import new_run_folder
+from blotter.session import cut, new_run_folder
 
 
 def open_index(spark: SparkSession, folder: str | None = None, buckets: int | None = None) -> str:

@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import cut, word_count
-from blotter.session import new_run_folder
+from blotter.llm.batches import word_count
+from blotter.session import cut, new_run_folder
 from blotter.sources.sinks import write_parquet
 
 #: Weights of the sources in name order, repeating.

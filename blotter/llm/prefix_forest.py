@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import cut, ship_package
+from blotter.llm.batches import ship_package
+from blotter.session import cut
 
 TREES = 16
 STRING_BITS = 48

@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import cut, map_arrow, ship_package
-from blotter.llm.components import connected_components
+from blotter.llm.batches import map_arrow, ship_package
+from blotter.operators.components import connected_components
+from blotter.session import cut
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
