@@ -6,9 +6,9 @@ are ignored. Lines whose category text lies strictly closer than a threshold
 are kept.
 
 Category texts repeat heavily, so distances are computed once per distinct
-text, written as a small table and joined back to the lines. That table is
-counted before it is broadcast; past the limit the join is left to a shuffle.
-Only the anchor's own vector (one row) is read on the driver.
+text, written as a table and joined back to the lines; Spark then knows its size
+and picks the join by it. Only the anchors' own vectors (one row each) are read
+on the driver.
 """
 
 from __future__ import annotations
