@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from blotter.operators import codes as codes_op
 from blotter.operators import (
-    clustering, concepts, dedup, forecasting, hotspots, locations, offenses, profiles, search, smoothing, textrank, tokens,
+    clustering, concepts, dedup, forecasting, hotspots, locations, offenses, profiles, repeats, search, smoothing,
+    textrank, tokens,
 )
 from blotter.operators import holtwinters as hw
 from blotter.operators.tables import sort_rows, table_difference
@@ -208,6 +209,12 @@ def offense_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return offenses.offense_pairs(typed(spark, data_dir))
 
 
+def near_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon incidents of one kind recur close to an earlier one, per offense group."""
+    needed = typed(spark, data_dir).select("id", "line_id", "offense_code_group", "occurred_on", "latitude", "longitude")
+    return repeats.near_repeats(clustering.points(dedup.keep_first(needed, ["id"], ["line_id"])))
+
+
 # ---------------------------------------------------------------- tokens
 
 
@@ -433,9 +440,17 @@ def kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.one_step(_points(spark, data_dir), _seeds(spark, data_dir))
 
 
-def _fit_location_clusters(spark: SparkSession, data_dir: str):
-    results = clustering.fit(_points(spark, data_dir), {DEFAULT_SEED_SET: _seeds(spark, data_dir)})
-    return results
+def _fit_location_clusters(spark: SparkSession, data_dir: str, points: DataFrame | None = None):
+    points = _points(spark, data_dir) if points is None else points
+    return clustering.fit(points, {DEFAULT_SEED_SET: _seeds(spark, data_dir)})
+
+
+def _in_final_clusters(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """Every point's final location cluster and one more column; the raw lines are parsed once."""
+    points = _points(spark, data_dir).select("x", "y", column)
+    points = spark.read.parquet(write_parquet(points, new_run_folder(spark, "incident_points")))
+    final = clustering.centroids_of(_fit_location_clusters(spark, data_dir, points), DEFAULT_SEED_SET)
+    return clustering.assign(spread(points), final).withColumn("cluster_id", F.col("cluster_id").cast("int"))
 
 
 def location_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,11 +475,8 @@ def kmeans_multi_seed_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per final location cluster and month, with the cluster's share of that month."""
-    final = clustering.centroids_of(_fit_location_clusters(spark, data_dir), DEFAULT_SEED_SET)
-    assigned = clustering.assign(_points(spark, data_dir), final)
-    counts = assigned.groupBy(
-        F.col("cluster_id").cast("int").alias("cluster_id"),
-        F.trunc("occurred_on", "month").alias("month_start"),
+    counts = _in_final_clusters(spark, data_dir, "occurred_on").groupBy(
+        "cluster_id", F.trunc("occurred_on", "month").alias("month_start"),
     ).agg(F.count(F.lit(1)).alias("n"))
     month_total = F.sum("n").over(Window.partitionBy("month_start"))
     return counts.withColumn("share_of_month", F.col("n") / month_total)
@@ -472,9 +484,7 @@ def cluster_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offense groups per final location cluster, with their share."""
-    final = clustering.centroids_of(_fit_location_clusters(spark, data_dir), DEFAULT_SEED_SET)
-    assigned = clustering.assign(_points(spark, data_dir), final)
-    counts = assigned.groupBy(F.col("cluster_id").cast("int").alias("cluster_id"), "offense_code_group").agg(
+    counts = _in_final_clusters(spark, data_dir, "offense_code_group").groupBy("cluster_id", "offense_code_group").agg(
         F.count(F.lit(1)).alias("n")
     )
     size = F.sum("n").over(Window.partitionBy("cluster_id"))

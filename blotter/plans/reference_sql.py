@@ -593,3 +593,17 @@ FROM (SELECT *, sqrt(avg((y - fitted) * (y - fitted)) OVER (PARTITION BY distric
       FROM ({HW_COMPONENTS_ADDITIVE_SQL}))
 WHERE abs(y - fitted) > 3 * sd
 """
+
+NEAR_REPEAT_REPORT_SQL = f"""
+WITH points AS (SELECT * FROM ({DEDUP_INCIDENTS_SQL}) WHERE latitude <> -1 AND longitude <> -1),
+repeats AS (
+  SELECT a.line_id, min(a.occurred_on - b.occurred_on) AS days_since
+  FROM points a JOIN points b ON a.offense_code_group = b.offense_code_group
+    AND b.occurred_on BETWEEN a.occurred_on - 14 AND a.occurred_on - 1
+    AND (a.latitude - b.latitude) * (a.latitude - b.latitude)
+      + (a.longitude - b.longitude) * (a.longitude - b.longitude) <= 0.000004e0
+  GROUP BY a.line_id
+)
+SELECT offense_code_group, CAST(days_since AS INTEGER) AS days_since, count(*) AS n
+FROM points LEFT JOIN repeats USING (line_id) GROUP BY ALL
+"""

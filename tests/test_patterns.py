@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pytest
 
-from blotter.operators import concepts, forecasting, hotspots, locations, offenses, textrank
+from blotter.operators import concepts, forecasting, hotspots, locations, offenses, repeats, textrank
 from blotter.plans import jobs
 
 
@@ -119,3 +119,24 @@ def test_concept_tags_need_every_anchor(spark):
     assert sorted(map(tuple, tagged)) == [(1, "bike", 0.0), (2, "bike", 0.0), (2, "theft", 0.0)]
     with pytest.raises(ValueError, match="fraud"):
         concepts.concept_tags(lines, vectors, ["theft", "fraud"])
+
+
+def test_near_repeats_equal_brute_force(spark):
+    rng = np.random.default_rng(8)
+    day = lambda i: datetime.date(2018, 1, 1) + datetime.timedelta(days=int(i))
+    rows = [(str(rng.choice(["a", "b"])), day(rng.integers(0, 90)), 42.3 + rng.random() * 0.008, -71.0 + rng.random() * 0.008)
+            for _ in range(400)]
+    rows += [("busy", day(i), 42.3, -71.0) for i in range(0, 40, 2) for _ in range(5)]  # one place, every other day
+    rows += [("busy", day(i), 42.3 + 0.0015, -71.0) for i in range(0, 40, 3)]
+    rows += [(None, day(0), 42.0, -71.0), (None, day(14), 42.0, -71.0), (None, day(29), 42.0, -71.0)]
+    expected = {}
+    for kind, on, y, x in rows:
+        back = [(on - d).days for k, d, v, u in rows if k == kind and 1 <= (on - d).days <= 14
+                and (y - v) * (y - v) + (x - u) * (x - u) <= 0.000004]
+        key = kind, min(back, default=None)
+        expected[key] = expected.get(key, 0) + 1
+    assert expected[None, 14] == 1 and expected[None, None] == 2
+    fields = "offense_code_group string, occurred_on date, latitude double, longitude double"
+    found = repeats.near_repeats(spark.createDataFrame([*rows, ("a", None, 42.3, -71.0), ("a", day(1), None, -71.0)], fields))
+    assert {(r["offense_code_group"], r["days_since"]): r["n"] for r in found.collect()} == expected
+    assert repeats.near_repeats(spark.createDataFrame([], fields)).collect() == []

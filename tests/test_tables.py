@@ -61,6 +61,7 @@ REFERENCE = {
     "preview_search": ref.PREVIEW_SEARCH_SQL,
     "concept_search": ref.CONCEPT_SEARCH_SQL,
     "offense_pairs": ref.OFFENSE_PAIRS_SQL,
+    "near_repeat_report": ref.NEAR_REPEAT_REPORT_SQL,
     "incident_location_repair": ref.INCIDENT_LOCATION_REPAIR_SQL,
     "concept_tags": ref.CONCEPT_TAGS_SQL,
     "unusual_days": ref.UNUSUAL_DAYS_SQL,
