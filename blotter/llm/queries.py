@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import codeswitch, digest_index, mixing, pieces, prefix_forest, repeated_spans, simhash
+from blotter.llm import codeswitch, digest_index, grid_codes, mixing, pieces, prefix_forest, repeated_spans, simhash
+from blotter.session import cut
 from blotter.sources.tables import read_table
 
 #: A merge-based vocabulary with byte fallback, in the folder of tokenizer files.
@@ -64,3 +65,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 20 words that occur earlier."""
     docs = read_table(spark, folder, "documents")
     return repeated_spans.remove_repeats(docs, window=20).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for every vector, what it loses, and what the vectors of its label lose together."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = grid_codes.compress(vectors)
+    coded = cut(coded)
+    per_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("error").alias("label_error"))
+    code = F.lower(F.concat_ws("", F.transform("codes", lambda entry: F.lpad(F.hex(entry), 2, "0"))))
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error",
+        F.lit(grid_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"))
