@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import codeswitch, digest_index, grid_codes, mixing, pieces, prefix_forest, repeated_spans, simhash
+from blotter.llm import (alignment, codeswitch, digest_index, grid_codes, mixing, pieces, pitman_yor, prefix_forest,
+                         repeated_spans, simhash)
 from blotter.session import cut
 from blotter.sources.tables import read_table
 
 #: A merge-based vocabulary with byte fallback, in the folder of tokenizer files.
 PIECE_MODEL = "piece_bpe_32k.model"
+#: A byte-level vocabulary.
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 
 
 def tokenizer_file(name: str) -> str:
@@ -77,3 +80,16 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     return coded.join(per_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", code.alias("code"), "error", "label_error",
         F.lit(grid_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level tokens of every document line up with its pieces."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return alignment.align(docs, tokenizer_file(BYTE_LEVEL_TOKENIZER), tokenizer_file(PIECE_MODEL)).drop("text")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a language model that has not seen every seventh."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return pitman_yor.score(docs, ~held_out).withColumn("held_out", ~F.col("learned")).drop("learned")
