@@ -193,6 +193,88 @@ def fit(pts: DataFrame, models: Mapping[int, Centroids], eta: float = DEFAULT_ET
         cached.unpersist()
 
 
+# Seeding: rounds of drawing, and points expected per cluster and round.
+SEEDING_ROUNDS = 5
+DRAWN_PER_CLUSTER = 20
+# Seedings tried on the drawn points.
+SEEDING_TRIALS = 50
+
+
+def _draw(pts: DataFrame, drawn: np.ndarray, wanted: int, number: int) -> np.ndarray:
+    """About ``wanted`` points, each as likely as its squared distance to the points drawn before.
+
+    The chance hangs on the coordinates alone, so a rerun draws the same points.
+    """
+    def distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return ((x[:, None] - drawn[:, 0]) ** 2 + (y[:, None] - drawn[:, 1]) ** 2).min(axis=1)
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (batch[c].to_numpy(zero_copy_only=False) for c in ("x", "y"))
+            step = max(1, DISTANCES_AT_ONCE // len(drawn))
+            far = [distances(x[i:i + step], y[i:i + step]) for i in range(0, len(x), step)]
+            yield pa.record_batch([batch["x"], batch["y"], pa.array(np.concatenate(far) if far else x), batch["n"]],
+                                  names=["x", "y", "dist2", "n"])
+
+    rated = pts.mapInArrow(rate, "x double, y double, dist2 double, n long")
+    cost = rated.agg(F.sum(F.col("dist2") * F.col("n"))).first()[0] or 0.0
+    if cost <= 0:
+        return drawn[:0]
+    chance = (F.xxhash64("x", "y", F.lit(number)) / F.lit(2.0 ** 64)) + 0.5
+    taken = rated.where(chance < F.col("dist2") * F.col("n") * F.lit(wanted / cost)).select("x", "y").collect()
+    return np.array(sorted(map(tuple, taken)), float).reshape(-1, 2)
+
+
+def chosen_seeds(pts: DataFrame, k: int) -> Centroids:
+    """``k`` different points to start from, spread over the data by squared distance.
+
+    A few rounds draw some hundred points in parallel; each stands for the
+    points nearest to it. Many seedings are then tried on these few, and the
+    best one's points are the seeds, numbered from 1. With fewer than ``k``
+    different points each is a seed. Reruns choose the same.
+    """
+    places = pts.where("x is not null and y is not null").groupBy("x", "y").agg(F.count("*").alias("n")).persist()
+    try:
+        few = places.select("x", "y").orderBy("x", "y").limit(k + 1).collect()
+        if len(few) <= k:
+            return [(i, x, y) for i, (x, y) in enumerate(few, 1)]
+        first = places.orderBy(F.xxhash64("x", "y"), "x", "y").select("x", "y").first()
+        drawn = np.array([tuple(first)], float)
+        for number in range(SEEDING_ROUNDS):
+            drawn = np.unique(np.concatenate([drawn, _draw(places, drawn, DRAWN_PER_CLUSTER * k, number)]), axis=0)
+        drawn = np.unique(np.concatenate([drawn, np.array([tuple(p) for p in few], float)]), axis=0)
+        stats = _round_stats(pts, [(i, x, y) for i, (x, y) in enumerate(drawn.tolist())])
+    finally:
+        places.unpersist()
+    weight = np.array([stats.get(i, (0,))[0] for i in range(len(drawn))], float)
+    return [(i, x, y) for i, (x, y) in enumerate(_best_seeding(drawn, weight, k).tolist(), 1)]
+
+
+def _best_seeding(drawn: np.ndarray, weight: np.ndarray, k: int) -> np.ndarray:
+    """``k`` of the drawn points from which a weighted k-means ends best."""
+    rng = np.random.default_rng(0)
+    to_all = ((drawn[:, None] - drawn[None]) ** 2).sum(axis=2)
+    best, least = None, np.inf
+    for _ in range(SEEDING_TRIALS):
+        seeds = [int(rng.choice(len(drawn), p=weight / weight.sum()))]
+        while len(seeds) < k:
+            far = to_all[seeds].min(axis=0)
+            likely = far * np.maximum(weight, 1e-9)
+            seeds.append(int(rng.choice(len(drawn), p=likely / likely.sum())))
+        centres = drawn[seeds]
+        for _ in range(30):
+            dist2 = ((drawn[:, None] - centres[None]) ** 2).sum(axis=2)
+            own = dist2.argmin(axis=1)
+            size = np.bincount(own, weight, k)
+            moved = np.stack([np.bincount(own, weight * drawn[:, i], k) for i in (0, 1)], axis=1)
+            centres = np.where(size[:, None] > 0, moved / np.maximum(size, 1e-300)[:, None], centres)
+        cost = (((drawn[:, None] - centres[None]) ** 2).sum(axis=2).min(axis=1) * weight).sum()
+        near = ((centres[:, None] - drawn[None]) ** 2).sum(axis=2).argmin(axis=1)
+        if cost < least and len(set(near.tolist())) == k:
+            best, least = near, cost
+    return drawn[best if best is not None else seeds]
+
+
 def one_step(pts: DataFrame, centroids: Centroids) -> DataFrame:
     """One round from ``centroids``: sizes, moved centroids, shifts and errors.
 

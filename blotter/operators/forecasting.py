@@ -249,6 +249,112 @@ BACKTEST_SCHEMA = (
 )
 
 
+def forecast_range_task(period: int, horizon: int, outside: int = 20):
+    """Fit and forecast, with a range that leaves out one in ``outside`` earlier misses on each side.
+
+    The series is ended early after each of its days, from two periods on, and
+    forecast from there with the same parameters. One run over the series
+    passes through all those states, so each costs only its forecasts.
+    """
+    def task(dates, y):
+        n = len(y)
+        if n < 2 * period:
+            return []
+        a, b, g, _ = hw.fit(y, period)
+        _, level, trend, ring, path = hw.run(y, period, a, b, g, keep_path=True)
+        ahead = hw.forecast(level[0], trend[0], ring[0], n, period, horizon)
+        # S[0 .. n-1]: the starting season, then one new value per step.
+        seasons = np.concatenate([hw.initial_state(y, period)[2], path["season"][:, 0]])
+        ends = np.arange(2 * period, n)
+        rows = []
+        for h in range(1, horizon + 1):
+            j = ends[ends + h <= n]
+            earlier = (path["level"][j - period - 1, 0] + h * path["trend"][j - period - 1, 0]
+                       + seasons[j - period + (h - 1) % period])
+            misses = np.sort(y[j + h - 1] - earlier)
+            m, point = len(misses), float(ahead[h - 1])
+            # Rounded up to whole misses, counted from 0.
+            low, high = -(-m // outside) - 1, -(-m * (outside - 1) // outside) - 1
+            rows.append({"h": h, "forecast_on": _days(dates, n - 1, h), "forecast": point,
+                         "low": point + float(misses[low]) if m else None,
+                         "high": point + float(misses[high]) if m else None,
+                         "misses": m, "alpha": a, "beta": b, "gamma": g})
+        return rows
+
+    return task
+
+
+RANGE_SCHEMA = ("h int, forecast_on date, forecast double, low double, high double, misses int, "
+                "alpha double, beta double, gamma double")
+
+
+def season_lengths_task(noise: float = 0.01):
+    """Cycles that stand out in the power spectrum, as they would by chance in ``noise`` of all series."""
+    def task(dates, y):
+        most = len(y) // 2
+        if most < 2 or np.ptp(y) == 0:
+            return []
+        power = np.abs(np.fft.rfft(y - y.mean())[1:most + 1]) ** 2
+        share = power / power.sum()
+        found = np.flatnonzero(share > np.log(most / noise) / most) + 1
+        return [{"cycles": int(k), "period": len(y) / int(k), "share": float(share[k - 1])} for k in found if k >= 2]
+
+    return task
+
+
+SEASON_SCHEMA = "cycles int, period double, share double"
+
+
+def level_runs(x: np.ndarray, shortest: int, penalty: float) -> list[int]:
+    """Where the cheapest division of ``x`` into runs starts its runs.
+
+    A division costs the squared distances to its runs' means, and ``penalty``
+    for every run after the first. Runs have ``shortest`` values at least. Of
+    equally cheap divisions that with the fewest runs is chosen, then the one
+    with the earliest changes.
+    """
+    n = len(x)
+    if n < 2 * shortest:
+        return [0]
+    total, squares = np.r_[0, np.cumsum(x)], np.r_[0, np.cumsum(x * x)]
+    even = 1e-9 * max(squares[-1], 1e-300)
+    cost, runs, ends = np.full(n + 1, np.inf), np.zeros(n + 1), np.zeros(n + 1, int)
+    cost[n] = -penalty
+    # Ends that can never be part of the cheapest division again are dropped.
+    open_ends = np.array([n])
+    for start in range(n - shortest, -1, -1):
+        if start + shortest < n and np.isfinite(cost[start + shortest]):
+            open_ends = np.r_[start + shortest, open_ends]
+        size = open_ends - start
+        inside = squares[open_ends] - squares[start] - (total[open_ends] - total[start]) ** 2 / size
+        whole = inside + penalty + cost[open_ends]
+        near = np.flatnonzero(whole <= whole.min() + even)
+        best = near[np.lexsort((open_ends[near], runs[open_ends[near]]))[0]]
+        cost[start], runs[start], ends[start] = whole[best], runs[open_ends[best]] + 1, open_ends[best]
+        open_ends = open_ends[inside + cost[open_ends] <= whole.min() + penalty + even]
+    starts = [0]
+    while ends[starts[-1]] < n:
+        starts.append(int(ends[starts[-1]]))
+    return starts
+
+
+def level_changes_task(shortest: int = 28, strictness: float = 3.0):
+    """Runs of days at a lasting level, the month of the year aside."""
+    def task(dates, y):
+        month = dates.dt.month.to_numpy()
+        usual = np.bincount(month, y, 13) / np.maximum(np.bincount(month, minlength=13), 1)
+        x = y - usual[month]
+        jitter = np.mean(np.diff(x) ** 2) / 2 if len(x) > 1 else 0.0
+        starts = level_runs(x, shortest, strictness * jitter * np.log(len(x)))
+        return [{"run": i, "first_on": _days(dates, a), "last_on": _days(dates, b - 1), "mean_count": float(y[a:b].mean())}
+                for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(y)]), 1)]
+
+    return task
+
+
+LEVEL_SCHEMA = "run int, first_on date, last_on date, mean_count double"
+
+
 def unusual_days(components: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Days whose count lies more than ``deviations`` standard errors from the fitted value.
 

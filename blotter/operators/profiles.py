@@ -108,6 +108,62 @@ def density_grid_by_category(incidents: DataFrame, cell: float = DEFAULT_CELL_DE
     return _count(valid_points(incidents), "offense_code_group", *_cells(cell))
 
 
+#: Heat that a point gives to cells 0, 1, 2 and 3 steps away in one direction, in 64ths.
+HEAT_SPREAD = (20, 15, 6, 1)
+FINE_CELL_DEGREES = 0.001
+
+
+def heat_map_pyramid(incidents: DataFrame, levels: int = 7, cell: float = FINE_CELL_DEGREES) -> DataFrame:
+    """A smooth heat map at ``levels`` zoom levels: ``level, cell_y, cell_x, n, heat``.
+
+    Each point spreads a heat of 1 over the cells around its own. Points are
+    counted per cell first; the counts are then spread along the rows and,
+    in a second pass, along the columns. Each level's cells are four times
+    those of the level before. Heat is added up in whole numbers, so levels
+    agree exactly.
+    """
+    reach = len(HEAT_SPREAD) - 1
+    steps = F.explode(F.array(*(F.struct(F.lit(d).alias("d"), F.lit(HEAT_SPREAD[abs(d)]).alias("w"))
+                                for d in range(-reach, reach + 1)))).alias("step")
+    spread = density_grid(incidents, cell).withColumn("heat", F.col("n"))
+    for axis in ("cell_x", "cell_y"):
+        other = "cell_y" if axis == "cell_x" else "cell_x"
+        spread = spread.select(other, axis, "n", "heat", steps).groupBy(
+            other, (F.col(axis) + F.col("step.d")).alias(axis)).agg(
+            F.sum(F.when(F.col("step.d") == 0, F.col("n")).otherwise(0)).alias("n"),
+            F.sum(F.col("heat") * F.col("step.w")).alias("heat"))
+    whole = float(sum(HEAT_SPREAD) * 2 - HEAT_SPREAD[0]) ** 2
+    at = lambda axis: F.floor(F.col(axis) / F.pow(F.lit(2.0), "level")).alias(axis)
+    return spread.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))).groupBy(
+        "level", at("cell_y"), at("cell_x")).agg(F.sum("n").alias("n"), (F.sum("heat") / F.lit(whole)).alias("heat"))
+
+
+def year_to_date(incidents: DataFrame, keys: tuple[str, ...] = ("district", "offense_code_group")) -> DataFrame:
+    """Incidents per month and group, this year so far against the same months of last year.
+
+    Every combination of ``keys`` that occurs has a row for every calendar
+    month from the first to the last of ``occurred_on``. ``ytd_before`` is null
+    unless last year's months are covered from January, and ``change`` also
+    where last year had none.
+    """
+    month = F.trunc("occurred_on", "month").alias("month_start")
+    counts = incidents.groupBy(*keys, month).agg(F.count("*").alias("n"))
+    bounds = counts.agg(F.min("month_start").alias("first_month"), F.max("month_start").alias("last_month"))
+    # One row: the months that the whole table covers.
+    months = bounds.select("first_month", F.explode(
+        F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    every = counts.select(*keys).distinct().join(F.broadcast(months)).withColumn("n", F.lit(0))
+    filled = every.unionByName(counts, allowMissingColumns=True).groupBy(*keys, "month_start").agg(
+        F.sum("n").alias("n"), F.max("first_month").alias("first_month"))
+    of_year = Window.partitionBy(*keys, F.year("month_start")).orderBy("month_start")
+    summed = filled.withColumn("ytd", F.sum("n").over(of_year))
+    before = F.lag("ytd", 12).over(Window.partitionBy(*keys).orderBy("month_start"))
+    covered = F.add_months(F.trunc("month_start", "year"), -12) >= F.col("first_month")
+    return summed.withColumn("ytd_before", F.when(covered, before)).select(
+        *keys, "month_start", "n", "ytd", "ytd_before",
+        F.when(F.col("ytd_before") > 0, (F.col("ytd") - F.col("ytd_before")) / F.col("ytd_before")).alias("change"))
+
+
 def approx_distinct_incidents_by_month(incidents: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct incident numbers per (year, month).
 

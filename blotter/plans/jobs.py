@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from blotter.operators import codes as codes_op
 from blotter.operators import (
     clustering, concepts, dedup, forecasting, hotspots, locations, offenses, profiles, repeats, search, smoothing,
-    textrank, tokens,
+    suggestions, textrank, tokens,
 )
 from blotter.operators import holtwinters as hw
 from blotter.operators.tables import sort_rows, table_difference
 from blotter.functions.dates import week_start
-from blotter.session import new_run_folder
+from blotter.session import cut, new_run_folder
 from blotter.sources import incident_lines as lines_src
 from blotter.sources.extract import extract_rows
 from blotter.sources.sinks import write_json, write_parquet, write_text_lines
@@ -261,6 +261,16 @@ def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.density_grid(typed(spark, data_dir))
 
 
+def heat_map_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smooth location heat map at seven zoom levels, ready to be drawn as map tiles."""
+    return profiles.heat_map_pyramid(typed(spark, data_dir))
+
+
+def year_to_date_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per district, offense group and month, this year so far against last year."""
+    return profiles.year_to_date(dedup_incidents(spark, data_dir))
+
+
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map cells where incidents concentrate significantly, joined into regions."""
     return hotspots.hotspot_regions(density_grid(spark, data_dir))
@@ -330,6 +340,12 @@ def fuzzy_search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_batch(extract_scan(spark, data_dir), read_table(spark, data_dir, SEARCH_REQUESTS))
 
 
+def search_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word probably meant for every misspelt word of the stored search requests."""
+    return suggestions.suggest(read_table(spark, data_dir, SEARCH_REQUESTS), extract_scan(spark, data_dir),
+                               {"ty": "offense_code_group", "street": "street"})
+
+
 def preview_search(spark: SparkSession, data_dir: str,
                    request: search.SearchRequest = DEFAULT_REQUEST) -> DataFrame:
     """The quick search that only looks at the first lines of the extract."""
@@ -459,6 +475,15 @@ def location_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.select("cluster_id", "latitude", "longitude", "size", "sse", "rounds")
 
 
+def self_seeded_clustering(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """K-means from ``k`` starting points chosen from the data."""
+    points = spark.read.parquet(write_parquet(_points(spark, data_dir).select("x", "y"), new_run_folder(spark, "incident_points")))
+    seeds = clustering.chosen_seeds(spread(points), k)
+    fitted = clustering.results_frame(spark, clustering.fit(points, {0: seeds}) if seeds else [])
+    chosen = spark.createDataFrame(seeds, "cluster_id int, seed_latitude double, seed_longitude double")
+    return chosen.join(fitted, "cluster_id").select(*chosen.columns, "latitude", "longitude", "size", "sse", "rounds")
+
+
 def kmeans_cluster_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared distance per final cluster, and whether it is below 0.001."""
     fitted = location_clustering(spark, data_dir)
@@ -597,6 +622,29 @@ def district_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.select("district", "h", "forecast_on", "forecast", "alpha", "beta", "gamma")
 
 
+def forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district forecasts with the range that nine in ten earlier misses would give."""
+    return forecasting.per_series(
+        _district_counts(spark, data_dir), ["district"], forecasting.RANGE_SCHEMA,
+        forecasting.forecast_range_task(WEEK_DAYS, DISTRICT_HORIZON),
+    )
+
+
+def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each district's daily count moved to a lasting new level, seasons aside."""
+    return forecasting.per_series(
+        _district_counts(spark, data_dir), ["district"], forecasting.LEVEL_SCHEMA, forecasting.level_changes_task())
+
+
+def season_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the seasons in the daily counts are, for the whole city and per district."""
+    districts = cut(_district_counts(spark, data_dir)).select(F.lit("district").alias("scope"), "district", "occurred_on", "n")
+    city = districts.groupBy("occurred_on").agg(F.sum("n").alias("n")).select(
+        F.lit("city").alias("scope"), F.lit(None).cast("string").alias("district"), "occurred_on", "n")
+    return forecasting.per_series(
+        districts.unionByName(city), ["scope", "district"], forecasting.SEASON_SCHEMA, forecasting.season_lengths_task())
+
+
 def daily_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly-season additive forecast of all daily counts, 365 days ahead.
 
