@@ -10,9 +10,9 @@ Scores use Spark's built-in ``levenshtein`` inside higher-order array
 functions, so no Python runs per row. A single search scores each distinct
 category and street once, broadcasts those small tables to the rows and ends
 in a per-task top-k (``TakeOrderedAndProject``). A batch of
-searches scores each distinct category and street once per request, joins
-the candidates back by equality, and keeps ten rows per request with a
-window that Spark limits inside each task before the shuffle.
+searches scores each distinct category and street once per distinct phrase,
+matches requests once per distinct pair of the two, and keeps ten rows per
+request with a window that Spark limits inside each task before the shuffle.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ NO_WORDS_COST = 10000
 # Cost of a date that does not match the request.
 DATE_MISMATCH_COST = 1000
 TOP_ROWS = 10
-# Blocks of requests that distinct field values are scored against in parallel.
-REQUEST_BLOCKS = 16
+# Blocks into which distinct field values, and the phrases they are scored against, are dealt.
+BLOCKS = 16
 
 
 def split_words(text: str | None) -> list[str]:
@@ -158,19 +158,22 @@ def _phrase_words(phrase: Column) -> Column:
 
 
 def _matching_requests(rows: DataFrame, column: str, requests: DataFrame, phrase: str) -> DataFrame:
-    """Per distinct value of ``column`` the requests it scores below the cut-off for.
+    """``(column, request_id, score)``: the requests that each distinct value suits, below the cut-off.
 
-    Every value meets every request once, in blocks of requests, so the edit
-    distances grow with the number of distinct values, not with the rows.
+    Every distinct value meets every distinct phrase once. Both are dealt into
+    blocks, and each pair of blocks is one task's work, so neither side has to
+    fit into one.
     """
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(REQUEST_BLOCKS - 1))).alias("block")
-    values = rows.select(column).where(F.col(column).isNotNull()).distinct().select(column, blocks)
-    asked = requests.select("request_id", "year", "month", "day", _phrase_words(F.col(phrase)).alias("words"),
-                            F.pmod(F.hash("request_id"), F.lit(REQUEST_BLOCKS)).alias("block"))
-    scored = values.join(asked, "block").withColumn("score", phrase_score_column(F.col(column), F.col("words")))
-    match = F.struct("request_id", "score", *[F.coalesce(part, F.lit(0)).alias(part) for part in ("year", "month", "day")])
-    return _written(scored.where(F.col("score") < F.lit(SCORE_CUTOFF)).groupBy(column).agg(
-        F.collect_list(match).alias(f"_{column}_matches")))
+    every = F.sequence(F.lit(0), F.lit(BLOCKS - 1))
+    of = lambda key: F.pmod(F.hash(key), F.lit(BLOCKS))
+    values = rows.select(column).where(F.col(column).isNotNull()).distinct().select(
+        column, of(column).alias("value_block"), F.explode(every).alias("phrase_block"))
+    asked = requests.groupBy(_phrase_words(F.col(phrase)).alias("words")).agg(F.collect_list("request_id").alias("requests"))
+    scored = values.join(asked.select("*", of("words").alias("phrase_block"), F.explode(every).alias("value_block")),
+                         ["value_block", "phrase_block"]).select(
+        column, "requests", phrase_score_column(F.col(column), F.col("words")).alias("score"))
+    return _written(scored.where(F.col("score") < F.lit(SCORE_CUTOFF)).select(
+        column, F.explode("requests").alias("request_id"), "score"))
 
 
 def search_batch(rows: DataFrame, requests: DataFrame, top: int = TOP_ROWS,
@@ -178,21 +181,22 @@ def search_batch(rows: DataFrame, requests: DataFrame, top: int = TOP_ROWS,
                  ) -> DataFrame:
     """The ``top`` best rows of every request, ranked per request, in one plan.
 
-    ``requests`` has ``request_id, year, month, day, street, ty``. A row looks
-    up which requests its category and its street suit and intersects the two
-    lists in place, so only real matches become rows. Spark keeps the ``top``
-    of each request inside every task before it shuffles any.
+    ``requests`` has ``request_id, year, month, day, street, ty``. Rows with
+    the same category, street and date score alike, so only the first ``top``
+    of them can be among a request's best. Requests are matched once per
+    distinct pair of category and street, and only those rows look them up.
     """
-    groups = _matching_requests(rows, "offense_code_group", requests, "ty")
-    streets = _matching_requests(rows, "street", requests, "street")
-    on_date = F.filter("_offense_code_group_matches", lambda r: date_parts_match(
-        F.col("occurred_on_date"), r["year"], r["month"], r["day"]))
-    street_score = F.map_from_entries(F.transform("_street_matches", lambda r: F.struct(r["request_id"], r["score"])))
-    looked_up = rows.join(groups, "offense_code_group").join(streets, "street")
-    both = F.transform(on_date, lambda r: F.struct(
-        r["request_id"].alias("request_id"), (r["score"] + F.col("_scores")[r["request_id"]]).cast("int").alias("score")))
-    candidates = looked_up.withColumn("_scores", street_score).select(
-        *columns, F.inline(F.filter(both, lambda m: m["score"] < F.lit(SCORE_CUTOFF))))
+    alike = Window.partitionBy("offense_code_group", "street", "occurred_on_date").orderBy("row_id")
+    first = _written(rows.select(*columns, F.row_number().over(alike).alias("_place")).where(
+        F.col("_place") <= F.lit(top)).drop("_place"))
+    groups = _matching_requests(first, "offense_code_group", requests, "ty").withColumnRenamed("score", "group_score")
+    streets = _matching_requests(first, "street", requests, "street")
+    dates = requests.select("request_id", *(F.coalesce(F.col(part), F.lit(0)).alias(f"_{part}") for part in ("year", "month", "day")))
+    suited = first.select("offense_code_group", "street").distinct().join(groups, "offense_code_group").join(
+        streets, ["street", "request_id"]).withColumn("score", (F.col("score") + F.col("group_score")).cast("int")).where(
+        F.col("score") < F.lit(SCORE_CUTOFF)).drop("group_score").join(dates, "request_id")
+    on_date = date_parts_match(F.col("occurred_on_date"), F.col("_year"), F.col("_month"), F.col("_day"))
+    candidates = first.join(suited, ["offense_code_group", "street"]).where(on_date)
     per_request = Window.partitionBy("request_id").orderBy("score", "row_id")
     ranked = candidates.withColumn("rank", F.row_number().over(per_request).cast("int"))
     return ranked.where(F.col("rank") <= F.lit(top)).select("request_id", "rank", *columns, "score")

@@ -1,10 +1,10 @@
-"""Suggest known words for misspelt ones, by way of an index of letter pairs.
+"""Find known words close to given ones, by way of an index of letter pairs, and suggest them.
 
 An edit changes at most two of a word's letter pairs, its start and end
 included. Words within a few edits of each other therefore share most of
 their pairs, so only words that meet in the index often enough are compared.
 Words without a pair in common can still be close if both are short; those are
-compared directly, where the index alone does not settle the matter.
+compared directly.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.session import cut
 
-#: Suggestions must be nearer than this.
+#: Words must be nearer than this.
 FAR = 5
 
 
@@ -38,40 +38,32 @@ def known_words(rows: DataFrame, fields: dict[str, str]) -> DataFrame:
     return rows.select(words).groupBy("w.field", F.col("w.word").alias("known")).agg(F.count("*").alias("n"))
 
 
-def letter_pairs(word: Column) -> Column:
-    """Each pair of neighbouring letters, with a number that tells repeated pairs apart."""
-    padded = F.concat(F.lit("\u0002"), word, F.lit("\u0003"))
+def letter_pairs(words: DataFrame, word: str) -> DataFrame:
+    """``words`` with a row per distinct pair of neighbouring letters in ``word``, and how often it comes there."""
+    padded = F.concat(F.lit("\u0002"), F.col(word), F.lit("\u0003"))
     pairs = F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda i: F.substr(padded, i, F.lit(2)))
-    return F.transform(pairs, lambda pair, i: F.struct(
-        pair.alias("letters"), F.size(F.filter(F.slice(pairs, 1, i + 1), lambda p: p == pair)).alias("nth")))
+    return words.select("*", F.explode(pairs).alias("letters")).groupBy(*words.columns, "letters").agg(
+        F.count("*").alias(f"in_{word}"))
 
 
-def _best(pairs: DataFrame) -> DataFrame:
-    """The nearest known word per ``(field, word)``; ties to the commoner, then to the first in code point order."""
-    near = pairs.withColumn("distance", F.levenshtein("word", "known", FAR - 1)).where("distance >= 0")
-    return near.groupBy("field", "word").agg(F.min(F.struct("distance", (-F.col("n")).alias("rarity"), "known")).alias("best"))
+def near_words(words: DataFrame, known: DataFrame, far: int = FAR) -> DataFrame:
+    """``(field, word, known, distance)`` for all pairs of a field that are nearer than ``far`` edits.
 
-
-def nearest_known(words: DataFrame, known: DataFrame, far: int = FAR) -> DataFrame:
-    """``(field, word, suggestion, distance)`` for those ``words(field, word)`` with a known word nearer than ``far``."""
+    ``words(field, word)`` and ``known(field, known)`` hold each word once.
+    """
     most = far - 1
+    # Two words of fewer letters may be near and share no pair.
+    short = 2 * most - 1
     longer = F.greatest(F.length("word"), F.length("known"))
-    index = known.select("field", "known", "n", F.explode(letter_pairs(F.col("known"))).alias("pair"))
-    asked = words.select("field", "word", F.explode(letter_pairs(F.col("word"))).alias("pair"))
-    shared = asked.join(index, ["field", "pair"]).where(F.abs(F.length("word") - F.length("known")) <= most)
+    similar_length = F.abs(F.length("word") - F.length("known")) <= most
+    index, asked = letter_pairs(known.select("field", "known"), "known"), letter_pairs(words.select("field", "word"), "word")
     # A word of n letters has n + 1 pairs, and each edit spoils two at most.
-    meeting = shared.groupBy("field", "word", "known", "n").agg(F.count("*").alias("shared")).where(
+    meeting = asked.join(index, ["field", "letters"]).where(similar_length & (longer > short)).groupBy(
+        "field", "word", "known").agg(F.sum(F.least("in_word", "in_known")).alias("shared")).where(
         F.col("shared") >= longer + 1 - 2 * most)
-    by_index = cut(_best(meeting))
-
-    # Without a shared pair, two edits or more are needed for every four pairs: such words are no nearer than this.
-    nearest_unshared = F.ceil((F.length("word") + 1) / 2)
-    open_words = words.join(by_index, ["field", "word"], "left").where(
-        (nearest_unshared <= most) & (F.col("best").isNull() | (F.col("best.distance") >= nearest_unshared)))
-    short = known.where(F.length("known") + 1 <= 2 * most)
-    directly = _best(open_words.select("field", "word").join(short, "field"))
-    return by_index.unionByName(directly).groupBy("field", "word").agg(F.min("best").alias("best")).select(
-        "field", "word", F.col("best.known").alias("suggestion"), F.col("best.distance").cast("int").alias("distance"))
+    both_short = words.where(F.length("word") <= short).join(known.where(F.length("known") <= short), "field").where(similar_length)
+    pairs = meeting.select("field", "word", "known").unionByName(both_short.select("field", "word", "known"))
+    return pairs.withColumn("distance", F.levenshtein("word", "known", most)).where("distance >= 0")
 
 
 def suggest(requests: DataFrame, rows: DataFrame, fields: dict[str, str]) -> DataFrame:
@@ -85,6 +77,9 @@ def suggest(requests: DataFrame, rows: DataFrame, fields: dict[str, str]) -> Dat
     words = _words_of({field: field for field in fields})
     asked = requests.select("request_id", F.explode(words).alias("w")).select("request_id", "w.*")
     unknown = cut(asked.join(known.withColumnRenamed("known", "word"), ["field", "word"], "left_anti"))
-    found = nearest_known(unknown.select("field", "word").distinct(), known)
-    return unknown.join(found, ["field", "word"], "left").select(
-        "request_id", "field", "position", "word", "suggestion", "distance")
+    near = near_words(unknown.select("field", "word").distinct(), known.select("field", "known")).join(known, ["field", "known"])
+    # Ties go to the commoner word, then to the first in code point order.
+    best = near.groupBy("field", "word").agg(F.min(F.struct("distance", -F.col("n"), "known")).alias("best"))
+    return unknown.join(best, ["field", "word"], "left").select(
+        "request_id", "field", "position", "word", F.col("best.known").alias("suggestion"),
+        F.col("best.distance").cast("int").alias("distance"))
