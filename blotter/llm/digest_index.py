@@ -8,26 +8,43 @@ index side of the join is read in place, without a shuffle.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.session import cut, new_run_folder
+from blotter.sources.sinks import write_parquet
 
 
 def open_index(spark: SparkSession, folder: str | None = None, buckets: int | None = None) -> str:
     """Name of a session table over the digest index in ``folder``, created if new.
 
-    Without a folder the index starts empty in a new run folder. ``buckets``
-    must be the same at every opening; it defaults to the session's number of
-    shuffle partitions.
+    Without a folder the index starts empty in a new run folder. The number of
+    buckets is stored beside a new index and read from there ever after;
+    asking for another one is an error. It starts out as ``buckets``, or else
+    as the session's number of shuffle partitions.
     """
-    folder = folder or os.path.join(new_run_folder(spark, "digest_index"), "index")
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"digest_index_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE TABLE {name} (digest BINARY, keep_id BIGINT, load STRING) USING parquet "
+    folder = (folder or os.path.join(new_run_folder(spark, "digest_index"), "index")).rstrip("/")
+    layout = f"{folder}-layout"
+    try:
+        stored = spark.read.schema("buckets int").parquet(layout).first()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = None
+    if stored is None:
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        write_parquet(spark.createDataFrame([(buckets,)], "buckets int"), layout)
+    elif buckets not in (None, stored["buckets"]):
+        raise ValueError(f"the index in {folder} has {stored['buckets']} buckets, not {buckets}")
+    else:
+        buckets = stored["buckets"]
+    name = f"digest_index_{hashlib.sha256(folder.encode()).hexdigest()[:32]}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id BIGINT, load STRING) USING parquet "
               f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{folder}'")
     return name
 
@@ -40,12 +57,14 @@ def _append_new(groups: DataFrame, index: str, load: str) -> None:
      .repartition(buckets, "digest").sortWithinPartitions("digest").write.insertInto(index))
 
 
-def deduplicate(docs: DataFrame, index: str) -> DataFrame:
+def deduplicate(docs: DataFrame, index: str, load: str | None = None) -> DataFrame:
     """Decide for every document whether it stays, and add the new texts to ``index``.
 
     Texts are equal if their characters are the same; a null text counts as
     empty. Of equal texts in this load the row with the largest doc_id stays,
-    unless an earlier load already brought the text: then none does.
+    unless an earlier load already brought the text: then none does. ``load``
+    names this load, so that repeating it after a failure recognises the texts
+    it has already added as its own; without a name every call is a new load.
 
     Returns ``doc_id, keep_id`` (the document that stays, perhaps of an
     earlier load), ``group_size`` (equal rows in this load), ``kept`` and
@@ -53,7 +72,7 @@ def deduplicate(docs: DataFrame, index: str) -> DataFrame:
     its text exactly one stays; null doc_ids rank lowest. Other columns play
     no part.
     """
-    spark, load = docs.sparkSession, uuid.uuid4().hex
+    spark, load = docs.sparkSession, load or uuid.uuid4().hex
     digests = cut(docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"),
                                        F.monotonically_increasing_id().alias("row")).alias("doc"),
                               F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")))
@@ -68,13 +87,16 @@ def deduplicate(docs: DataFrame, index: str) -> DataFrame:
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def first_copies(docs: DataFrame, index: str) -> DataFrame:
-    """The rows of ``docs`` that :func:`deduplicate` keeps, with all their columns.
+def first_copies(docs: DataFrame, index: str, load: str | None = None) -> DataFrame:
+    """The rows of ``docs`` that :func:`deduplicate` keeps, with all their columns, whatever their names.
 
     Of rows that repeat a doc_id and its text, any one is returned.
     """
-    kept = deduplicate(docs, index).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
-    digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (digest == kept["text_sha256"]))
-    repeat = F.row_number().over(Window.partitionBy("kept_id", "text_sha256").orderBy("text_sha256"))
-    return found.withColumn("kept_row", repeat).where("kept_row = 1").select(*(docs[c] for c in docs.columns))
+    kept = deduplicate(docs, index, load).where("kept").select(
+        F.struct(F.col("doc_id"), F.unhex("text_sha256").alias("digest")).alias("key"))
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"),
+                   F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    found = rows.join(kept, "key", "left_semi").withColumn("repeat", repeat).where("repeat = 1")
+    return found.select(*(F.col("row").getField(c).alias(c) for c in docs.columns))

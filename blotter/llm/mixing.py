@@ -1,8 +1,8 @@
 """Mix document sources to target weights by weighted fair queueing.
 
 Every source feeds its documents in a shuffled order. A document's virtual
-finish time is the number of words its source has fed so far, divided by the
-source's target; sorted by that time, all sources advance in proportion. The
+time is the number of words its source has fed up to the document's middle,
+divided by the source's target; sorted by that time, all sources advance in proportion. The
 mix is the sorted stream, cut where the word budget is spent. A source whose
 target exceeds its size feeds its documents again.
 """
@@ -24,7 +24,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 SHUFFLE_SEED = 17
 #: Rows that one sorted range should hold when running totals are formed.
-RANGE_ROWS = 100_000
+RANGE_ROWS = 10_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -94,9 +94,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int =
     queued = running_total(queued, "size", ["source_no"], place_range, ["place"])
     repeats = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1)
     timed = queued.withColumn("repeat", F.explode(repeats)).withColumn(
-        "finish", (F.col("repeat") * F.col("source_size") + F.col("total")) / F.col("target")).drop("total")
-    sent = running_total(timed, "size", [], F.floor(F.col("finish") * ranges), ["finish", "source_no", "place"])
-    last_taken = sent.where(F.col("total") <= (every["words"] or 0)).groupBy("source_no").agg(
+        "time", (F.col("repeat") * F.col("source_size") + F.col("total") - F.col("size") / 2) / F.col("target")).drop("total")
+    sent = running_total(timed, "size", [], F.floor(F.col("time") * ranges), ["time", "source_no", "place"])
+    # By its middle, the last document is left out as often as it is let in.
+    last_taken = sent.where(F.col("total") - F.col("size") / 2 <= (every["words"] or 0)).groupBy("source_no").agg(
         F.max(F.struct("repeat", "place")).alias("last"))
 
     # From files Spark knows how small this table is, and leaves the documents where they are.
@@ -105,7 +106,16 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int =
         F.col("source").alias("cut_source"), "source_size", "target", "last"), new_run_folder(spark, "source_cuts")))
     whole = F.col("last.repeat") + F.when(_shuffled_place() <= F.col("last.place"), 1).otherwise(0)
     new = ["size", "source_size", "target", "copies"]
-    kept = [c for c in docs.columns if c not in new]
-    return docs.select(*kept).join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(
-        *kept, word_count(F.col("text")).alias("size"), "source_size", "target",
+    rows = docs.select("source", "text", "doc_id", F.struct("*").alias("row"))
+    return rows.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(
+        *(F.col("row").getField(c).alias(c) for c in docs.columns if c not in new),
+        word_count(F.col("text")).alias("size"), "source_size", "target",
         F.coalesce(whole, F.lit(0)).cast("int").alias("copies"))
+
+
+def take(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The documents of the mix with all their own columns; those taken more than once are repeated."""
+    rows = docs.select("source", "text", "doc_id", F.struct("*").alias("own"))
+    taken = mix(rows, weights, max_repeats).where("copies > 0").select(
+        "own", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return taken.select(*(F.col("own").getField(c).alias(c) for c in docs.columns))

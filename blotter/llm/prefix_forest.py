@@ -8,8 +8,8 @@ until its ranges hold enough candidates. Those are scored exactly.
 
 Vectors are dealt into cells of bounded size, each with its own forest, and
 queries visit the cells in blocks. The number of candidates is a share of the
-cell, because vectors without structure have no smaller neighbourhood that
-holds the nearest ones.
+cell, found by trying some queries, because vectors without structure have no
+small neighbourhood that holds the nearest ones.
 """
 
 from __future__ import annotations
@@ -26,21 +26,28 @@ from blotter.session import cut
 
 TREES = 16
 STRING_BITS = 48
-#: Share of a cell's vectors that a query looks at, at least.
-CANDIDATE_SHARE = 0.75
+#: Shares of a cell's vectors that a query may look at. The smallest is taken that finds ``RECALL`` of the
+#: true neighbours of ``TRIAL_QUERIES`` queries; vectors in clusters need little, those without structure much.
+CANDIDATE_SHARES = (0.02, 0.05, 0.1, 0.2, 0.4, 0.6, 0.75)
+RECALL = 0.97
+TRIAL_QUERIES = 50
 CELL_ROWS = 25_000
 QUERY_BLOCK_ROWS = 5_000
 SEED = 11
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``(vec_id, embedding)`` without null, zero or non-finite vectors, all of the commonest length."""
+    """``(vec_id, embedding)`` without null, zero or non-finite vectors."""
     values = F.col("embedding").cast("array<double>")
-    sound = vectors.select("vec_id", values.alias("embedding")).where(
+    return vectors.select("vec_id", values.alias("embedding")).where(
         F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0))
-    lengths = sound.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return sound.where(F.size("embedding") == (lengths["n"] if lengths else 0))
+
+
+def usual_length(vectors: DataFrame) -> int:
+    """The commonest length of the vectors, 0 if there are none."""
+    lengths = vectors.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    return lengths["n"] if lengths else 0
 
 
 class Forest:
@@ -85,11 +92,24 @@ class Forest:
             yield np.flatnonzero(seen)
 
 
+def needed_share(forest: Forest, queries: np.ndarray, k: int) -> float:
+    """The smallest share of the cell with which some of the queries find most of their ``k`` nearest."""
+    trial = queries[:: max(1, len(queries) // TRIAL_QUERIES)]
+    k = min(k, len(forest.vectors))
+    truth = np.argpartition(-(trial @ forest.vectors.T), k - 1, axis=1)[:, :k]
+    for share in CANDIDATE_SHARES[:-1]:
+        found = forest.candidates(trial, max(k + 1, int(np.ceil(share * len(forest.vectors)))))
+        if np.mean([np.isin(near, rows).mean() for near, rows in zip(truth, found)]) >= RECALL:
+            return share
+    return CANDIDATE_SHARES[-1]
+
+
 def best_of_cell(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int,
-                 share: float = CANDIDATE_SHARE, trees: int = TREES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                 share: float | None = None, trees: int = TREES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(query_id, vec_id, score)`` of each query's ``k`` best candidates in a cell, the query's own row left out."""
     forest = Forest(vectors, trees)
     found = []
+    share = needed_share(forest, queries, k) if share is None else share
     least = max(k + 1, int(np.ceil(share * len(ids))))
     for query_id, query, rows in zip(query_ids, queries, forest.candidates(queries, least)):
         rough = vectors[rows] @ query
@@ -108,22 +128,24 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = CANDIDATE_SHARE,
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float | None = None,
             trees: int = TREES, cell_rows: int = CELL_ROWS) -> DataFrame:
     """The ``k`` vectors found nearest to each query: ``query_id, rank, vec_id, score``.
 
     Both inputs are ``(vec_id, embedding)``. Nearness is the inner product in
     double precision; ties go to the smaller vec_id. A query never finds its
     own vec_id. Vectors that are null or zero, hold null or non-finite
-    components, or differ in length from most others take no part, nor do
+    components, or differ in length from most ``vectors`` take no part, nor do
     null vec_ids. Of equal vectors only the ``k + 1`` smallest vec_ids are
     kept as candidates, since no others can be among the nearest. Repeated
-    vec_ids count once. Other columns play no part.
+    vec_ids count once. Other columns play no part. ``share`` fixes the part of
+    a cell that a query looks at; by default it is found by trial.
     """
     same = Window.partitionBy("embedding").orderBy("vec_id")
     usable = usable_vectors(vectors.where("vec_id is not null").dropDuplicates(["vec_id"]))
-    items = cut(usable.withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1).drop("place"))
-    asked = cut(usable_vectors(queries.where("vec_id is not null").dropDuplicates(["vec_id"])))
+    alike = F.size("embedding") == usual_length(usable)
+    items = cut(usable.where(alike).withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1).drop("place"))
+    asked = cut(usable_vectors(queries.where("vec_id is not null").dropDuplicates(["vec_id"])).where(alike))
     cells = -(-items.count() // cell_rows) or 1
     blocks = -(-asked.count() // QUERY_BLOCK_ROWS) or 1
     cell = F.pmod(F.xxhash64("vec_id"), F.lit(cells)).cast("int")
