@@ -1,8 +1,10 @@
 """From raw documents to token ids: a corpus for language-model training in five stages.
 
 Each stage takes what the one before kept and returns a DataFrame. ``run``
-writes every stage's result as Parquet and reads it again, so a restart or a
-lost executor never goes back further than one stage.
+writes every stage's result as Parquet and reads it again, so a lost executor
+never costs more than the work of one stage. A new run starts from the
+documents. Every stage but the last returns the input's columns, whatever
+their names.
 """
 
 from __future__ import annotations
@@ -23,9 +25,12 @@ MIN_LANGUAGE_SHARE = 0.4
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and those in which no language prevails."""
-    found = codeswitch.identify_languages(docs, docs.where(~codeswitch.held_out(F.col("doc_id"))))
+    others = [c for c in docs.columns if c != "text"]
+    packed = docs.select("text", F.struct(*others).alias("others"))
+    found = codeswitch.identify_languages(packed, docs.where(~codeswitch.held_out(F.col("doc_id"))))
     known = (F.col("lang_pred") != codeswitch.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SHARE)
-    return found.where(known).select(docs.columns)
+    return found.where(known).select(*(
+        F.col(c) if c == "text" else F.col("others").getField(c).alias(c) for c in docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +47,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents by source weight; those taken more than once are repeated."""
-    mixed = mixing.mix(docs, weights=(5, 2, 1), max_repeats=3).where("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    return mixing.take(docs, weights=(5, 2, 1), max_repeats=3)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
