@@ -2,9 +2,10 @@
 
 Every source feeds its documents in a shuffled order. A document's virtual
 time is the number of words its source has fed up to the document's middle,
-divided by the source's target; sorted by that time, all sources advance in proportion. The
-mix is the sorted stream, cut where the word budget is spent. A source whose
-target exceeds its size feeds its documents again.
+divided by the source's target, so a source's last document is left out as
+often as it is let in. Sorted by that time, all sources advance in proportion.
+The mix is the sorted stream, cut where the word budget is spent. A source
+whose target exceeds its size feeds its documents again.
 """
 
 from __future__ import annotations
@@ -96,8 +97,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int =
     timed = queued.withColumn("repeat", F.explode(repeats)).withColumn(
         "time", (F.col("repeat") * F.col("source_size") + F.col("total") - F.col("size") / 2) / F.col("target")).drop("total")
     sent = running_total(timed, "size", [], F.floor(F.col("time") * ranges), ["time", "source_no", "place"])
-    # By its middle, the last document is left out as often as it is let in.
-    last_taken = sent.where(F.col("total") - F.col("size") / 2 <= (every["words"] or 0)).groupBy("source_no").agg(
+    last_taken = sent.where(F.col("total") <= (every["words"] or 0)).groupBy("source_no").agg(
         F.max(F.struct("repeat", "place")).alias("last"))
 
     # From files Spark knows how small this table is, and leaves the documents where they are.

@@ -33,7 +33,7 @@ CONTEXTS = 1 << 16
 TEXTS_AT_ONCE = 500
 WORDS_REMEMBERED = 600_000
 
-#: Passes over the counts that settle the restaurants' numbers of tables, and what is redrawn in the last one.
+#: Passes over the counts that settle the restaurants' numbers of tables, and the sweeps of each.
 PASSES = 2
 BURN_IN, SAMPLES = 3, 5
 STRENGTH = 1.0
@@ -134,12 +134,21 @@ class Restaurants:
                                   _chance(self.entry_words, self.context, sweep))
         self._seat_parent(sweep)
 
-    def probability(self) -> np.ndarray:
-        """Of each word in its context."""
-        s = self.seating
-        own = self.n - s.discount * self.tables
-        passed_on = STRENGTH + s.discount * s.tables[self.context]
-        return (own + passed_on * self.parent_probability()[self.of]) / (STRENGTH + s.customers[self.context])
+    def sample(self) -> None:
+        """Settle, then keep the average of some samples as the numbers of tables and of the parent's customers."""
+        kept = []
+        for sweep in range(1, BURN_IN + SAMPLES + 1):
+            self.redraw(sweep)
+            if sweep > BURN_IN:
+                kept.append((self.tables, self.parent_customers, self.parent_tables))
+        self.tables, self.parent_customers, self.parent_tables = (sum(x) / SAMPLES for x in zip(*kept))
+
+    def probability(self, totals: Seating) -> np.ndarray:
+        """Of each word in its context, averaged over the samples whose totals these are."""
+        self.seating = totals
+        own = self.n - totals.discount * self.tables
+        passed_on = STRENGTH + totals.discount * totals.tables[self.context]
+        return (own + passed_on * self.parent_probability()[self.of]) / (STRENGTH + totals.customers[self.context])
 
 
 def _restaurants(batch: pa.RecordBatch, seating: Seating) -> tuple[Restaurants, np.ndarray]:
@@ -152,13 +161,12 @@ def _restaurants(batch: pa.RecordBatch, seating: Seating) -> tuple[Restaurants,
 
 
 def _count_tables(words: DataFrame, seating: Seating) -> Seating:
-    """The restaurants' totals after some sweeps."""
+    """The restaurants' average totals over the samples drawn given ``seating``."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CONTEXTS + 2)
         for batch in batches:
             here, _ = _restaurants(batch, seating)
-            for sweep in range(1, BURN_IN + 1):
-                here.redraw(sweep)
+            here.sample()
             total[:CONTEXTS] += np.bincount(here.context, here.tables, CONTEXTS)
             total[CONTEXTS:] += here.parent_customers.sum(), here.parent_tables.sum()
         used = np.flatnonzero(total)
@@ -177,8 +185,12 @@ def _discount(once: int, twice: int) -> float:
     return float(np.clip(once / max(once + 2 * twice, 1), 0.05, 0.95))
 
 
-def fit(words: DataFrame) -> tuple[Seating, int, int]:
-    """Settle the restaurants over ``words(word, contexts, n)``; also the number of tokens and of distinct ones."""
+def fit(words: DataFrame) -> tuple[Seating, Seating, int, int]:
+    """Settle the restaurants over ``words(word, contexts, n)``.
+
+    Returns what the last samples were drawn from and their average totals,
+    then the number of tokens and of distinct ones.
+    """
     seen = F.size(F.filter("contexts", lambda c: c["n"] > 0))
     ones = lambda k: F.sum(F.size(F.filter("contexts", lambda c: c["n"] == k)))
     facts = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct"), F.sum(seen).alias("entries"),
@@ -193,23 +205,23 @@ def fit(words: DataFrame) -> tuple[Seating, int, int]:
     seating = Seating(_discount(facts["once"] or 0, facts["twice"] or 0), _discount(facts["one_context"], facts["two_contexts"]),
                       1 / (distinct + 1), customers, tables, float(entries), float(distinct))
     for _ in range(PASSES):
-        seating = _count_tables(words, seating)
-    return seating, tokens, distinct
+        before, seating = seating, _count_tables(words, seating)
+    return before, seating, tokens, distinct
+
 
+def log_probabilities(words: DataFrame, seating: Seating, totals: Seating) -> DataFrame:
+    """``(word, context, n, score)``: the log10 probability of each word in each of its contexts.
 
-def log_probabilities(words: DataFrame, seating: Seating) -> DataFrame:
-    """``(word, context, n, score)``: the log10 probability of each word in each of its contexts."""
+    The samples are those that :func:`fit` drew last, so the probabilities of
+    a context add up to 1.
+    """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             here, sizes = _restaurants(batch, seating)
-            total = np.zeros(len(here.n))
-            for sweep in range(1, BURN_IN + SAMPLES + 1):
-                here.redraw(sweep)
-                if sweep > BURN_IN:
-                    total += here.probability()
+            here.sample()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(here.entry_words), pa.array(here.context, pa.int32()),
-                 pa.array(np.repeat(batch.column("n").to_numpy(), sizes)), pa.array(np.log10(total / SAMPLES))],
+                 pa.array(np.repeat(batch.column("n").to_numpy(), sizes)), pa.array(np.log10(here.probability(totals)))],
                 names=["word", "context", "n", "score"])
 
     return map_arrow(words, task, "word long, context int, n long, score double")
@@ -267,11 +279,11 @@ def score(docs: DataFrame, learned: Column) -> DataFrame:
         held.groupBy("word", "context").agg(F.sum("n").alias("n"))
         .groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("contexts"), F.sum("n").alias("n")),
         new_run_folder(spark, "word_counts")))
-    seating, tokens, distinct = fit(words)
+    seating, totals, tokens, distinct = fit(words)
 
     known = (F.col("n") > 0).cast("long").alias("n_known")
     base = F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).alias("base_score")
-    values = held.drop("n").join(log_probabilities(words, seating), ["word", "context"]).select(
+    values = held.drop("n").join(log_probabilities(words, seating, totals), ["word", "context"]).select(
         "block", "number", known, base, "score")
     return sums_over_items(blocks, fields, values, ["n_known", "base_score", "score"]).select(
         "doc_id", "learned", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -139,3 +139,25 @@ def test_no_documents(spark, docs):
     assert digest_index.deduplicate(none, digest_index.open_index(spark)).count() == 0
     assert simhash.near_duplicates(none).count() == 0
     assert repeated_spans.remove_repeats(none).count() == 0
+
+
+def test_index_keeps_its_buckets(spark, tmp_path):
+    folder = str(tmp_path / "index")
+    texts = spark.createDataFrame([(i, f"text {i}") for i in range(200)], "doc_id long, text string")
+    assert digest_index.first_copies(texts, digest_index.open_index(spark, folder, buckets=4)).count() == 200
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        assert digest_index.first_copies(texts, digest_index.open_index(spark, folder)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    with pytest.raises(ValueError):
+        digest_index.open_index(spark, folder, buckets=3)
+
+
+def test_repeated_load_keeps_its_texts(spark):
+    index = digest_index.open_index(spark)
+    texts = spark.createDataFrame([(1, "a"), (2, "a"), (3, None)], "doc_id long, text string")
+    for _ in range(2):
+        assert {r["doc_id"] for r in digest_index.first_copies(texts, index, load="monday").collect()} == {2, 3}
+    assert digest_index.first_copies(texts, index, load="tuesday").count() == 0
