@@ -10,11 +10,14 @@ key's rows in one task. Keys that are nearly unique gain nothing from it.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.sources.sinks import write_parquet
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row with the smallest ``order`` values."""
@@ -58,6 +61,47 @@ def merge_upsert(current: DataFrame | None, updates: DataFrame,
     return keep_last(merged, list(keys), list(order))
 
 
+#: Parts of a new merged table. A merge rewrites the parts that hold its keys.
+MERGED_PARTS = 64
+
+
+def _part(keys: Sequence[str], parts: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+
+
+def merge_into_parts(updates: DataFrame, folder: str, current: str | None = None,
+                     keys: Sequence[str] = ("id", "offense_code"), parts: int = MERGED_PARTS) -> str:
+    """Merge ``updates`` into a table kept in parts by a hash of ``keys``, and return the new table's list.
+
+    A table is a small list of its parts' folders, so the new one can share
+    the parts without changes. Files go into the new ``folder``. An existing
+    table keeps its number of parts.
+    """
+    spark = updates.sparkSession
+    listed = {r["part"]: r["folder"] for r in spark.read.parquet(current).collect()} if current else dict.fromkeys(range(parts))
+    updates = updates.withColumn("part", _part(keys, len(listed)))
+    rows, touched = os.path.join(folder, "rows"), set(listed)
+    if current:
+        # Written once: the new rows say which parts to read.
+        updates = spark.read.parquet(write_parquet(updates, os.path.join(folder, "updates")))
+        touched = {r["part"] for r in updates.select("part").distinct().collect()}
+    before = [listed[part] for part in sorted(touched) if listed[part]]
+    old = spark.read.parquet(*before).withColumn("part", _part(keys, len(listed))) if before else None
+    merged = merge_upsert(old, updates, [*keys, "part"]).select(*updates.columns)
+    write_parquet(merged.repartition("part"), rows, ["part"])
+    filled = {r["part"] for r in spark.read.schema(merged.schema).parquet(rows).select("part").distinct().collect()}
+    write_parquet(spark.createDataFrame([], merged.drop("part").schema), os.path.join(folder, "empty"))
+    listed |= {part: os.path.join(rows, f"part={part}") for part in filled}
+    return write_parquet(spark.createDataFrame(sorted(listed.items()), "part int, folder string"), os.path.join(folder, "parts"))
+
+
+def read_merged(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of a table that :func:`merge_into_parts` has listed in ``table``."""
+    empty = spark.read.parquet(os.path.join(os.path.dirname(table), "empty"))
+    folders = [r["folder"] for r in spark.read.parquet(table).where("folder is not null").orderBy("part").collect()]
+    return spark.read.schema(empty.schema).parquet(*folders) if folders else empty
+
+
 def record_versions(updates: DataFrame, columns: Sequence[str],
                     keys: Sequence[str] = ("id", "offense_code")) -> DataFrame:
     """Every version of each record, with its number and period of validity.

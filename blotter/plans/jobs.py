@@ -148,17 +148,17 @@ MERGED_COLUMNS = [
 
 
 def merge_exports(lines: DataFrame, current: str | None = None) -> str:
-    """Merge the incidents of export ``lines`` into the table in folder ``current``.
+    """Merge the incidents of export ``lines`` into the table listed in folder ``current``.
 
-    Only the new lines and the current table are read, not the exports merged
-    before. The merged table is written to a new folder, which is returned.
-    It keeps each row's file and line, so a file that comes late, or twice,
-    never replaces newer rows.
+    Returns the folder that lists the merged table's parts, for
+    :func:`blotter.operators.dedup.read_merged`. Only the new lines and the
+    parts that hold their keys are read and written anew; the others are
+    shared with the table before, which stays as it was. Rows keep their file
+    and line, so a file that comes late, or twice, never replaces newer rows.
     """
     spark = lines.sparkSession
     updates = lines_src.typed_incidents(lines, ["received_at", "file_name", "line_no"])
-    merged = dedup.merge_upsert(spark.read.parquet(current) if current else None, updates)
-    return write_parquet(merged, new_run_folder(spark, "merged_incidents"))
+    return dedup.merge_into_parts(updates, new_run_folder(spark, "merged_incidents"), current)
 
 
 def incident_merge_upsert(spark: SparkSession, data_dir: str, current: str | None = None) -> DataFrame:
@@ -167,9 +167,10 @@ def incident_merge_upsert(spark: SparkSession, data_dir: str, current: str | Non
     Each export file replaces the rows of its keys; later files win. All
     files of the data folder are merged in one aggregation, which equals
     merging them one by one because the latest row always wins. ``current``
-    is the folder of an earlier table to go on from.
+    is what :func:`merge_exports` returned for an earlier table to go on from.
     """
-    return spark.read.parquet(merge_exports(incident_lines(spark, data_dir), current)).select(*MERGED_COLUMNS)
+    merged = merge_exports(incident_lines(spark, data_dir), current)
+    return dedup.read_merged(spark, merged).select(*MERGED_COLUMNS)
 
 
 RECORD_COLUMNS = [c for c in MERGED_COLUMNS if c not in ("line_id", "received_at")]

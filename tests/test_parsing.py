@@ -8,6 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from blotter.functions.text import split_dropping_trailing
+from blotter.operators import dedup
 from blotter.operators.tables import sort_rows, table_difference
 from blotter.plans import jobs
 from blotter.sources import incident_lines as src
@@ -147,11 +148,16 @@ def test_merging_file_by_file_equals_one_merge(spark, monkeypatch):
              ("b.csv", 2, [HEADER, _report("I1", "NEW"), _report("I1", "NEWER"), _report("I3", "X")]),
              ("c.csv", 3, [HEADER, _report("I2", "SAME"), _report("I1", "OLD", "7")])]
     lines = _files(spark, files)
-    whole = sorted(map(tuple, spark.read.parquet(jobs.merge_exports(lines)).collect()))
+    columns = dedup.read_merged(spark, jobs.merge_exports(lines)).columns
+    whole = sorted(map(tuple, dedup.read_merged(spark, jobs.merge_exports(lines)).collect()))
     table = None
     for name in ("a.csv", "c.csv", "b.csv", "a.csv"):
-        table = jobs.merge_exports(lines.where(F.col("file_name") == name), table)
-    assert sorted(map(tuple, spark.read.parquet(table).select(spark.read.parquet(jobs.merge_exports(lines)).columns).collect())) == whole
+        before, table = table, jobs.merge_exports(lines.where(F.col("file_name") == name), table)
+    assert sorted(map(tuple, dedup.read_merged(spark, table).select(columns).collect())) == whole
+    # The last merge brought I1 and I2 alone: the parts of other records are shared, not written again.
+    parts = [{r["part"]: r["folder"] for r in spark.read.parquet(t).where("folder is not null").collect()} for t in (before, table)]
+    assert 1 <= sum(parts[0][part] == folder for part, folder in parts[1].items()) < len(parts[1])
+    assert dedup.read_merged(spark, jobs.merge_exports(lines.limit(0))).count() == 0
 
     monkeypatch.setattr(jobs, "incident_lines", lambda *_: lines)
     changes = jobs.incident_table_difference(spark, "", datetime.datetime(2018, 9, 2)).collect()
