@@ -38,7 +38,7 @@ def open_index(spark: SparkSession, folder: str | None = None, buckets: int | No
         stored = None
     if stored is None:
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        write_parquet(spark.createDataFrame([(buckets,)], "buckets int"), layout)
+        write_parquet(spark.range(1).select(F.lit(buckets).cast("int").alias("buckets")), layout)
     elif buckets not in (None, stored["buckets"]):
         raise ValueError(f"the index in {folder} has {stored['buckets']} buckets, not {buckets}")
     else:
