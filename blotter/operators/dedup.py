@@ -61,24 +61,24 @@ def merge_upsert(current: DataFrame | None, updates: DataFrame,
     return keep_last(merged, list(keys), list(order))
 
 
-#: Parts of a new merged table. A merge rewrites the parts that hold its keys.
-MERGED_PARTS = 64
-
-
 def _part(keys: Sequence[str], parts: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
 
 
 def merge_into_parts(updates: DataFrame, folder: str, current: str | None = None,
-                     keys: Sequence[str] = ("id", "offense_code"), parts: int = MERGED_PARTS) -> str:
+                     keys: Sequence[str] = ("id", "offense_code"), parts: int | None = None) -> str:
     """Merge ``updates`` into a table kept in parts by a hash of ``keys``, and return the new table's list.
 
     A table is a small list of its parts' folders, so the new one can share
-    the parts without changes. Files go into the new ``folder``. An existing
-    table keeps its number of parts.
+    the parts without changes. Files go into the new ``folder``. A new table gets
+    ``parts`` parts, or else the session's number of shuffle partitions, and
+    keeps that number ever after.
     """
     spark = updates.sparkSession
-    listed = {r["part"]: r["folder"] for r in spark.read.parquet(current).collect()} if current else dict.fromkeys(range(parts))
+    if current:
+        listed = {r["part"]: r["folder"] for r in spark.read.parquet(current).collect()}
+    else:
+        listed = dict.fromkeys(range(parts or int(spark.conf.get("spark.sql.shuffle.partitions"))))
     updates = updates.withColumn("part", _part(keys, len(listed)))
     rows, touched = os.path.join(folder, "rows"), set(listed)
     if current:
