@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import codes as codes_op
 from blotter.operators import (
-    clustering, concepts, dedup, forecasting, hotspots, locations, offenses, profiles, repeats, search, smoothing,
+    clustering, concepts, dedup, forecasting, hotspots, locations, offenses, outbreaks, profiles, repeats, search, smoothing,
     suggestions, textrank, tokens,
 )
 from blotter.operators import holtwinters as hw
@@ -210,6 +210,11 @@ def offense_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return offenses.offense_pairs(typed(spark, data_dir))
 
 
+def offense_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when each offense group was most unusually frequent, and whether chance explains it."""
+    return outbreaks.offense_outbreaks(dedup_incidents(spark, data_dir))
+
+
 def near_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon incidents of one kind recur close to an earlier one, per offense group."""
     needed = typed(spark, data_dir).select("id", "line_id", "offense_code_group", "occurred_on", "latitude", "longitude")

@@ -17,6 +17,8 @@ after the last committed batch.
   another copy of the same snapshot.
 * The concept filter joins the lines of each batch with the table of near words
   and publishes the kept lines per batch.
+* The live incidents table is merged part by part. Each batch publishes where
+  the new table and the list of its changes lie; both were written before.
 
 A published folder counts only once Spark has marked it as complete, so the
 traces of an interrupted attempt are never read.
@@ -26,14 +28,15 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.operators import concepts, profiles
+from blotter.operators import concepts, dedup, profiles
 from blotter.sources.incident_lines import quarantined_lines, typed_incidents
+from blotter.sources.sinks import write_parquet
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no int, received_at timestamp_ntz, line string"
 EXTRACT_LINE_SCHEMA = "line_id bigint, line string"
@@ -146,6 +149,47 @@ def concept_lines(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(EXTRACT_LINE_SCHEMA).parquet(*_published(spark, output))
 
 
+def start_live_incidents(spark: SparkSession, landing: str, table: str, checkpoint: str, columns: Sequence[str],
+                         files_per_batch: int = 4, available_now: bool = True) -> StreamingQuery:
+    """Merge export files into the current incidents ``table`` as they land, and list every change.
+
+    A landed file holds whole export files. Later exports replace the rows of
+    their (id, offense_code); a change is a new record or another value in one of ``columns``.
+    ``table`` and ``checkpoint`` belong together: a batch that the table
+    already has is not merged again. Read the results with
+    :func:`live_incidents` and :func:`live_changes`.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        published = _published(session, table)
+        if any(os.path.basename(os.path.dirname(folder)) == f"version={batch_id:012d}" for folder in published):
+            return
+        current = session.read.parquet(published[-1]).first()["incidents"] if published else None
+        folder = os.path.join(table, "batches", uuid.uuid4().hex)
+        updates = session.read.parquet(write_parquet(
+            typed_incidents(batch, list(dedup.MERGE_ORDER)), os.path.join(folder, "typed")))
+        merged = dedup.merge_into_parts(updates, os.path.join(folder, "merged"), current)
+        before = dedup.replaced_rows(session, current, merged) if current else None
+        changes = write_parquet(dedup.record_changes(updates, before, columns), os.path.join(folder, "changes"))
+        _snapshot_writer(table)(session.createDataFrame([(merged, changes)], "incidents string, changes string"), batch_id)
+
+    writer = (read_landed_lines(spark, landing, files_per_batch=files_per_batch).writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(merge))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def live_incidents(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of a table kept by :func:`start_live_incidents`."""
+    return dedup.read_merged(spark, latest_snapshot(spark, table).first()["incidents"])
+
+
+def live_changes(spark: SparkSession, table: str) -> DataFrame:
+    """Every change so far: ``change`` ('added' or 'changed'), the file that made it, and the record as it left it."""
+    lists = spark.read.parquet(*_published(spark, table)).select("changes").collect()
+    return spark.read.parquet(*(r["changes"] for r in lists))
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query to stop; raise the first failure."""
     for q in queries:

@@ -55,3 +55,30 @@ def test_interrupted_attempts_are_not_read(spark, tmp_path):
     os.remove(os.path.join(folder, "_SUCCESS"))
     assert [r.line_id for r in streams.latest_snapshot(spark, table).collect()] == [2]
     assert sorted(r.line_id for r in streams.concept_lines(spark, table).collect()) == [1, 2]
+
+
+def test_live_incidents_survive_restarts_and_list_each_change_once(spark, small_dir, tmp_path):
+    lines = jobs.read_table(spark, small_dir, "incident_lines").cache()
+    files = [r.file_name for r in lines.select("file_name", "received_at").distinct()
+             .orderBy("received_at", "file_name").collect()]
+    landing, table, checkpoint = (str(tmp_path / p) for p in ("landing", "table", "checkpoint"))
+    run = lambda where: streams.await_all([streams.start_live_incidents(
+        spark, landing + "/*", table, where, jobs.RECORD_COLUMNS, files_per_batch=1000)])
+    half = len(files) // 2
+    _land(lines, files[:half], landing, 0)
+    run(checkpoint)
+    # The table is complete but the stream's progress is lost, as when a job dies just before it is noted.
+    run(checkpoint + "-lost")
+    run(checkpoint)
+    _land(lines, files[half:], landing, half)
+    run(checkpoint)
+
+    live = streams.live_incidents(spark, table).select(*jobs.MERGED_COLUMNS)
+    merged = jobs.incident_merge_upsert(spark, small_dir)
+    assert live.exceptAll(merged).isEmpty() and merged.exceptAll(live).isEmpty()
+    changes = streams.live_changes(spark, table)
+    assert changes.where("change = 'added'").count() == live.count()
+    history = jobs.incident_history(spark, small_dir)
+    entry = ["id", "offense_code", "line_id"]
+    assert sorted(map(tuple, changes.select(*entry).collect())) == sorted(map(tuple, history.select(*entry).collect()))
+    lines.unpersist()
