@@ -109,6 +109,16 @@ def block_items(blocks: DataFrame) -> DataFrame:
         F.col("item.counts").alias("n"))
 
 
+def sums_of_documents(documents: pa.Table, fields: str, measures: dict[str, np.ndarray]) -> pa.Table:
+    """A block's documents with their sums of ``measures``, which hold one value per item number."""
+    items = documents["items"].combine_chunks()
+    number, times = items.flatten().to_numpy(), documents["times"].combine_chunks().flatten().to_numpy()
+    starts = items.offsets.to_numpy()[:-1] - items.offsets[0].as_py()
+    sums = [pa.array(np.add.reduceat(values[number] * times, starts) if len(starts) else []) for values in measures.values()]
+    names = [field.split()[0] for field in fields.split(", ")]
+    return pa.table([*(documents[name] for name in names), *sums], names=[*names, *measures])
+
+
 def sums_over_items(blocks: DataFrame, fields: str, values: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The documents' own ``fields``, and for each of ``measures`` the sum over the document's items.
 
@@ -119,12 +129,7 @@ def sums_over_items(blocks: DataFrame, fields: str, values: DataFrame, measures:
 
     def add_up(documents: pa.Table, values: pa.Table) -> pa.Table:
         order = np.argsort(values["number"].to_numpy())
-        items = documents["items"].combine_chunks()
-        number, times = items.flatten().to_numpy(), documents["times"].combine_chunks().flatten().to_numpy()
-        starts = items.offsets.to_numpy()[:-1] - items.offsets[0].as_py()
-        sums = [pa.array(np.add.reduceat(values[m].to_numpy()[order][number] * times, starts) if len(starts) else [])
-                for m in measures]
-        return pa.table([*(documents[name] for name in names), *sums], names=[*names, *measures])
+        return sums_of_documents(documents, fields, {m: values[m].to_numpy()[order] for m in measures})
 
     ship_package()
     documents = blocks.where("items is not null").select("block", *names, "items", "times")

@@ -7,31 +7,35 @@ parent restaurant, which gets a customer for every table of its children, and
 the parent's new tables draw a word evenly.
 
 Gibbs sampling redraws how many tables a word's customers occupy, given what
-all others do. The counts lie grouped by word, so a task redraws whole words
+all others do. The counts lie in buckets of words, so a task redraws whole words
 on its own; tasks share nothing but the number of tables per restaurant. A
 word's probability is the average over the last samples.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from blotter.llm.batches import Numbering, WordHashes, map_arrow, smaller
-from blotter.llm.blocks import BLOCK_COLUMNS, BlockBuilder, block_items, sums_over_items
-from blotter.session import new_run_folder
-from blotter.sources.sinks import write_parquet
+from blotter.llm import tallies
+from blotter.llm.batches import Numbering, WordHashes, map_arrow, ship_package, smaller
+from blotter.llm.blocks import BlockBuilder, lists, sums_of_documents
+from blotter.llm.tallies import list_values
 
 #: The token that ends every text. Its context also opens the next one.
 END = b""
 CONTEXTS = 1 << 16
 TEXTS_AT_ONCE = 500
 WORDS_REMEMBERED = 600_000
+#: Bytes of text for each bucket of words. Buckets grow in number, not in size.
+BUCKET_BYTES = 8 << 20
+FIELDS = "doc_id long, learned boolean, n_tokens long"
 
 #: Passes over the counts that settle the restaurants' numbers of tables, and the sweeps of each.
 PASSES = 2
@@ -85,8 +89,8 @@ def draw_tables(customers: np.ndarray, opening: np.ndarray, weights: np.ndarray,
     most = len(weights) - 1
     few = np.minimum(customers, most).astype(np.int64)
     tables = np.minimum(few, 1).astype(float)
-    order = np.argsort(few, kind="stable")
-    order = order[few[order] > 1]
+    order = np.flatnonzero(few > 1)
+    order = order[np.argsort(few[order].astype(np.uint8), kind="stable")]
     for at in np.split(order, np.flatnonzero(np.diff(few[order])) + 1):
         if not len(at):
             continue
@@ -151,31 +155,38 @@ class Restaurants:
         return (own + passed_on * self.parent_probability()[self.of]) / (STRENGTH + totals.customers[self.context])
 
 
-def _restaurants(batch: pa.RecordBatch, seating: Seating) -> tuple[Restaurants, np.ndarray]:
-    """The seating of a batch of ``(word, contexts array<struct<context, n>>)``."""
-    column = batch.column("contexts")
-    sizes = np.diff(column.offsets.to_numpy())
-    entries = column.flatten()
-    n = entries.field("n").to_numpy()
-    return Restaurants(seating, batch.column("word").to_numpy(), sizes, entries.field("context").to_numpy(), n), sizes
+def _restaurants(batches: Iterator[pa.RecordBatch], seating: Seating) -> Iterator[tuple[Restaurants, pa.RecordBatch]]:
+    """The seating of each row's words, and the row."""
+    for row in smaller(batches, 1):
+        words, sizes, contexts, counts = (list_values(row, name) for name in ("words", "sizes", "contexts", "counts"))
+        yield Restaurants(seating, words, sizes, contexts.view(np.uint16).astype(np.int64), counts), row
+
+
+def _totals(task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], words: DataFrame, size: int) -> np.ndarray:
+    """The sum of the ``size`` numbers that ``task`` finds in each partition."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = task(batches)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["place", "total"])
+
+    out = np.zeros(size)
+    # At most one row per number.
+    for place, total in map_arrow(words, found, "place long, total double").groupBy("place").agg(F.sum("total")).collect():
+        out[place] = total
+    return out
 
 
 def _count_tables(words: DataFrame, seating: Seating) -> Seating:
     """The restaurants' average totals over the samples drawn given ``seating``."""
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(CONTEXTS + 2)
-        for batch in batches:
-            here, _ = _restaurants(batch, seating)
+        for here, _ in _restaurants(batches, seating):
             here.sample()
             total[:CONTEXTS] += np.bincount(here.context, here.tables, CONTEXTS)
             total[CONTEXTS:] += here.parent_customers.sum(), here.parent_tables.sum()
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["context", "tables"])
+        return total
 
-    total = np.zeros(CONTEXTS + 2)
-    # At most one row per restaurant.
-    for context, tables in map_arrow(words, task, "context long, tables double").groupBy("context").agg(F.sum("tables")).collect():
-        total[context] = tables
+    total = _totals(task, words, CONTEXTS + 2)
     return Seating(seating.discount, seating.root_discount, seating.even, seating.customers,
                    total[:CONTEXTS], total[CONTEXTS], total[CONTEXTS + 1])
 
@@ -185,74 +196,83 @@ def _discount(once: int, twice: int) -> float:
     return float(np.clip(once / max(once + 2 * twice, 1), 0.05, 0.95))
 
 
+def _count_customers(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """Customers and occupied dishes of each restaurant, then six facts on all words."""
+    total = np.zeros(2 * CONTEXTS + 6)
+    for row in smaller(batches, 1):
+        sizes, contexts, counts = (list_values(row, name) for name in ("sizes", "contexts", "counts"))
+        contexts = contexts.view(np.uint16)
+        total[:CONTEXTS] += np.bincount(contexts, counts, CONTEXTS)
+        total[CONTEXTS:2 * CONTEXTS] += np.bincount(contexts, counts > 0, CONTEXTS)
+        seen = np.bincount(np.repeat(np.arange(len(sizes)), sizes), counts > 0)
+        total[2 * CONTEXTS:] += [counts.sum(), (seen > 0).sum(), (counts == 1).sum(), (counts == 2).sum(),
+                                 (seen == 1).sum(), (seen == 2).sum()]
+    return total
+
+
 def fit(words: DataFrame) -> tuple[Seating, Seating, int, int]:
-    """Settle the restaurants over ``words(word, contexts, n)``.
+    """Settle the restaurants over ``words``, lists of items (see :mod:`blotter.llm.tallies`), each word in one row.
 
     Returns what the last samples were drawn from and their average totals,
     then the number of tokens and of distinct ones.
     """
-    seen = F.size(F.filter("contexts", lambda c: c["n"] > 0))
-    ones = lambda k: F.sum(F.size(F.filter("contexts", lambda c: c["n"] == k)))
-    facts = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct"), F.sum(seen).alias("entries"),
-                      ones(1).alias("once"), ones(2).alias("twice"),
-                      F.count_if(seen == 1).alias("one_context"), F.count_if(seen == 2).alias("two_contexts")).first()
-    tokens, distinct, entries = facts["tokens"] or 0, facts["distinct"], facts["entries"] or 0
-    customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-    per_context = words.select(F.explode("contexts").alias("c")).groupBy("c.context").agg(
-        F.sum("c.n").alias("n"), F.count_if(F.col("c.n") > 0).alias("tables"))
-    for context, n, seated in per_context.collect():
-        customers[context], tables[context] = n, seated
-    seating = Seating(_discount(facts["once"] or 0, facts["twice"] or 0), _discount(facts["one_context"], facts["two_contexts"]),
-                      1 / (distinct + 1), customers, tables, float(entries), float(distinct))
+    facts = _totals(_count_customers, words, 2 * CONTEXTS + 6)
+    customers, tables = facts[:CONTEXTS], facts[CONTEXTS:2 * CONTEXTS]
+    tokens, distinct, once, twice, one_context, two_contexts = map(int, facts[2 * CONTEXTS:])
+    seating = Seating(_discount(once, twice), _discount(one_context, two_contexts),
+                      1 / (distinct + 1), customers, tables, float(tables.sum()), float(distinct))
     for _ in range(PASSES):
         before, seating = seating, _count_tables(words, seating)
     return before, seating, tokens, distinct
 
 
 def log_probabilities(words: DataFrame, seating: Seating, totals: Seating) -> DataFrame:
-    """``(word, context, n, score)``: the log10 probability of each word in each of its contexts.
+    """``words`` with ``seen``, how often each item's word was learned, and ``scores``, its log10 probability in its context.
 
     The samples are those that :func:`fit` drew last, so the probabilities of
     a context add up to 1.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            here, sizes = _restaurants(batch, seating)
+        for here, row in _restaurants(batches, seating):
             here.sample()
+            seen = np.bincount(here.of, here.n, len(here.words)).astype(np.int64)[here.of]
+            scores = np.log10(here.probability(totals))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(here.entry_words), pa.array(here.context, pa.int32()),
-                 pa.array(np.repeat(batch.column("n").to_numpy(), sizes)), pa.array(np.log10(here.probability(totals)))],
-                names=["word", "context", "n", "score"])
+                [*row.columns, lists(seen, [len(seen)], pa.int64()), lists(scores, [len(scores)], pa.float32())],
+                names=[*row.schema.names, "seen", "scores"])
 
-    return map_arrow(words, task, "word long, context int, n long, score double")
+    return map_arrow(words, task, StructType([*words.schema, *tallies.ANSWERS]))
 
 
-def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_texts(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Blocks of documents with their words in context, from ``(doc_id, text, learned)``."""
-    block = BlockBuilder([pa.field("doc_id", pa.int64()), pa.field("learned", pa.bool_()), pa.field("n_tokens", pa.int64())],
-                         lambda codes: (hashes[codes >> 16], codes & 0xFFFF))
-    numbers, hash_of = Numbering(), WordHashes()
-    hashes, opens = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in smaller(batches, TEXTS_AT_ONCE):
-        found = []
-        for text in batch.column("text").to_pylist():
-            # bytes.lower changes A to Z alone.
-            found.append(numbers.of([*(text or "").encode().lower().split(), END]))
-        new = list(numbers)[len(hashes):]
-        hashes = np.r_[hashes, hash_of.of(new).view(np.int64)]
-        hash_of.clear()
-        opens = np.r_[opens, np.array([int.from_bytes(word[-2:]) for word in new], np.int64)]
-        sizes = np.array(list(map(len, found)))
-        word = np.concatenate(found)
-        context = np.r_[0, opens[word[:-1]]]
-        block.add([batch.column("doc_id"), batch.column("learned"), pa.array(sizes)],
-                  np.repeat(np.arange(len(found)), sizes), word << 16 | context, np.ones(len(word), np.int64),
-                  np.where(batch.column("learned").to_numpy(zero_copy_only=False), -1, 0))
-        if block.full or len(numbers) > WORDS_REMEMBERED:
-            yield block.finish()
-            numbers, hashes, opens = Numbering(), hashes[:0], opens[:0]
-    if (last := block.finish()) is not None:
-        yield last
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = BlockBuilder([pa.field("doc_id", pa.int64()), pa.field("learned", pa.bool_()), pa.field("n_tokens", pa.int64())],
+                             lambda codes: (hashes[codes >> 16], codes & 0xFFFF))
+        numbers, hash_of = Numbering(), WordHashes()
+        hashes, opens = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in smaller(batches, TEXTS_AT_ONCE):
+            found = []
+            for text in batch.column("text").to_pylist():
+                # bytes.lower changes A to Z alone.
+                found.append(numbers.of([*(text or "").encode().lower().split(), END]))
+            new = list(numbers)[len(hashes):]
+            hashes = np.r_[hashes, hash_of.of(new).view(np.int64)]
+            hash_of.clear()
+            opens = np.r_[opens, np.array([int.from_bytes(word[-2:]) for word in new], np.int64)]
+            sizes = np.array(list(map(len, found)))
+            word = np.concatenate(found)
+            context = np.r_[0, opens[word[:-1]]]
+            block.add([batch.column("doc_id"), batch.column("learned"), pa.array(sizes)],
+                      np.repeat(np.arange(len(found)), sizes), word << 16 | context, np.ones(len(word), np.int64),
+                      np.where(batch.column("learned").to_numpy(zero_copy_only=False), -1, 0))
+            if block.full or len(numbers) > WORDS_REMEMBERED:
+                yield tallies.in_buckets(block.finish(), buckets)
+                numbers, hashes, opens = Numbering(), hashes[:0], opens[:0]
+        if (last := block.finish()) is not None:
+            yield tallies.in_buckets(last, buckets)
+
+    return task
 
 
 def score(docs: DataFrame, learned: Column) -> DataFrame:
@@ -264,26 +284,27 @@ def score(docs: DataFrame, learned: Column) -> DataFrame:
     n_tokens``, ``n_known`` (tokens the model has seen), ``train_tokens`` (all
     it has learned from), ``base_score`` and ``score``, the log10 probability
     of the text by word frequency alone and by the model. With nothing to
-    learn from, both are 0. Where ``learned`` is null it counts as true.
+    learn from, both are 0. Single words' scores travel in single precision. Where ``learned`` is null it counts as true.
     Other columns play no part.
     """
     spark: SparkSession = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learned, F.lit(True)).alias("learned"))
-    fields = "doc_id long, learned boolean, n_tokens long"
-    blocks = spark.read.parquet(write_parquet(
-        map_arrow(texts, _read_texts, f"{fields}, {BLOCK_COLUMNS}"), new_run_folder(spark, "texts_to_score")))
-
-    held = block_items(blocks).withColumnsRenamed({"first_key": "word", "second_key": "context"})
-    # Grouped by pair first: a common word comes in every block, but in few contexts.
-    words = spark.read.parquet(write_parquet(
-        held.groupBy("word", "context").agg(F.sum("n").alias("n"))
-        .groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("contexts"), F.sum("n").alias("n")),
-        new_run_folder(spark, "word_counts")))
-    seating, totals, tokens, distinct = fit(words)
-
-    known = (F.col("n") > 0).cast("long").alias("n_known")
-    base = F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).alias("base_score")
-    values = held.drop("n").join(log_probabilities(words, seating, totals), ["word", "context"]).select(
-        "block", "number", known, base, "score")
-    return sums_over_items(blocks, fields, values, ["n_known", "base_score", "score"]).select(
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = spark.read.parquet(tallies.write(
+        map_arrow(texts, _read_texts(size // BUCKET_BYTES + 1), f"{FIELDS}, {tallies.BLOCK_COLUMNS}"), "texts_to_score"))
+    levels = tallies.merge(blocks)
+    seating, totals, tokens, distinct = fit(levels[-1])
+    answers = tallies.hand_down(log_probabilities(levels[-1], seating, totals), levels)
+
+    def add_up(documents: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("bucket")
+        seen, scores = (answers[name].combine_chunks().flatten().to_numpy() for name in ("seen", "scores"))
+        values = [seen > 0, np.log10((seen + 1) / (tokens + distinct + 1)), scores.astype(float)]
+        return sums_of_documents(documents, FIELDS, dict(zip(("n_known", "base_score", "score"), values)))
+
+    names = [field.split()[0] for field in FIELDS.split(", ")]
+    documents = blocks.where("items is not null").select("block", *names, "items", "times")
+    ship_package()
+    return documents.groupBy("block").cogroup(answers.groupBy("source")).applyInArrow(
+        add_up, f"{FIELDS}, n_known long, base_score double, score double").select(
         "doc_id", "learned", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

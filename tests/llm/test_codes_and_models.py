@@ -8,12 +8,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
-from blotter.llm import alignment, grid_codes, pitman_yor
+from blotter.llm import alignment, grid_codes, pitman_yor, tallies
 from blotter.llm.queries import tokenizer_file
 
 VECTORS = "vec_id long, embedding array<double>, codes string, whole string"
@@ -157,16 +158,49 @@ def test_text_scores(spark):
 def test_probabilities_add_up(spark):
     """In each context, all words and the place for unseen ones share a probability of 1."""
     words = [(w, [(c, (w * c) % 4 * w) for c in range(5)]) for w in range(1, 30) if w % 4]
-    table = spark.createDataFrame([(w, c, sum(n for _, n in c)) for w, c in words],
-                                  "word long, contexts array<struct<context: int, n: long>>, n long")
-    seating, totals, _, _ = pitman_yor.fit(table)
-    unseen = spark.createDataFrame([(99, [(c, 0) for c in range(5)], 0)], table.schema)
+
+    def table(words):
+        return spark.createDataFrame([([w for w, _ in words], [len(c) for _, c in words], [c for _, cs in words for c, _ in cs],
+                                       [n for _, cs in words for _, n in cs])], tallies.ITEM_COLUMNS)
+
+    seating, totals, _, _ = pitman_yor.fit(table(words))
+    unseen = table([(99, [(c, 0) for c in range(5)])])
     total = collections.Counter()
-    for r in pitman_yor.log_probabilities(table.union(unseen), seating, totals).collect():
-        total[r["context"]] += 10 ** r["score"]
+    for r in pitman_yor.log_probabilities(table(words).union(unseen), seating, totals).collect():
+        for context, score in zip(r["contexts"], r["scores"]):
+            total[context] += 10 ** score
     assert all(total[c] == pytest.approx(1) for c in range(1, 5))
 
 
+@pytest.mark.parametrize("fan_in", [2, 3, 100])
+def test_merged_items_go_back_to_their_blocks(spark, fan_in):
+    rng = random.Random(fan_in)
+    blocks = [{(rng.randrange(-20, 20), rng.randrange(4)): rng.randrange(5) for _ in range(rng.randrange(1, 60))} for _ in range(7)]
+    batches = []
+    for number, block in enumerate(blocks):
+        keys = sorted(block)
+        listed = pa.RecordBatch.from_pylist(
+            [{"block": number, "items": [0], "times": [1], "first_keys": None, "second_keys": None, "counts": None},
+             {"block": number, "items": None, "times": None, "first_keys": [w for w, _ in keys],
+              "second_keys": [c for _, c in keys], "counts": [block[k] for k in keys]}],
+            pa.schema([("block", pa.int64()), ("items", pa.list_(pa.int32())), ("times", pa.list_(pa.int32())),
+                       ("first_keys", pa.list_(pa.int64())), ("second_keys", pa.list_(pa.int32())), ("counts", pa.list_(pa.int64()))]))
+        batches += tallies.in_buckets(listed, 3).to_pylist()
+    names = [field.split()[0] for field in tallies.BLOCK_COLUMNS.split(", ")]
+    table = spark.createDataFrame([tuple(row[n] for n in names) for row in batches], tallies.BLOCK_COLUMNS)
+    levels = tallies.merge(table, fan_in)
+    assert len(levels) == {2: 3, 3: 2, 100: 1}[fan_in]
+    total = sum((collections.Counter(b) for b in blocks), collections.Counter())
+    # Each item's corpus-wide count stands in for an answer.
+    answered = levels[-1].withColumn("seen", F.col("counts")).withColumn("scores", F.col("counts").cast("array<float>"))
+    answers = {(r["source"], r["bucket"]): r["seen"] for r in tallies.hand_down(answered, levels).collect()}
+    rows = [r for r in batches if r["bucket"] is not None]
+    assert len(answers) == len(rows)
+    for row in rows:
+        items = zip(np.repeat(row["words"], row["sizes"]).tolist(), row["contexts"])
+        assert answers[row["block"], row["bucket"]] == [total[item] for item in items]
+
+
 def test_text_scores_without_anything_to_learn(spark):
     table = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
     assert {r["base_score"] for r in pitman_yor.score(table, F.lit(False)).collect()} == {0.0}
