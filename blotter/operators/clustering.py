@@ -80,9 +80,14 @@ def nearest(centroids: Centroids, x: str = "x", y: str = "y") -> Column:
 
 
 def assign(pts: DataFrame, centroids: Centroids) -> DataFrame:
-    """Each point with ``cluster_id`` and ``dist2`` to its nearest centroid."""
-    best = nearest(centroids)
-    return pts.withColumn("_best", best).withColumn(
+    """Each point with ``cluster_id`` and ``dist2`` to its nearest centroid.
+
+    The search happens inside a one-element ``explode``, which filters on its
+    result cannot pass; beneath it they would repeat the search, and whatever
+    computes the coordinates, once per centroid.
+    """
+    best = F.explode(F.array(nearest(centroids)))
+    return pts.select("*", best.alias("_best")).withColumn(
         "cluster_id", F.col("_best.cluster_id")
     ).withColumn("dist2", F.col("_best.dist2")).drop("_best")
 

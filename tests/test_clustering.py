@@ -31,6 +31,12 @@ def test_nearest(spark):
     assert got == {0: 1, 1: 3}
 
 
+def test_filters_on_the_cluster_do_not_repeat_the_search(spark):
+    """Beneath the filter would stand one more search, and the parsing of the coordinates once per centroid."""
+    step = clustering.one_step(_points(spark, [(0, 0), (4, 0)]), [(1, 1.0, 0.0), (2, 3.0, 0.0)])
+    assert step._jdf.queryExecution().optimizedPlan().toString().count("array_min") == 1
+
+
 def test_classify_and_update(spark):
     pts = [(0, 4), (0, 5), (0, -4), (0, -5)]
     got = _step(spark, pts, [(1, 0.0, 6.0), (2, 0.0, -6.0)])
