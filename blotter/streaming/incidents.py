@@ -17,8 +17,8 @@ after the last committed batch.
   another copy of the same snapshot.
 * The concept filter joins the lines of each batch with the table of near words
   and publishes the kept lines per batch.
-* The live incidents table is merged part by part. Each batch publishes where
-  the new table and the list of its changes lie; both were written before.
+* The live incidents table gets a layer of new rows and their changes per batch.
+  Each batch publishes which layers now make up the table, all written before.
 
 A published folder counts only once Spark has marked it as complete, so the
 traces of an interrupted attempt are never read.
@@ -34,12 +34,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.operators import concepts, dedup, profiles
+from blotter.operators import concepts, dedup, profiles, record_layers
 from blotter.sources.incident_lines import quarantined_lines, typed_incidents
-from blotter.sources.sinks import write_parquet
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no int, received_at timestamp_ntz, line string"
 EXTRACT_LINE_SCHEMA = "line_id bigint, line string"
+LIVE_SCHEMA = (
+    "line_id bigint, id string, offense_code int, offense_code_group string, offense_description string, district string, "
+    "year int, month int, day int, hour int, day_of_week string, street string, latitude double, longitude double, "
+    "occurred_on date, received_at timestamp_ntz, file_name string, line_no int")
 
 
 def read_landed_lines(spark: SparkSession, landing: str, schema: str = LINE_SCHEMA,
@@ -164,14 +167,15 @@ def start_live_incidents(spark: SparkSession, landing: str, table: str, checkpoi
         published = _published(session, table)
         if any(os.path.basename(os.path.dirname(folder)) == f"version={batch_id:012d}" for folder in published):
             return
-        current = session.read.parquet(published[-1]).first()["incidents"] if published else None
-        folder = os.path.join(table, "batches", uuid.uuid4().hex)
-        updates = session.read.parquet(write_parquet(
-            typed_incidents(batch, list(dedup.MERGE_ORDER)), os.path.join(folder, "typed")))
-        merged = dedup.merge_into_parts(updates, os.path.join(folder, "merged"), current)
-        before = dedup.replaced_rows(session, current, merged) if current else None
-        changes = write_parquet(dedup.record_changes(updates, before, columns), os.path.join(folder, "changes"))
-        _snapshot_writer(table)(session.createDataFrame([(merged, changes)], "incidents string, changes string"), batch_id)
+        if published:
+            name, buckets, layers = _live_layers(session, table)
+        else:
+            buckets, layers = int(session.conf.get("spark.sql.shuffle.partitions")), []
+            name = record_layers.open_layers(session, os.path.join(table, "layers"), LIVE_SCHEMA, buckets)
+        updates = typed_incidents(batch, list(dedup.MERGE_ORDER))
+        added, layers = record_layers.add_layer(updates, name, buckets, layers, columns)
+        _snapshot_writer(table)(session.range(1).select(
+            F.lit(buckets).alias("buckets"), F.lit(added).alias("added"), F.array(*map(F.lit, layers)).alias("layers")), batch_id)
 
     writer = (read_landed_lines(spark, landing, files_per_batch=files_per_batch).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(merge))
@@ -179,15 +183,24 @@ def start_live_incidents(spark: SparkSession, landing: str, table: str, checkpoi
     return writer.start()
 
 
+def _live_layers(spark: SparkSession, table: str) -> tuple[str, int, list[str]]:
+    """The session table over the layers of ``table``, its number of buckets and the layers with the current rows."""
+    newest = latest_snapshot(spark, table).first()
+    name = record_layers.open_layers(spark, os.path.join(table, "layers"), LIVE_SCHEMA, newest["buckets"])
+    return name, newest["buckets"], newest["layers"]
+
+
 def live_incidents(spark: SparkSession, table: str) -> DataFrame:
     """The current rows of a table kept by :func:`start_live_incidents`."""
-    return dedup.read_merged(spark, latest_snapshot(spark, table).first()["incidents"])
+    name, _, layers = _live_layers(spark, table)
+    return record_layers.current_rows(spark, name, layers)
 
 
 def live_changes(spark: SparkSession, table: str) -> DataFrame:
     """Every change so far: ``change`` ('added' or 'changed'), the file that made it, and the record as it left it."""
-    lists = spark.read.parquet(*_published(spark, table)).select("changes").collect()
-    return spark.read.parquet(*(r["changes"] for r in lists))
+    name, _, _ = _live_layers(spark, table)
+    added = [r["added"] for r in spark.read.parquet(*_published(spark, table)).select("added").collect()]
+    return record_layers.changed_rows(spark, name, added)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

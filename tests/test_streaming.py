@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from blotter.operators import dedup, record_layers
 from blotter.plans import jobs
 from blotter.sources.incident_lines import typed_incidents
 from blotter.streaming import incidents as streams
@@ -82,3 +84,43 @@ def test_live_incidents_survive_restarts_and_list_each_change_once(spark, small_
     entry = ["id", "offense_code", "line_id"]
     assert sorted(map(tuple, changes.select(*entry).collect())) == sorted(map(tuple, history.select(*entry).collect()))
     lines.unpersist()
+
+
+def _exports(spark, *rows):
+    """Made-up records ``(id, month of the export, street)``."""
+    at = lambda month: datetime.datetime(2020, month, 1)
+    records = [(i, name, 1, street, at(month), f"{month}.csv", 2) for i, (name, month, street) in enumerate(rows)]
+    return spark.createDataFrame(records, "line_id bigint, id string, offense_code int, street string, "
+                                          "received_at timestamp_ntz, file_name string, line_no int")
+
+
+def test_rows_of_the_live_table_stay_where_they_are(spark, tmp_path, monkeypatch):
+    """New rows are shuffled once and the table's own never, also after its layers were merged."""
+    monkeypatch.setattr(record_layers, "MOST_LAYERS", 3)
+    # A quote and a blank in the path.
+    folder, threshold = str(tmp_path / "it's a table"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    first = _exports(spark, ("A", 1, "x"), ("B", 1, None), ("C", 1, "x"))
+    name = record_layers.open_layers(spark, folder, ", ".join(f"{c} {t}" for c, t in first.dtypes), 5)
+    batches = [first, _exports(spark, ("A", 2, "y"), ("B", 2, None), ("A", 3, "x")), _exports(spark, ("D", 4, "x"), ("C", 4, "z")),
+               _exports(spark, ("A", 2, "late"), ("D", 5, "x"), ("B", 5, "w"))]
+    added, layers, sizes = [], [], []
+    for batch in batches:
+        layer, layers = record_layers.add_layer(batch, name, 5, layers, ["id", "offense_code", "street"])
+        added.append(layer)
+        sizes.append(len(layers))
+    assert sizes == [1, 2, 1, 2]
+    current = record_layers.current_rows(spark, name, layers)
+    assert {(r.id, r.street, r.file_name) for r in current.collect()} == {
+        ("A", "x", "3.csv"), ("B", "w", "5.csv"), ("C", "z", "4.csv"), ("D", "x", "5.csv")}
+    changes = record_layers.changed_rows(spark, name, added).select("change", "id", "file_name", "street").collect()
+    assert sorted(map(tuple, changes), key=repr) == sorted([
+        ("added", "A", "1.csv", "x"), ("added", "B", "1.csv", None), ("added", "C", "1.csv", "x"), ("added", "D", "4.csv", "x"),
+        ("changed", "A", "2.csv", "y"), ("changed", "A", "3.csv", "x"), ("changed", "B", "5.csv", "w"),
+        ("changed", "C", "4.csv", "z")], key=repr)
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        merged = dedup.record_changes(first.repartition(5, "id", "offense_code"), current, ["street"])
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and plan.count("Exchange ") == 1
