@@ -185,11 +185,13 @@ def incident_table_difference(spark: SparkSession, data_dir: str,
     ('removed') and the other way round ('added'); a corrected record gives
     one of each.
     """
-    updates = typed(spark, data_dir, extra_columns=["received_at", "file_name", "line_no"])
-    new = dedup.merge_upsert(None, updates).select(*RECORD_COLUMNS)
-    old = dedup.merge_upsert(None, updates.where(F.col("received_at") < F.lit(since))).select(*RECORD_COLUMNS)
-    removed = table_difference(old, new).select(F.lit("removed").alias("side"), "*")
-    return removed.unionByName(table_difference(new, old).select(F.lit("added").alias("side"), "*"))
+    updates = typed(spark, data_dir, extra_columns=["received_at", "file_name", "line_no"]).drop("line_id")
+    earlier = F.coalesce(F.col("received_at") < F.lit(since), F.lit(False))
+    old = dedup.merge_upsert(None, updates.where(earlier))
+    # Both inputs lie by the records' keys already, so the second merge moves no rows.
+    new = dedup.merge_upsert(old, dedup.merge_upsert(None, updates.where(~earlier)))
+    return table_difference(old.select(*RECORD_COLUMNS), new.select(*RECORD_COLUMNS),
+                            sides=("removed", "added"), keys=("id", "offense_code"))
 
 
 def incident_history(spark: SparkSession, data_dir: str) -> DataFrame:

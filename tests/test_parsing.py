@@ -169,6 +169,26 @@ def test_merging_file_by_file_equals_one_merge(spark, monkeypatch):
                         ("I2", 1402, 1, "SAME", 1, None), ("I3", 1402, 1, "X", 2, None)}
 
 
+def test_table_difference_shuffles_each_record_once(spark, monkeypatch):
+    """An export without a date counts as the oldest, and only in the newer table."""
+    files = [("a.csv", 1, [HEADER, _report("I1", "OLD"), _report("I2", "SAME"), _report("I3", "OLD"), _report("I4", "OLD")]),
+             ("b.csv", 3, [HEADER, _report("I1", "NEW"), _report("I2", "SAME"), _report("I2", "SAME")]),
+             ("undated.csv", 4, [HEADER, _report("I1", "X"), _report("I3", "X"), _report("I5", "X")])]
+    lines = _files(spark, files).withColumn("received_at", F.expr("if(file_name = 'undated.csv', null, received_at)"))
+    monkeypatch.setattr(jobs, "incident_lines", lambda *_: lines)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        changes = jobs.incident_table_difference(spark, "", datetime.datetime(2018, 9, 2))
+        assert sorted((r.side, r.id, r.street) for r in changes.collect()) == [
+            ("added", "I1", "NEW"), ("added", "I5", "X"), ("removed", "I1", "OLD")]
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    # One exchange for the older exports, one for the newer ones.
+    assert plan.count("- Exchange ") == 2
+
+
 def test_json_records_keep_null_fields(spark, tmp_path):
     write_json(spark.createDataFrame([(None, 1), (2, None)], "year int, n int").coalesce(1), str(tmp_path / "rows"))
     written = [json.loads(line) for p in (tmp_path / "rows").glob("part-*") for line in p.read_text().splitlines()]
