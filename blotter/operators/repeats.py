near_repeat_report: look for earlier incidents in fewer tiles

Symptom: Finding how soon incidents recur nearby shuffled far more data than its input has.
Evidence: Over 1.85 million lines (0.08 GB) it wrote and read 820 MB of shuffle data; 485 MB were copies of incidents, 18 of each, one for every tile around it and block of days.
Fix: Tiles are now twice as wide as the distance, so an incident looks at the 4 that the distance can reach, and at no days before its own cell's last incident; cells without a recent incident are no longer joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1287 -> 1001 s, shuffle 9.48 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 382 -> 327 MB; at 6 GB of input CPU 5655 -> 4394 s, shuffle 44.08 -> 26.71 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 4.94 GB, longest task 51 -> 42 s, peak JVM execution memory of a task 755 -> 369 MB; with hot keys, at 1 GB of input CPU 1259 -> 1036 s, shuffle 9.48 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 382 -> 327 MB.

@@ -24,10 +24,21 @@ def _days_since_own_cell(spots: DataFrame, side: float, max_days: int) -> DataFr
     earlier = Window.partitionBy("offense_code_group", "cell").orderBy("day")  # one row per day
     days = spots.select("offense_code_group", "cell", "day").distinct().select(
         F.col("offense_code_group").alias("kind"), F.col("cell").alias("in_cell"), F.col("day").alias("on_day"),
-        (F.col("day") - F.lag("day").over(earlier)).alias("since"))
+        (F.col("day") - F.lag("day").over(earlier)).alias("since")).where(F.col("since") <= max_days)
     same = F.col("offense_code_group").eqNullSafe(F.col("kind")) & (F.col("cell") == F.col("in_cell")) & (F.col("day") == F.col("on_day"))
-    return spots.join(days, same).select(
-        "offense_code_group", "day", "latitude", "longitude", "n", F.when(F.col("since") <= max_days, F.col("since")).alias("since"))
+    return spots.join(days, same, "left").select("offense_code_group", "day", "latitude", "longitude", "n", "since")
+
+
+def _block(day: Column, max_days: int) -> Column:
+    return F.floor(day / max_days)
+
+
+def _looked_at(asking: DataFrame, side: float, max_days: int) -> DataFrame:
+    """``asking`` once for each tile and block of days that can hold an incident within half a tile and later than ``since``."""
+    tiles = lambda at: F.explode(F.sequence(F.floor(at / side - 0.5), F.floor(at / side + 0.5)))
+    first = F.col("day") - F.coalesce(F.col("since") - 1, F.lit(max_days))
+    return (asking.withColumn("y", tiles(F.col("latitude"))).withColumn("x", tiles(F.col("longitude")))
+            .withColumn("block", F.explode(F.sequence(_block(first, max_days), _block(F.col("day") - 1, max_days)))))
 
 
 def near_repeats(incidents: DataFrame, max_days: int = MAX_DAYS, max_distance2: float = MAX_DISTANCE2) -> DataFrame:
@@ -39,26 +50,22 @@ def near_repeats(incidents: DataFrame, max_days: int = MAX_DAYS, max_distance2:
     a date or a coordinate are left out; a null group is a group of its own.
 
     Where incidents are dense, most have one of the day before in their own
-    small cell, and that settles them. Only the others look at the cells
-    around, for later days than their own cell gave, so the number of pairs
-    compared does not grow with the square of a busy place.
+    small cell, and that settles them. Only the others look at the tiles that
+    the distance reaches, for later days than their own cell gave, so the number
+    of pairs compared does not grow with the square of a busy place.
     """
     spots = cut(incidents.where("occurred_on is not null and latitude is not null and longitude is not null").groupBy(
         "offense_code_group", F.unix_date("occurred_on").alias("day"), "latitude", "longitude").agg(F.count(F.lit(1)).alias("n")))
-    # Both sides leave room for rounding: a small cell's diagonal is below the distance, a tile's side above it.
+    # Both sides leave room for rounding: a small cell's diagonal is below the distance, half a tile above it.
     reach = math.sqrt(max_distance2)
     settled = cut(_days_since_own_cell(spots, 0.99 * reach / math.sqrt(2), max_days))
-    tile, block = _cell(1.01 * reach), lambda day: F.floor(day / max_days)
-
-    around = F.array(*[F.struct((F.col("tile.y") + y).alias("y"), (F.col("tile.x") + x).alias("x"))
-                       for y in (-1, 0, 1) for x in (-1, 0, 1)])
-    asking = (settled.where("since is null or since > 1").withColumn("tile", tile).withColumn("tile", F.explode(around))
-              .withColumn("block", F.explode(F.sequence(block(F.col("day") - max_days), block(F.col("day") - 1)))))
-    a, b = asking.alias("a"), spots.withColumn("tile", tile).withColumn("block", block(F.col("day"))).alias("b")
+    side = 2.02 * reach
+    a = _looked_at(settled.where("since is null or since > 1"), side, max_days).alias("a")
+    b = spots.select("*", _cell(side).alias("tile"), _block(F.col("day"), max_days).alias("block")).select("*", "tile.*").alias("b")
     back = F.col("a.day") - F.col("b.day")
     apart = [F.col(f"a.{c}") - F.col(f"b.{c}") for c in ("latitude", "longitude")]
     found = a.join(b, F.col("a.offense_code_group").eqNullSafe(F.col("b.offense_code_group"))
-                   & (F.col("a.tile") == F.col("b.tile")) & (F.col("a.block") == F.col("b.block"))
+                   & (F.col("a.y") == F.col("b.y")) & (F.col("a.x") == F.col("b.x")) & (F.col("a.block") == F.col("b.block"))
                    & (back >= 1) & (back < F.coalesce("a.since", F.lit(max_days + 1)))
                    & (apart[0] * apart[0] + apart[1] * apart[1] <= max_distance2))
     place = ["offense_code_group", "day", "latitude", "longitude"]

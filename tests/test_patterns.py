@@ -140,3 +140,13 @@ def test_near_repeats_equal_brute_force(spark):
     found = repeats.near_repeats(spark.createDataFrame([*rows, ("a", None, 42.3, -71.0), ("a", day(1), None, -71.0)], fields))
     assert {(r["offense_code_group"], r["days_since"]): r["n"] for r in found.collect()} == expected
     assert repeats.near_repeats(spark.createDataFrame([], fields)).collect() == []
+
+
+def test_near_repeats_look_only_where_the_distance_reaches(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, i // 3, 42.3 + rng.random(), -71.0 + rng.random(), None if i % 2 else 2) for i in range(300)]
+    asking = spark.createDataFrame(rows, "i int, day int, latitude double, longitude double, since int")
+    looks = {r["i"]: r["count"] for r in repeats._looked_at(asking, 0.004, 14).groupBy("i").count().collect()}
+    # Four tiles and two blocks of days, or only the day before if there was one two days ago.
+    assert len(looks) == 300 and max(looks.values()) == 8
+    assert {looks[i] for i in range(0, 300, 2)} == {4}
